@@ -1,7 +1,7 @@
 """Reading free-form amounts: currency marks, separators, units, k/m suffixes
 and English number words.
 
-The whole parser is a chain of native expressions: regex tests and removals, a
+The whole parser is one native expression: regex tests and removals, a
 number-word fold with ``aggregate`` over the split words, and casts that give
 null instead of failing.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidyframe.functions.sqltext import quote, raw, trim_sql
+
 # English number words: the value each one adds to the current group.
 UNIT_WORDS = {
     "zero": 0, "one": 1, "two": 2, "three": 3, "four": 4, "five": 5, "six": 6,
@@ -24,56 +26,75 @@ UNIT_WORDS = {
 # into the running total.
 SCALE_WORDS = {"hundred": 100, "thousand": 1000, "million": 1000000}
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_WORD_SPLIT = r"(?U)[\s-]+"
 # A digit followed by optional spaces and a word-final suffix letter.
-_K_SUFFIX = r"\d\s*k(?![\p{L}\p{N}_])"
-_M_SUFFIX = r"\d\s*m(?![\p{L}\p{N}_])"
+K_SUFFIX = r"\d\s*k(?![\p{L}\p{N}_])"
+M_SUFFIX = r"\d\s*m(?![\p{L}\p{N}_])"
 # Currency marks removed before reading: the rupee sign, "rs." and "rs".
-_CURRENCY = r"₹|rs\.?"
+CURRENCY = r"₹|rs\.?"
+WORD_SPLIT = r"(?U)[\s-]+"
+
 
+def _units_map() -> str:
+    return "map(" + ", ".join(f"'{w}', {v}L" for w, v in UNIT_WORDS.items()) + ")"
 
-def _words(text: Column) -> Column:
-    return F.split(F.lower(F.regexp_replace(text, _EDGE_SPACE, "")), _WORD_SPLIT)
 
+def _words_sql(expr: str) -> str:
+    return f"split(lower({trim_sql(expr)}), {raw(WORD_SPLIT)})"
 
-def _all_words() -> dict[str, int]:
-    return {**UNIT_WORDS, **SCALE_WORDS}
 
+def is_number_words_sql(expr: str) -> str:
+    known = ", ".join(f"'{w}'" for w in [*UNIT_WORDS, *SCALE_WORDS])
+    return f"coalesce({trim_sql(expr)} != '' AND forall({_words_sql(expr)}, w -> w IN ({known})), false)"
 
-def is_number_words(text: Column) -> Column:
+
+def number_words_value_sql(expr: str) -> str:
+    group = "greatest(acc.cur, 1L)"
+    step = (
+        "(acc, w) -> CASE "
+        f"WHEN w = 'hundred' THEN named_struct('total', acc.total, 'cur', {group} * 100L) "
+        f"WHEN w = 'thousand' THEN named_struct('total', acc.total + {group} * 1000L, 'cur', 0L) "
+        f"WHEN w = 'million' THEN named_struct('total', acc.total + {group} * 1000000L, 'cur', 0L) "
+        f"ELSE named_struct('total', acc.total, 'cur', acc.cur + element_at({_units_map()}, w)) END"
+    )
+    fold = f"aggregate({_words_sql(expr)}, named_struct('total', 0L, 'cur', 0L), {step}, acc -> acc.total + acc.cur)"
+    return f"CASE WHEN {is_number_words_sql(expr)} THEN {fold} END"
+
+
+def parse_amount_sql(expr: str) -> str:
+    text = f"lower({trim_sql(expr)})"
+    is_k = f"({text} RLIKE {raw(K_SUFFIX)})"
+    is_m = f"({text} RLIKE {raw(M_SUFFIX)})"
+    rest = f"regexp_replace({text}, {raw(CURRENCY)}, '')"
+    kept = f"regexp_replace({rest}, {raw('[^0-9.]')}, '')"
+    readable = f"({kept} RLIKE {raw(r'^[0-9]*[.]?[0-9]*$')} AND {kept} RLIKE {raw('[0-9]')})"
+    scale = f"(CASE WHEN {is_k} THEN 1000 WHEN {is_m} THEN 1000000 ELSE 1 END)"
+    number = (
+        f"CASE WHEN {readable} THEN coalesce(CAST(TRY_CAST({kept} AS DECIMAL(38,6)) * {scale} AS DOUBLE), "
+        f"TRY_CAST({kept} AS DOUBLE) * {scale}) END"
+    )
+    return (
+        f"CASE WHEN {expr} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {is_number_words_sql(rest)} THEN CAST({number_words_value_sql(rest)} AS DOUBLE) "
+        f"ELSE {number} END"
+    )
+
+
+def is_number_words(name: str) -> Column:
     """True when the trimmed text is one or more number words and nothing else."""
-    known = F.create_map(*[F.lit(x) for kv in _all_words().items() for x in kv])
-    words = _words(text)
-    trimmed = F.regexp_replace(text, _EDGE_SPACE, "")
-    return (trimmed != "") & F.forall(words, lambda w: F.map_contains_key(known, w))
+    return F.expr(is_number_words_sql(quote(name)))
 
 
-def number_words_value(text: Column) -> Column:
+def number_words_value(name: str) -> Column:
     """Value of English number words (``'sixty four'`` is 64); null when the
     text holds anything else.
 
     Tens and units add to the current group, ``hundred`` multiplies the group,
     ``thousand`` and ``million`` multiply it and move it into the total.
     """
-    units = F.create_map(*[F.lit(x) for kv in UNIT_WORDS.items() for x in kv])
-    words = _words(text)
-    start = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("cur"))
-
-    def step(acc: Column, w: Column) -> Column:
-        group = F.greatest(acc["cur"], F.lit(1).cast("bigint"))
-        return (
-            F.when(w == "hundred", F.struct(acc["total"].alias("total"), (group * 100).alias("cur")))
-            .when(w == "thousand", F.struct((acc["total"] + group * 1000).alias("total"), F.lit(0).cast("bigint").alias("cur")))
-            .when(w == "million", F.struct((acc["total"] + group * 1000000).alias("total"), F.lit(0).cast("bigint").alias("cur")))
-            .otherwise(F.struct(acc["total"].alias("total"), (acc["cur"] + units[w]).alias("cur")))
-        )
+    return F.expr(number_words_value_sql(quote(name)))
 
-    folded = F.aggregate(words, start, step, lambda acc: acc["total"] + acc["cur"])
-    return F.when(is_number_words(text), folded)
 
-
-def parse_amount(col: Column) -> Column:
+def parse_amount(name: str) -> Column:
     """Parse an amount typed as free text into a ``DOUBLE``.
 
     Steps: lower-case and trim; note a ``k`` or else ``m`` suffix after a digit;
@@ -82,18 +103,4 @@ def parse_amount(col: Column) -> Column:
     there are none or more than one dot) and scale it by 1,000 or 1,000,000.
     Signs are lost and separate digit runs merge (``'12-17'`` reads 1217).
     """
-    text = F.lower(F.regexp_replace(col.cast("string"), _EDGE_SPACE, ""))
-    is_k = text.rlike(_K_SUFFIX)
-    is_m = ~is_k & text.rlike(_M_SUFFIX)
-    rest = F.regexp_replace(text, _CURRENCY, "")
-    kept = F.regexp_replace(rest, r"[^0-9.]", "")
-    readable = kept.rlike(r"^\d*\.?\d*$") & kept.rlike(r"\d")
-    scale = F.when(is_k, F.lit(1000)).when(is_m, F.lit(1000000)).otherwise(F.lit(1))
-    exact = (kept.try_cast("decimal(38,6)") * scale).cast("double")
-    wide = kept.try_cast("double") * scale
-    number = F.when(readable, F.coalesce(exact, wide))
-    return (
-        F.when(col.isNull(), F.lit(None).cast("double"))
-        .when(is_number_words(rest), number_words_value(rest).cast("double"))
-        .otherwise(number)
-    )
+    return F.expr(parse_amount_sql(quote(name)))

@@ -1,8 +1,8 @@
 """Reading dates typed in mixed formats.
 
 A general date guesser runs per value in Python.  Here each accepted spelling
-is one (regex guard, pattern) pair and the first pair that yields a real
-calendar date wins, all as native expressions.
+is one (shape, pattern) pair and the first pair that yields a real calendar
+date wins, all as one native expression.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidyframe.functions.sqltext import quote, raw, trim_sql
+
 _MON = r"[A-Za-z]{3}"
 _MONTH = r"[A-Za-z]{3,9}"
 
@@ -29,19 +31,21 @@ DATE_FORMATS: list[tuple[str, str]] = [
     (r"^\d{8}$", "yyyyMMdd"),
 ]
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+
+def parse_date_sql(expr: str) -> str:
+    text = trim_sql(expr)
+    tries = [f"CASE WHEN {text} RLIKE {raw(shape)} THEN try_to_date({text}, '{pattern}') END" for shape, pattern in DATE_FORMATS]
+    return "coalesce(" + ", ".join(tries) + ")"
 
 
-def parse_date(col: Column) -> Column:
+def parse_date(name: str) -> Column:
     """Parse date text into a ``DATE``; unreadable or impossible dates give null.
 
     Date-typed or timestamp-typed input should be cast directly instead.
     """
-    text = F.regexp_replace(col.cast("string"), _EDGE_SPACE, "")
-    tries = [F.when(text.rlike(shape), F.try_to_date(text, F.lit(pattern))) for shape, pattern in DATE_FORMATS]
-    return F.coalesce(*tries)
+    return F.expr(parse_date_sql(quote(name)))
 
 
-def parse_date_ts(col: Column) -> Column:
+def parse_date_ts(name: str) -> Column:
     """:func:`parse_date` at midnight, as ``TIMESTAMP_NTZ``."""
-    return parse_date(col).cast("timestamp_ntz")
+    return F.expr(f"CAST({parse_date_sql(quote(name))} AS TIMESTAMP_NTZ)")

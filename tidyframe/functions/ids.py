@@ -6,12 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyframe.functions.sqltext import quote, raw, trim_sql
+
 # An optional sign, digits, and optionally a dot followed only by zeros.
-_WHOLE = r"^([+-]?\d+)(\.0*)?$"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+WHOLE_NUMBER = r"^([+-]?\d+)(\.0*)?$"
+
+
+def coerce_id_sql(expr: str) -> str:
+    text = trim_sql(expr)
+    return (
+        f"CASE WHEN {text} RLIKE {raw(WHOLE_NUMBER)} "
+        f"THEN TRY_CAST(regexp_extract({text}, {raw(WHOLE_NUMBER)}, 1) AS BIGINT) END"
+    )
 
 
-def coerce_id(col: Column, data_type: T.DataType | None = None) -> Column:
+def coerce_id(name: str, data_type: T.DataType | None = None) -> Column:
     """Turn id text into a ``BIGINT``; anything that is not a whole number is null.
 
     ``'7'``, ``' 7 '`` and ``'7.0'`` give 7; ``'7.5'``, ``'ID-7'``, letters, empty
@@ -19,7 +28,5 @@ def coerce_id(col: Column, data_type: T.DataType | None = None) -> Column:
     passed through unchanged.
     """
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return col.cast("bigint")
-    text = F.regexp_replace(col.cast("string"), _EDGE_SPACE, "")
-    digits = F.regexp_extract(text, _WHOLE, 1)
-    return F.when(text.rlike(_WHOLE), digits.try_cast("bigint"))
+        return F.col(name).cast("bigint")
+    return F.expr(coerce_id_sql(quote(name)))

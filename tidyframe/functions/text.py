@@ -5,31 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidyframe.functions.sqltext import quote, raw, text_list, trim_sql
+
 # Placeholder spellings that mean "no value" once text is trimmed and lower-cased.
 NULL_TOKENS = ["none", "nan", "null", ""]
 
-# Leading or trailing Unicode white space (spaces, tabs, line breaks, ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_INNER_SPACE = r"(?U)\s+"
+
+def normalize_text_sql(expr: str) -> str:
+    return f"lower({trim_sql(expr)})"
+
+
+def null_tokens_sql(expr: str) -> str:
+    norm = normalize_text_sql(expr)
+    return f"CASE WHEN {norm} IN ({text_list(NULL_TOKENS)}) THEN NULL ELSE {norm} END"
+
+
+def normalize_name_sql(expr: str) -> str:
+    squeezed = f"regexp_replace({normalize_text_sql(expr)}, {raw(r'(?U)\s+')}, ' ')"
+    return f"CASE WHEN {squeezed} = '' THEN NULL ELSE {squeezed} END"
 
 
-def normalize_text(col: Column) -> Column:
+def normalize_text(name: str) -> Column:
     """Trim white space at both ends, then lower-case.  Inner spaces and nulls stay.
 
     Idempotent, and insensitive to the case of its input.
     """
-    return F.lower(F.regexp_replace(col, _EDGE_SPACE, ""))
+    return F.expr(normalize_text_sql(quote(name)))
 
 
-def null_tokens_to_null(col: Column) -> Column:
+def null_tokens_to_null(name: str) -> Column:
     """Normalise text, then turn placeholder tokens (``none``, ``nan``, ``null``,
     empty or blank text) into a real null."""
-    norm = normalize_text(col)
-    return F.when(~norm.isin(NULL_TOKENS), norm)
+    return F.expr(null_tokens_sql(quote(name)))
 
 
-def normalize_name(col: Column) -> Column:
+def normalize_name(name: str) -> Column:
     """Normalise text and collapse inner runs of white space to one space;
     empty results become null."""
-    squeezed = F.regexp_replace(normalize_text(col), _INNER_SPACE, " ")
-    return F.when(squeezed != "", squeezed)
+    return F.expr(normalize_name_sql(quote(name)))

@@ -9,8 +9,6 @@ tasks.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -225,7 +223,7 @@ def describe_timestamps(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -
     Instants are measured in microseconds from 1970-01-01; the mean is exact
     (decimal sum) and quartiles interpolate between closest ranks.
     """
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     profile = employee_profile(spark, data_dir, as_of=as_of)
     micros = profile.select(F.timestamp_diff("MICROSECOND", epoch, F.col("join_date")).alias("us"))
 
