@@ -30,10 +30,21 @@ BASE_CHANGED_AT = "0001-01-01 00:00:00"
 BASE_FEED_ID = -1
 
 
+_AMOUNT = "_tf_quantity_amount"
+
+
+def with_quantity_amount(feed: DataFrame) -> DataFrame:
+    """Stage the amount reading of ``quantity`` once, for :func:`parsed_fields`."""
+    return feed.withColumn(_AMOUNT, parse_amount("quantity"))
+
+
 def parsed_fields() -> dict[str, Column]:
     """Feed text parsed: ids as whole numbers; quantity as a whole number or,
-    failing that, an amount that comes out whole; the date as a date."""
-    amount = parse_amount("quantity")
+    failing that, an amount that comes out whole; the date as a date.
+
+    Needs the column added by :func:`with_quantity_amount`.
+    """
+    amount = F.col(_AMOUNT)
     whole_amount = F.when(amount == F.floor(amount), amount.try_cast("bigint"))
     return {
         "customer_id": coerce_id("customer_id"),
@@ -46,7 +57,7 @@ def parsed_fields() -> dict[str, Column]:
 def clean_feed(feed: DataFrame) -> DataFrame:
     """Feed records with their text fields parsed (no de-duplication)."""
     parsed = parsed_fields()
-    return feed.select(
+    return with_quantity_amount(feed).select(
         "feed_id", "order_id", "op",
         *[parsed[f].alias(f) for f in FIELDS],
         "changed_at", "received_at",
@@ -68,7 +79,7 @@ def change_records(feed: DataFrame) -> DataFrame:
         cols.append(
             F.when(F.col(f).isNotNull(), F.struct(*seq, parsed[f].alias("value"))).alias(f"{f}_change")
         )
-    return feed.select(*cols)
+    return with_quantity_amount(feed).select(*cols)
 
 
 def base_records(table: DataFrame) -> DataFrame:
