@@ -121,3 +121,14 @@ def test_incomplete_ids_and_empty_input(spark):
     no_ids = spark.createDataFrame([("a", "3k")], "label string, price string")
     res = clean_table(no_ids)
     assert [r["price"] for r in res.clean.collect()] == [3000.0]
+
+
+def test_cleaning_before_the_join_equals_cleaning_after_it(spark, odd_dir):
+    joined_first = clean_table(retail.order_details(spark, odd_dir))
+    dims_first = retail.cleaned_orders(spark, odd_dir)
+    for name in ["clean", "incomplete"]:
+        a = getattr(joined_first, name)
+        b = getattr(dims_first, name)
+        assert a.columns == b.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert sorted(map(tuple, joined_first.summary.collect())) == sorted(map(tuple, dims_first.summary.collect()))

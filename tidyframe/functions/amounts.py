@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidyframe.functions.sqltext import quote, raw, trim_sql
+from tidyframe.functions.sqltext import lower_sql, quote, raw, trim_sql
 
 # English number words: the value each one adds to the current group.
 UNIT_WORDS = {
@@ -39,7 +39,7 @@ def _units_map() -> str:
 
 
 def _words_sql(expr: str) -> str:
-    return f"split(lower({trim_sql(expr)}), {raw(WORD_SPLIT)})"
+    return f"split({lower_sql(trim_sql(expr))}, {raw(WORD_SPLIT)})"
 
 
 def is_number_words_sql(expr: str) -> str:
@@ -61,7 +61,7 @@ def number_words_value_sql(expr: str) -> str:
 
 
 def parse_amount_sql(expr: str) -> str:
-    text = f"lower({trim_sql(expr)})"
+    text = lower_sql(trim_sql(expr))
     is_k = f"({text} RLIKE {raw(K_SUFFIX)})"
     is_m = f"({text} RLIKE {raw(M_SUFFIX)})"
     rest = f"regexp_replace({text}, {raw(CURRENCY)}, '')"

@@ -29,3 +29,17 @@ def text_list(values) -> str:
 # Trim Unicode white space (spaces, tabs, line breaks, ...) at both ends.
 def trim_sql(expr: str) -> str:
     return f"regexp_replace(CAST({expr} AS STRING), {raw(r'(?U)^\s+|\s+$')}, '')"
+
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = "abcdefghijklmnopqrstuvwxyz"
+
+
+def lower_sql(expr: str) -> str:
+    """Unicode lower-case.  Pure-ASCII text, the common case, takes a plain
+    character translation; full Unicode case mapping is much slower and is
+    kept for text that needs it.  Both give the same result."""
+    return (
+        f"CASE WHEN {expr} RLIKE {raw(r'^[\x00-\x7F]*$')} "
+        f"THEN translate({expr}, '{_UPPER}', '{_LOWER}') ELSE lower({expr}) END"
+    )

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidyframe.functions.sqltext import quote, raw, text_list, trim_sql
+from tidyframe.functions.sqltext import lower_sql, quote, raw, text_list, trim_sql
 
 # Placeholder spellings that mean "no value" once text is trimmed and lower-cased.
 NULL_TOKENS = ["none", "nan", "null", ""]
 
 
 def normalize_text_sql(expr: str) -> str:
-    return f"lower({trim_sql(expr)})"
+    return lower_sql(trim_sql(expr))
 
 
 def null_tokens_sql(expr: str) -> str:

@@ -13,7 +13,15 @@ from tidyframe.functions.amounts import is_number_words, number_words_value, par
 from tidyframe.functions.dates import parse_date_ts
 from tidyframe.functions.ids import coerce_id
 from tidyframe.functions.text import normalize_text as trim_lower, null_tokens_to_null
-from tidyframe.operators.cleaning import CleanResult, clean_table as _clean, missing_report as _missing_report
+from tidyframe.operators.cleaning import (
+    AMOUNT_COLUMNS,
+    CleanResult,
+    amount_column,
+    clean_table as _clean,
+    column_roles,
+    missing_report as _missing_report,
+    prepare_columns,
+)
 from tidyframe.operators.impute import (
     FORWARD_FILL,
     MEDIAN,
@@ -170,9 +178,52 @@ def parse_number_words(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the cleaning job
 
 
-def cleaned_orders(spark: SparkSession, data_dir: str) -> CleanResult:
-    """The joined order rows cleaned and split: clean rows, incomplete rows, summary."""
-    return _clean(order_details(spark, data_dir))
+def cleaned_orders(spark: SparkSession, data_dir: str, persist: bool = False) -> CleanResult:
+    """The joined order rows cleaned and split: clean rows, incomplete rows, summary.
+
+    Customers and products are cleaned per row before the join (text,
+    dates and parsed amounts), so each is parsed once however many orders
+    point at it, and each table's rows spread over its own tasks.  The
+    all-null checks judge values as they arrived, carried through the join
+    as one presence flag per column.  With ``persist``, the joined rows are
+    cached for the caller's several passes (``result.cached``).
+    """
+    orders = _orders(spark, data_dir)
+    dates = ["signup_date", "added_date"]
+
+    def prepared(df, key):
+        flags = [F.col(c).isNotNull().alias(f"_tf_has_{c}") for c in df.columns if c != key]
+        roles = column_roles(df)
+        return prepare_columns(df.select("*", *flags), roles.text, dates, AMOUNT_COLUMNS)
+
+    cust = prepared(_customers(spark, data_dir), "customer_id")
+    prod = prepared(_products(spark, data_dir).where(F.col("product_id").isNotNull()), "product_id")
+    joined = orders.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+
+    def present(c):
+        flag = f"_tf_has_{c}"
+        return F.coalesce(F.col(flag), F.lit(False)) if flag in joined.columns else F.col(c).isNotNull()
+
+    helpers = [amount_column(c) for c in ["price", "stock"]]
+    arrived_empty = ~F.greatest(*[present(c) for c in ORDER_DETAIL_COLUMNS])
+    details = joined.select(
+        *ORDER_DETAIL_COLUMNS,
+        *helpers,
+        *[present(c).alias(f"_tf_has_{c}") for c in ORDER_DETAIL_COLUMNS],
+        arrived_empty.alias("_tf_arrived_empty"),
+    )
+    if persist:
+        details = details.persist(StorageLevel.MEMORY_AND_DISK)
+    # Columns that arrived null in every row are dropped, as the cleaner does.
+    seen = details.agg(*[F.max(F.col(f"_tf_has_{c}").cast("int")).alias(c) for c in ORDER_DETAIL_COLUMNS]).first()
+    keep = [c for c in ORDER_DETAIL_COLUMNS if seen[c]]
+    keep_helpers = [h for h in helpers if h[len("_tf_amount_"):] in keep]
+    slim = details.select(*keep, *keep_helpers, "_tf_arrived_empty")
+    result = _clean(
+        slim, prepared=True, empty_flag="_tf_arrived_empty", total_columns=len(ORDER_DETAIL_COLUMNS)
+    )
+    result.cached = details if persist else None
+    return result
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,8 +317,8 @@ def order_cleaning_report(
     deterministic lineage.
     """
     out_dir = out_dir or run_dir(spark, "order_cleaning_report")
-    result = cleaned_orders(spark, data_dir)
-    clean = result.clean.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cleaned_orders(spark, data_dir, persist=True)
+    clean = result.clean
     try:
         report = _missing_report(clean)
         if fill:
@@ -288,7 +339,7 @@ def order_cleaning_report(
             fmt=fmt,
         )
     finally:
-        clean.unpersist()
+        result.cached.unpersist()
     return spark.read.format(fmt).load(paths["clean_data"])
 
 
