@@ -51,3 +51,18 @@ def test_catalog_ids_unique_and_stable(spark, odd_dir, scratch):
     assert first == second
     ids = [r[0] for r in first]
     assert None not in ids
+
+
+def test_quarantines_are_the_complement_of_the_loads(spark, odd_dir, scratch):
+    emp = spark.read.parquet(f"{odd_dir}/employees.parquet")
+    passing = q.employee_register_load(spark, odd_dir, out_dir=scratch + "/e")
+    quarantined = q.employee_quarantine(spark, odd_dir)
+    assert passing.count() + quarantined.count() == emp.count()
+    assert passing.join(quarantined, "emp_id").count() == 0
+    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet").select("order_id").distinct().count()
+    loaded = q.order_load(spark, odd_dir, out_dir=scratch + "/o")
+    assert loaded.count() + q.order_quarantine(spark, odd_dir).count() == orders
+    summary = {r["rule"]: r["rows"] for r in q.employee_quality_summary(spark, odd_dir).collect()}
+    exploded = quarantined.selectExpr("explode(broken_rules) AS rule").groupBy("rule").count().collect()
+    for r in exploded:
+        assert summary[r["rule"]] == r["count"]

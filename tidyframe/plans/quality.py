@@ -99,6 +99,15 @@ def employee_register_load(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.schema(EMPLOYEES).parquet(paths["employees"])
 
 
+def employee_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees that break at least one register rule, with the rules broken."""
+    cols = [f.name for f in EMPLOYEES.fields]
+    flagged = employee_rule_flags(spark, data_dir).withColumn(
+        "broken_rules", broken_rules({r: F.col(r) for r in EMPLOYEE_RULES})
+    )
+    return flagged.where(F.size("broken_rules") > 0).select(*cols, "broken_rules")
+
+
 def employee_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employee rows break each register rule, zero counts included."""
     return rule_counts(employee_rule_flags(spark, data_dir), EMPLOYEE_RULES)
@@ -261,6 +270,15 @@ WHERE coalesce(o.quantity >= 0, true)
 """
 
 
+def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders (one per id) that break at least one order rule, with the rules broken."""
+    cols = [f.name for f in SHOP_ORDERS.fields]
+    flagged = order_rule_flags(spark, data_dir).withColumn(
+        "broken_rules", broken_rules({r: F.col(r) for r in ORDER_RULES})
+    )
+    return flagged.where(F.size("broken_rules") > 0).select(*cols, "broken_rules")
+
+
 def order_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids on more than one row, with their row counts."""
     return repeated_keys(read_table(spark, data_dir, "shop_orders"), ["order_id"])
