@@ -19,6 +19,7 @@ SQL_CASES = [
     ("normalize_text", retail.normalize_text, retail.NORMALIZE_TEXT_SQL),
     ("normalize_null_tokens", retail.normalize_null_tokens, retail.NORMALIZE_NULL_TOKENS_SQL),
     ("coerce_ids", retail.coerce_ids, retail.COERCE_IDS_SQL),
+    ("parse_dates", retail.parse_dates, retail.PARSE_DATES_SQL),
 ]
 
 
@@ -132,3 +133,13 @@ def test_cleaning_before_the_join_equals_cleaning_after_it(spark, odd_dir):
         assert a.columns == b.columns
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     assert sorted(map(tuple, joined_first.summary.collect())) == sorted(map(tuple, dims_first.summary.collect()))
+
+
+def test_missing_report_from_plan_equals_counted_report(spark, odd_dir):
+    from tidyframe.operators.impute import missing_report_from_plan
+
+    result = retail.cleaned_orders(spark, odd_dir)
+    plan = plan_fills(result.clean, result.roles.dates, result.roles.amounts, ["name", "city", "product_name", "category"])
+    assert [tuple(r) for r in missing_report_from_plan(spark, plan).collect()] == [
+        tuple(r) for r in missing_report(result.clean).collect()
+    ]

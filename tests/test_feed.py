@@ -115,3 +115,20 @@ def test_streams_survive_restarts(spark, odd_dir, scratch):
         want[day] = (g[g["op"] == "insert"]["order_id"].nunique(), g[g["op"] == "delete"]["order_id"].nunique())
     got = {r["day"]: (r["inserted"], r["deleted"]) for r in spark.read.parquet(daily).collect()}
     assert got == want
+
+
+def test_stream_upsert_restart_keeps_state_under_uri_paths(spark, odd_dir, scratch):
+    src = os.path.join(scratch, "source")
+    chunks = _split_feed(spark, odd_dir, src, parts=2)
+    base = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    table, ck = "file:" + os.path.join(scratch, "orders"), "file:" + os.path.join(scratch, "ck")
+    _drop(chunks[0], src, 0)
+    fs.stream_upsert_orders(spark, base, src, table, ck)
+    first = fs.read_order_table(spark, table).count()
+    _drop(chunks[1], src, 1)
+    # The restart must continue from the merged state, not start again from the base table.
+    fs.stream_upsert_orders(spark, base, src, table, ck)
+    batch = fd.order_feed_upsert(spark, odd_dir, out_dir=os.path.join(scratch, "b"))
+    streamed = fs.read_order_table(spark, table).select("order_id", *FIELDS)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert first > 0

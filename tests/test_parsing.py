@@ -84,3 +84,81 @@ def test_text_normalisation(spark):
     assert _one_col(spark, values, normalize_name) == ["ab c", "none", "null", None, None, "n/a", None, "lower vipork"]
     twice = spark.createDataFrame([(v,) for v in values], "x string").select(normalize_text("x").alias("x"))
     assert [r[0] for r in twice.select(normalize_text("x")).collect()] == _one_col(spark, values, normalize_text)
+
+
+# ---------------------------------------------------------------- every real value against a plain-Python reading
+
+import re
+from decimal import Decimal
+
+_UNITS = dict(
+    zero=0, one=1, two=2, three=3, four=4, five=5, six=6, seven=7, eight=8, nine=9, ten=10, eleven=11, twelve=12,
+    thirteen=13, fourteen=14, fifteen=15, sixteen=16, seventeen=17, eighteen=18, nineteen=19,
+    twenty=20, thirty=30, forty=40, fifty=50, sixty=60, seventy=70, eighty=80, ninety=90,
+)
+_SCALES = dict(hundred=100, thousand=1000, million=1000000)
+_SPACE = " \t\n\r\x0b\x0c"
+
+
+def _py_words(text):
+    t = text.strip(_SPACE).lower()
+    if not t:
+        return None
+    words = re.split(r"[\s-]+", t)
+    if not all(w in _UNITS or w in _SCALES for w in words):
+        return None
+    total = cur = 0
+    for w in words:
+        if w == "hundred":
+            cur = max(cur, 1) * 100
+        elif w in _SCALES:
+            total += max(cur, 1) * _SCALES[w]
+            cur = 0
+        else:
+            cur += _UNITS[w]
+    return total + cur
+
+
+def _py_amount(x):
+    if x is None:
+        return None
+    t = x.strip(_SPACE).lower()
+    is_k = re.search(r"[0-9][ \t\n\r\x0b\x0c]*k(?!\w)", t) is not None
+    is_m = not is_k and re.search(r"[0-9][ \t\n\r\x0b\x0c]*m(?!\w)", t) is not None
+    rest = re.sub(r"₹|rs\.?", "", t)
+    words = _py_words(rest)
+    if words is not None:
+        return float(words)
+    kept = re.sub(r"[^0-9.]", "", rest)
+    if not re.search(r"[0-9]", kept) or kept.count(".") > 1:
+        return None
+    return float(Decimal(kept) * (1000 if is_k else 1000000 if is_m else 1))
+
+
+def _py_id(x):
+    if x is None:
+        return None
+    m = re.fullmatch(r"([+-]?[0-9]+)(\.0*)?", x.strip(_SPACE))
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -(2**63) <= v < 2**63 else None
+
+
+@pytest.mark.parametrize("table,col", [("products", "price"), ("products", "stock"), ("order_feed", "quantity")])
+def test_amounts_on_every_value(spark, odd_dir, mid_dir, table, col):
+    for d in (odd_dir, mid_dir):
+        df = spark.read.parquet(f"{d}/{table}.parquet").select(col).distinct()
+        rows = df.select(col, parse_amount(col).alias("v"), number_words_value(col).alias("w")).collect()
+        for r in rows:
+            want = _py_amount(r[col])
+            assert (r["v"] is None and want is None) or r["v"] == pytest.approx(want), (r[col], r["v"], want)
+            if r[col] is not None:
+                assert r["w"] == _py_words(r[col]), (r[col], r["w"])
+
+
+@pytest.mark.parametrize("col", ["customer_id", "product_id", "quantity"])
+def test_ids_on_every_value(spark, odd_dir, col):
+    df = spark.read.parquet(f"{odd_dir}/order_feed.parquet").select(col).distinct()
+    for r in df.select(col, coerce_id(col).alias("v")).collect():
+        assert r["v"] == _py_id(r[col]), r[col]

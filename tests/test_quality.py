@@ -9,6 +9,8 @@ from tidyframe.plans import quality as q
 from tests.oracle import assert_same_rows, duck_rows
 
 SQL_CASES = [
+    ("employee_register_load", q.employee_register_load, q.EMPLOYEE_REGISTER_LOAD_SQL),
+    ("employee_quality_summary", q.employee_quality_summary, q.EMPLOYEE_QUALITY_SUMMARY_SQL),
     ("employee_missing_required", q.employee_missing_required, q.EMPLOYEE_MISSING_REQUIRED_SQL),
     ("employee_duplicate_emails", q.employee_duplicate_emails, q.EMPLOYEE_DUPLICATE_EMAILS_SQL),
     ("employee_range_violations", q.employee_range_violations, q.EMPLOYEE_RANGE_VIOLATIONS_SQL),

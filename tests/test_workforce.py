@@ -33,6 +33,8 @@ CASES = [
     ("tenure_tiers", wf.tenure_tiers, wf.TENURE_TIERS_SQL),
     ("tenure_view", wf.tenure_view, wf.TENURE_VIEW_SQL),
     ("tier_members", wf.tier_members, wf.TIER_MEMBERS_SQL),
+    ("describe_numeric", wf.describe_numeric, wf.DESCRIBE_NUMERIC_SQL),
+    ("describe_timestamps", wf.describe_timestamps, wf.DESCRIBE_TIMESTAMPS_SQL),
 ]
 
 

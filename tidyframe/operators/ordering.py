@@ -89,16 +89,31 @@ def group_dense_rank(
 ) -> DataFrame:
     """Dense rank of ``value`` within each ``by`` group; nulls share the last rank.
 
-    Only the distinct (group, value) pairs pass through the window, so a group
-    with many rows but few values stays cheap; the ranks are joined back.
-    With ``max_rank``, rows ranked beyond it are dropped (a top-N), which lets
-    Spark cut each group's window early.
+    Only the distinct (group, value) pairs are ranked, and the ranks are
+    joined back.  A full ranking positions the pairs with range partitioning,
+    so even a group with very many distinct values is spread over tasks.
+    With ``max_rank`` (a top-N), a window with a per-group limit is used
+    instead: Spark keeps at most ``max_rank`` values per group on each
+    partition before the shuffle.
     """
     pairs = df.select(*by, value).distinct()
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    ranked = pairs.withColumn(out, F.dense_rank().over(W.partitionBy(*by).orderBy(order)).cast("int"))
     if max_rank is not None:
+        order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+        ranked = pairs.withColumn(out, F.dense_rank().over(W.partitionBy(*by).orderBy(order)).cast("int"))
         ranked = ranked.where(F.col(out) <= max_rank)
+    else:
+        present = pairs.where(F.col(value).isNotNull())
+        key = F.col(value).desc() if descending else F.col(value).asc()
+        placed = running_positions(present, [key], by=by, out="_tf_before")
+        ranked = placed.select(*by, value, (F.col("_tf_before") + 1).cast("int").alias(out))
+        # Nulls rank one past the group's number of distinct values.
+        counts = present.groupBy(*by).agg((F.count("*") + 1).cast("int").alias(out))
+        counts = counts.select(*[F.col(c).alias(f"_tf_g{i}") for i, c in enumerate(by)], out)
+        on = [F.col(c).eqNullSafe(F.col(f"_tf_g{i}")) for i, c in enumerate(by)]
+        nulls = pairs.where(F.col(value).isNull()).join(counts, on, "left").select(
+            *by, value, F.coalesce(F.col(out), F.lit(1)).alias(out)
+        )
+        ranked = ranked.unionByName(nulls)
     keys = [*by, value]
     renamed = ranked.select(*[F.col(c).alias(f"_tf_k{i}") for i, c in enumerate(keys)], out)
     cond = [F.col(c).eqNullSafe(F.col(f"_tf_k{i}")) for i, c in enumerate(keys)]

@@ -34,7 +34,9 @@ def order_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     combining, so a busy order costs no more than a quiet one per task.
     Writes ``orders`` under ``out_dir`` (replaced on a rerun) and returns it.
     """
-    orders = read_table(spark, data_dir, "shop_orders").dropDuplicates(["order_id"])
+    # Re-sent copies of an order are identical, so they merge to the same
+    # state; no separate de-duplication pass is needed.
+    orders = read_table(spark, data_dir, "shop_orders")
     merged = apply_feed(orders, read_table(spark, data_dir, "order_feed"))
     out_dir = out_dir or run_dir(spark, "order_feed_upsert")
     paths = write_tables({"orders": merged}, out_dir)

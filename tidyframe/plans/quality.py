@@ -99,6 +99,35 @@ def employee_register_load(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.schema(EMPLOYEES).parquet(paths["employees"])
 
 
+_EMPLOYEE_FLAGS_SQL = """
+WITH copies AS (SELECT email, count(*) AS n FROM employees WHERE email IS NOT NULL GROUP BY email),
+deps AS (SELECT DISTINCT dep_id FROM departments WHERE dep_id IS NOT NULL),
+f AS (
+  SELECT e.*,
+    e.name IS NULL AS name_null,
+    e.email IS NULL AS email_null,
+    e.dep_id IS NULL AS dep_id_null,
+    coalesce(length(e.name) > 100, false) AS name_too_long,
+    coalesce(length(e.email) > 100, false) AS email_too_long,
+    coalesce(c.n > 1, false) AS email_repeated,
+    coalesce(e.gender NOT IN ('Male', 'Female', 'Others'), false) AS gender_off_list,
+    coalesce(e.age < 18 OR e.age > 70, false) AS age_out_of_range,
+    coalesce(e.salary < 0, false) AS salary_negative,
+    (e.dep_id IS NOT NULL AND d.dep_id IS NULL) AS department_missing
+  FROM employees e LEFT JOIN copies c ON e.email = c.email LEFT JOIN deps d ON e.dep_id = d.dep_id)
+"""
+
+EMPLOYEE_REGISTER_LOAD_SQL = _EMPLOYEE_FLAGS_SQL + """
+SELECT emp_id, name, email, gender, age, dep_id, salary, join_date FROM f
+WHERE NOT (name_null OR email_null OR dep_id_null OR name_too_long OR email_too_long OR email_repeated
+           OR gender_off_list OR age_out_of_range OR salary_negative OR department_missing)
+"""
+
+EMPLOYEE_QUALITY_SUMMARY_SQL = _EMPLOYEE_FLAGS_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{r}' AS rule, CAST(count_if({r}) AS BIGINT) AS rows FROM f" for r in EMPLOYEE_RULES
+)
+
+
 def employee_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees that break at least one register rule, with the rules broken."""
     cols = [f.name for f in EMPLOYEES.fields]

@@ -29,6 +29,7 @@ from tidyframe.operators.impute import (
     MODE,
     apply_fills,
     fill_log as _fill_log,
+    missing_report_from_plan,
     plan_fills,
     text_profile,
 )
@@ -141,6 +142,32 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.select("customer_id", parse_date_ts("signup_date").alias("signup_date"))
 
 
+def _parse_dates_sql() -> str:
+    shapes = [
+        (r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
+        (r"\d{4}/\d{1,2}/\d{1,2}", "%Y/%m/%d"),
+        (r"\d{1,2}-\d{1,2}-\d{4}", "%m-%d-%Y"),
+        (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"),
+        (r"\d{1,2}-\d{1,2}-\d{4}", "%d-%m-%Y"),
+        (r"\d{1,2}/\d{1,2}/\d{4}", "%d/%m/%Y"),
+        (r"[A-Za-z]{3} \d{1,2} \d{4}", "%b %d %Y"),
+        (r"[A-Za-z]{3,9} \d{1,2} \d{4}", "%B %d %Y"),
+        (r"\d{1,2} [A-Za-z]{3} \d{4}", "%d %b %Y"),
+        (r"\d{8}", "%Y%m%d"),
+    ]
+    tries = ",\n  ".join(
+        f"CASE WHEN regexp_full_match(s, '{shape}') THEN try_strptime(s, '{fmt}') END" for shape, fmt in shapes
+    )
+    return (
+        "WITH t AS (SELECT customer_id, regexp_replace(signup_date, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS s "
+        "FROM customers)\n"
+        f"SELECT customer_id, CAST(coalesce(\n  {tries}) AS TIMESTAMP) AS signup_date FROM t"
+    )
+
+
+PARSE_DATES_SQL = _parse_dates_sql()
+
+
 def coerce_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id text of the order feed as integers, one row per distinct feed record."""
     feed = read_table(spark, data_dir, "order_feed").dropDuplicates(["feed_id"])
@@ -320,11 +347,12 @@ def order_cleaning_report(
     result = cleaned_orders(spark, data_dir, persist=True)
     clean = result.clean
     try:
-        report = _missing_report(clean)
         if fill:
             plan = plan_fills(clean, result.roles.dates, result.roles.amounts, _text_columns(result))
             final, log = apply_fills(clean, plan), _fill_log(clean, plan)
+            report = missing_report_from_plan(spark, plan)
         else:
+            report = _missing_report(clean)
             final = clean
             log = spark.createDataFrame([], "column string, method string, filled_values bigint")
         paths = write_tables(

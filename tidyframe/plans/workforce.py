@@ -217,6 +217,26 @@ def describe_numeric(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> D
     return out.select("column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
+DESCRIBE_NUMERIC_SQL = f"""
+WITH p AS ({EMPLOYEE_PROFILE_SQL}),
+cells AS (
+  SELECT 'emp_id' AS "column", CAST(emp_id AS DECIMAL(24,2)) AS v FROM p
+  UNION ALL SELECT 'age', CAST(age AS DECIMAL(24,2)) FROM p
+  UNION ALL SELECT 'dep_id', CAST(dep_id AS DECIMAL(24,2)) FROM p
+  UNION ALL SELECT 'salary', CAST(salary AS DECIMAL(24,2)) FROM p
+  UNION ALL SELECT 'experience', CAST(experience AS DECIMAL(24,2)) FROM p)
+SELECT "column", count(v) AS count,
+       CAST(round(sum(v) / count(v), 2) AS DOUBLE) AS mean,
+       round(stddev_samp(CAST(v AS DOUBLE)), 2) AS std,
+       CAST(min(v) AS DOUBLE) AS min,
+       round(quantile_cont(CAST(v AS DOUBLE), 0.25), 2) AS p25,
+       round(quantile_cont(CAST(v AS DOUBLE), 0.5), 2) AS p50,
+       round(quantile_cont(CAST(v AS DOUBLE), 0.75), 2) AS p75,
+       CAST(max(v) AS DOUBLE) AS max
+FROM cells GROUP BY "column"
+"""
+
+
 def describe_timestamps(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Count, mean, min, quartiles and max of the profile's join dates.
 
@@ -249,6 +269,18 @@ def describe_timestamps(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -
     return stats
 
 
+DESCRIBE_TIMESTAMPS_SQL = f"""
+WITH p AS ({EMPLOYEE_PROFILE_SQL}), us AS (SELECT epoch_us(join_date) AS u FROM p WHERE join_date IS NOT NULL)
+SELECT count(u) AS count,
+       make_timestamp(CAST(round(avg(u)) AS BIGINT)) AS mean,
+       make_timestamp(min(u)) AS min,
+       make_timestamp(CAST(round(quantile_cont(u, 0.25)) AS BIGINT)) AS p25,
+       make_timestamp(CAST(round(quantile_cont(u, 0.5)) AS BIGINT)) AS p50,
+       make_timestamp(CAST(round(quantile_cont(u, 0.75)) AS BIGINT)) AS p75,
+       make_timestamp(max(u)) AS max
+FROM us
+"""
+
 # ---------------------------------------------------------------- ranks and top-N
 
 

@@ -95,3 +95,33 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Shape rows that carry a subset of a table's columns into its declared schema.
+
+    Present columns are cast to their declared type (values that do not fit
+    become null rather than failing the load).  A column the rows omit takes
+    its default from ``defaults`` (a Column, e.g. ``F.localtimestamp()``) or
+    null; a null the rows carry explicitly stays null.
+    """
+    from pyspark.sql import functions as F
+
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            cols.append(defaults[field.name].cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    extra = [c for c in df.columns if c not in schema.fieldNames()]
+    if extra:
+        raise ValueError(f"columns not in the table: {extra}")
+    return df.select(*cols)
+
+
+def append_rows(df: DataFrame, schema: T.StructType, path: str, defaults: dict | None = None) -> None:
+    """Append rows (possibly carrying only some columns) to the table at ``path``."""
+    conform(df, schema, defaults).write.mode("append").parquet(path)

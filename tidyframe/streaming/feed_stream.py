@@ -20,6 +20,7 @@ from __future__ import annotations
 import glob as _glob
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,14 +90,23 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
 
 
-def _has_table(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _has_table(spark: SparkSession, path: str) -> bool:
+    """True when a completed write left its success marker at ``path``.
+
+    Asked through Spark, so it works for any file system the cluster uses.
+    """
+    try:
+        spark.read.text(path.rstrip("/") + "/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def seed_order_table(base: DataFrame, table_dir: str) -> None:
     """Write the starting order table in merged-state form (once)."""
     state = merge_changes(base_records(base)).withColumn("bucket", _bucket())
-    state.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    # One shuffle by bucket: each bucket is written by one task, as one file.
+    state.repartition(ORDER_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
 
 def merge_batch_into(table_dir: str):
@@ -114,7 +124,7 @@ def merge_batch_into(table_dir: str):
         old = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select("order_id", *STATE_COLUMNS)
         merged = merge_changes(old.unionByName(delta.select("order_id", *STATE_COLUMNS)))
         # Materialise before overwriting the buckets the merge reads from.
-        merged = merged.withColumn("bucket", _bucket()).checkpoint(eager=True)
+        merged = merged.withColumn("bucket", _bucket()).repartition(len(touched), "bucket").checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -136,10 +146,10 @@ def stream_upsert_orders(
 ):
     """Merge the change feed into the order table as records arrive.
 
-    ``base`` is the starting order table (one row per order id); it seeds the
-    state table the first time.  Returns the started query.
+    ``base`` is the starting order table; it seeds the state table the first
+    time.  Identical copies of an order row are harmless.  Returns the started query.
     """
-    if not _has_table(table_dir):
+    if not _has_table(spark, table_dir):
         seed_order_table(base, table_dir)
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge_batch_into(table_dir)).option("checkpointLocation", checkpoint_dir)
@@ -200,7 +210,7 @@ def order_feed_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     """Run the streaming order upsert over the folder's feed until it has
     caught up, and return the resulting order table."""
     root = out_dir or run_dir(spark, "order_feed_stream_upsert")
-    base = read_table(spark, data_dir, "shop_orders").dropDuplicates(["order_id"])
+    base = read_table(spark, data_dir, "shop_orders")
     table_dir = os.path.join(root, "orders")
     stream_upsert_orders(spark, base, table_path(data_dir, "order_feed"), table_dir, os.path.join(root, "_checkpoint"))
     return read_order_table(spark, table_dir).select(*[f.name for f in SHOP_ORDERS.fields])
