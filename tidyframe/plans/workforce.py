@@ -21,7 +21,6 @@ from tidyframe.operators.stats import (
     exact_quantiles,
     group_stats,
     rounded_mean,
-    with_group_mean,
 )
 from tidyframe.plans.common import REPORT_DATE, resolve_as_of
 from tidyframe.sources.tables import EMPLOYEES, read_table
@@ -94,10 +93,28 @@ def headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 HEADCOUNT_SQL = "SELECT count(*) AS emp_count FROM employees"
 
 
+def _department_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matched department id: row count, salary count, sum, max and min.
+
+    Employees are aggregated per ``dep_id`` first (combined on every mapper),
+    so only one row per department meets the department table in the join;
+    the inner join drops unmatched ids afterwards, as joining first would.
+    """
+    emp = _employees(spark, data_dir).where(F.col("dep_id").isNotNull())
+    parts = emp.groupBy("dep_id").agg(
+        F.count("*").alias("rows"),
+        F.count("salary").alias("n"),
+        F.sum("salary").alias("s"),
+        F.max("salary").alias("hi"),
+        F.min("salary").alias("lo"),
+    )
+    return parts.join(_departments(spark, data_dir).select("dep_id", "dep_name"), "dep_id", "inner")
+
+
 def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees per department id that has any; departments sharing a name stay apart."""
-    joined = employee_departments(spark, data_dir)
-    return joined.groupBy("dep_id", "dep_name").agg(F.count("*").alias("emp_count"))
+    parts = _department_partials(spark, data_dir)
+    return parts.select("dep_id", "dep_name", F.col("rows").alias("emp_count"))
 
 
 DEPARTMENT_HEADCOUNT_SQL = """
@@ -129,9 +146,22 @@ FROM employees
 """
 
 
+def _rounded_ratio(s: str, n: str) -> F.Column:
+    """Exact ``s / n`` rounded half away from zero to cents, as DECIMAL(14,2)."""
+    return F.round(F.try_divide(F.col(s), F.col(n)), 2).cast(T.DecimalType(14, 2))
+
+
 def department_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest, lowest and average salary per department name."""
-    return group_stats(employee_departments(spark, data_dir), "salary", by=["dep_name"])
+    """Highest, lowest and average salary per department name, from
+    per-department partial aggregates."""
+    parts = _department_partials(spark, data_dir)
+    by_name = parts.groupBy("dep_name").agg(
+        F.max("hi").alias("max_salary"),
+        F.min("lo").alias("min_salary"),
+        F.sum("s").alias("_s"),
+        F.sum("n").alias("_n"),
+    )
+    return by_name.select("dep_name", "max_salary", "min_salary", _rounded_ratio("_s", "_n").alias("avg_salary"))
 
 
 DEPARTMENT_SALARY_STATS_SQL = f"""
@@ -143,9 +173,9 @@ FROM employees e JOIN departments d ON e.dep_id = d.dep_id GROUP BY d.dep_name
 
 def department_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total salary per department name, largest first (an all-null group sums to null)."""
-    joined = employee_departments(spark, data_dir)
-    total = F.sum("salary").cast(T.DecimalType(20, 2)).alias("total_salary")
-    return joined.groupBy("dep_name").agg(total).orderBy(F.col("total_salary").desc_nulls_last())
+    parts = _department_partials(spark, data_dir)
+    total = F.sum("s").cast(T.DecimalType(20, 2)).alias("total_salary")
+    return parts.groupBy("dep_name").agg(total).orderBy(F.col("total_salary").desc_nulls_last())
 
 
 DEPARTMENT_PAYROLL_SQL = """
@@ -391,10 +421,18 @@ WHERE e.salary > a.avg_salary ORDER BY a.avg_salary DESC
 """
 
 
+def _name_means(spark: SparkSession, data_dir: str, out: str, rounded: bool = True) -> DataFrame:
+    """Mean salary per department name from per-department partials."""
+    parts = _department_partials(spark, data_dir)
+    by_name = parts.groupBy("dep_name").agg(F.sum("s").alias("_s"), F.sum("n").alias("_n"))
+    mean = _rounded_ratio("_s", "_n") if rounded else F.try_divide(F.col("_s"), F.col("_n"))
+    return by_name.select("dep_name", mean.alias(out))
+
+
 def above_department_average_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees paid strictly more than their department name's rounded mean."""
     joined = employee_departments(spark, data_dir).select("name", "dep_name", "salary")
-    with_avg = with_group_mean(joined, "salary", ["dep_name"], "dep_avg")
+    with_avg = joined.join(_name_means(spark, data_dir, "dep_avg"), "dep_name", "inner")
     return with_avg.where(F.col("salary") > F.col("dep_avg")).select("name", "dep_name", "salary", "dep_avg")
 
 
@@ -416,7 +454,7 @@ FROM rows r JOIN dep_avg a ON r.dep_name = a.dep_name WHERE r.salary > a.dep_a
 def salary_gap_to_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employee with its department name's rounded mean minus its salary."""
     joined = employee_departments(spark, data_dir).select("name", "salary", "dep_name")
-    with_avg = with_group_mean(joined, "salary", ["dep_name"], "dep_a")
+    with_avg = joined.join(_name_means(spark, data_dir, "dep_a"), "dep_name", "inner")
     gap = (F.col("dep_a") - F.col("salary")).cast(T.DecimalType(15, 2))
     return with_avg.select("name", "salary", "dep_a", gap.alias("salary_different"), "dep_name")
 
@@ -432,7 +470,7 @@ def salary_diff_from_average(spark: SparkSession, data_dir: str, as_of=REPORT_DA
     """Every profiled employee with its department name's mean and salary minus
     that mean, both rounded to 2 places after the exact subtraction."""
     profile = employee_profile(spark, data_dir, as_of=as_of).select("name", "dep_name", "salary")
-    with_avg = with_group_mean(profile, "salary", ["dep_name"], "_m", rounded=False)
+    with_avg = profile.join(_name_means(spark, data_dir, "_m", rounded=False), "dep_name", "inner")
     return with_avg.select(
         "name",
         "dep_name",
