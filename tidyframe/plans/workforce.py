@@ -287,16 +287,17 @@ def describe_timestamps(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -
         F.max("us").alias("_max"),
     )
     quart = exact_quantiles(micros, "us", [0.25, 0.5, 0.75], names=["p25", "p50", "p75"])
-    stats = basic.select(
+    # One scalar subquery carries all three quartiles, so their plan runs once.
+    q = quart.select(F.struct("p25", "p50", "p75")).scalar()
+    return basic.select(
         "count",
         back(F.col("_mean")).alias("mean"),
         back(F.col("_min")).alias("min"),
-        back(quart.select("p25").scalar()).alias("p25"),
-        back(quart.select("p50").scalar()).alias("p50"),
-        back(quart.select("p75").scalar()).alias("p75"),
+        back(q["p25"]).alias("p25"),
+        back(q["p50"]).alias("p50"),
+        back(q["p75"]).alias("p75"),
         back(F.col("_max")).alias("max"),
     )
-    return stats
 
 
 DESCRIBE_TIMESTAMPS_SQL = f"""
