@@ -211,7 +211,7 @@ def cleaned_orders(spark: SparkSession, data_dir: str, persist: bool = False) ->
     Customers and products are cleaned per row before the join (text,
     dates and parsed amounts), so each is parsed once however many orders
     point at it, and each table's rows spread over its own tasks.  The
-    all-null checks judge values as they arrived, carried through the join
+    all-null checks test values as they arrived, carried through the join
     as one presence flag per column.  With ``persist``, the joined rows are
     cached for the caller's several passes (``result.cached``).
     """
