@@ -57,7 +57,7 @@ def test_upsert_matches_replay(spark, odd_dir, scratch):
     assert got == want
 
 
-def test_forward_fill_matches_pandas(spark, odd_dir):
+def test_forward_fill_matches_pandas(spark, odd_dir, ordering_path):
     clean = fd.order_feed_clean(spark, odd_dir).toPandas().sort_values(["order_id", "changed_at", "feed_id"])
     want = clean.copy()
     want[FIELDS] = clean.groupby("order_id")[FIELDS].ffill()

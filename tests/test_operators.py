@@ -23,7 +23,7 @@ def _values(seed, n=3000):
     return out
 
 
-def test_global_dense_rank_matches_brute_force(spark):
+def test_global_dense_rank_matches_brute_force(spark, ordering_path):
     rows = _values(1)
     df = spark.createDataFrame(rows, "i long, g string, v double")
     got = {r["i"]: r["rnk"] for r in global_dense_rank(df, "v").collect()}
@@ -33,7 +33,7 @@ def test_global_dense_rank_matches_brute_force(spark):
         assert got[i] == (rank[v] if v is not None else len(distinct) + 1)
 
 
-def test_group_dense_rank_and_top_distinct(spark):
+def test_group_dense_rank_and_top_distinct(spark, ordering_path):
     rows = _values(2)
     df = spark.createDataFrame(rows, "i long, g string, v double")
     got = {r["i"]: r["rnk"] for r in group_dense_rank(df, "v", ["g"]).collect()}
@@ -49,7 +49,7 @@ def test_group_dense_rank_and_top_distinct(spark):
     assert len(top) == sum(1 for _, _, v in rows if v in best)
 
 
-def test_exact_quantiles_match_numpy(spark):
+def test_exact_quantiles_match_numpy(spark, ordering_path):
     rows = _values(3)
     df = spark.createDataFrame(rows, "i long, g string, v double")
     qs = [0.25, 0.5, 0.75]
@@ -63,7 +63,7 @@ def test_exact_quantiles_match_numpy(spark):
     assert whole["q50"] == pytest.approx(np.median([v for _, _, v in rows if v is not None]))
 
 
-def test_approx_quantiles_within_rank_error(spark):
+def test_approx_quantiles_within_rank_error(spark, ordering_path):
     rows = _values(4)
     df = spark.createDataFrame(rows, "i long, g string, v double")
     got = approx_quantiles(df, "v", [0.25, 0.5, 0.75], relative_error=0.001).first()
@@ -75,7 +75,7 @@ def test_approx_quantiles_within_rank_error(spark):
         assert lo <= got[name] <= hi
 
 
-def test_number_rows_is_a_permutation_in_order(spark):
+def test_number_rows_is_a_permutation_in_order(spark, ordering_path):
     rows = [(i, f"k{(i * 7919) % 500:04d}") for i in range(2000)]
     df = spark.createDataFrame(rows, "i long, k string")
     got = number_rows(df, ["k"], start=10).collect()

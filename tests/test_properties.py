@@ -36,7 +36,7 @@ def test_id_reader_agrees_with_plain_python(spark, texts):
         assert r["v"] == _py_id(r["x"]), r["x"]
 
 
-def test_ranks_do_not_depend_on_partitioning(spark):
+def test_ranks_do_not_depend_on_partitioning(spark, ordering_path):
     rows = [(i, float((i * 37) % 101) if i % 13 else None) for i in range(3000)]
     df = spark.createDataFrame(rows, "i long, v double")
     base = sorted(map(tuple, global_dense_rank(df, "v").select("i", "rnk").collect()))

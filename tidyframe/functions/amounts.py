@@ -104,3 +104,63 @@ def parse_amount(name: str) -> Column:
     Signs are lost and separate digit runs merge (``'12-17'`` reads 1217).
     """
     return F.expr(parse_amount_sql(quote(name)))
+
+
+def with_parsed_amounts(df, targets: dict[str, str]):
+    """Add or replace columns with amounts read from text columns,
+    ``{output: source}``, with the same rules as :func:`parse_amount`.
+
+    The reading is staged as intermediate columns (trimmed text, lower-cased
+    text, suffix flags, text without currency, kept digits, split words), so
+    every regex runs once per value; Spark does not inline an expensive
+    intermediate column that is read more than once.
+    """
+    from tidyframe.functions.sqltext import quote as q
+
+    stage = {}
+    for i, (out, src) in enumerate(targets.items()):
+        stage[i] = {k: f"_tf_amt{i}_{k}" for k in ["trim", "text", "k", "m", "rest", "rtrim", "kept", "words", "isw"]}
+    df = df.withColumns({s["trim"]: F.expr(trim_sql(q(src))) for s in stage.values()})
+    df = df.withColumns({s["text"]: F.expr(lower_sql(q(s["trim"]))) for s in stage.values()})
+    df = df.withColumns(
+        {
+            **{s["k"]: F.expr(f"{q(s['text'])} RLIKE {raw(K_SUFFIX)}") for s in stage.values()},
+            **{s["m"]: F.expr(f"{q(s['text'])} RLIKE {raw(M_SUFFIX)}") for s in stage.values()},
+            **{s["rest"]: F.expr(f"regexp_replace({q(s['text'])}, {raw(CURRENCY)}, '')") for s in stage.values()},
+        }
+    )
+    df = df.withColumns(
+        {
+            **{s["rtrim"]: F.expr(trim_sql(q(s["rest"]))) for s in stage.values()},
+            **{s["kept"]: F.expr(f"regexp_replace({q(s['rest'])}, {raw('[^0-9.]')}, '')") for s in stage.values()},
+        }
+    )
+    known = ", ".join(f"'{w}'" for w in [*UNIT_WORDS, *SCALE_WORDS])
+    df = df.withColumns({s["words"]: F.expr(f"split({q(s['rtrim'])}, {raw(WORD_SPLIT)})") for s in stage.values()})
+    df = df.withColumns(
+        {s["isw"]: F.expr(f"coalesce({q(s['rtrim'])} != '' AND forall({q(s['words'])}, w -> w IN ({known})), false)") for s in stage.values()}
+    )
+    group = "greatest(acc.cur, 1L)"
+    step = (
+        "(acc, w) -> CASE "
+        f"WHEN w = 'hundred' THEN named_struct('total', acc.total, 'cur', {group} * 100L) "
+        f"WHEN w = 'thousand' THEN named_struct('total', acc.total + {group} * 1000L, 'cur', 0L) "
+        f"WHEN w = 'million' THEN named_struct('total', acc.total + {group} * 1000000L, 'cur', 0L) "
+        f"ELSE named_struct('total', acc.total, 'cur', acc.cur + element_at({_units_map()}, w)) END"
+    )
+    finals = {}
+    for i, (out, src) in enumerate(targets.items()):
+        s = stage[i]
+        kept = q(s["kept"])
+        scale = f"(CASE WHEN {q(s['k'])} THEN 1000 WHEN {q(s['m'])} THEN 1000000 ELSE 1 END)"
+        number = (
+            f"CASE WHEN {kept} RLIKE {raw(r'^[0-9]*[.]?[0-9]*$')} AND {kept} RLIKE {raw('[0-9]')} "
+            f"THEN coalesce(CAST(TRY_CAST({kept} AS DECIMAL(38,6)) * {scale} AS DOUBLE), TRY_CAST({kept} AS DOUBLE) * {scale}) END"
+        )
+        fold = f"aggregate({q(s['words'])}, named_struct('total', 0L, 'cur', 0L), {step}, acc -> acc.total + acc.cur)"
+        finals[out] = F.expr(
+            f"CASE WHEN {q(src)} IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {q(s['isw'])} THEN CAST({fold} AS DOUBLE) ELSE {number} END"
+        )
+    df = df.withColumns(finals)
+    return df.drop(*[c for s in stage.values() for c in s.values()])

@@ -49,3 +49,22 @@ def parse_date(name: str) -> Column:
 def parse_date_ts(name: str) -> Column:
     """:func:`parse_date` at midnight, as ``TIMESTAMP_NTZ``."""
     return F.expr(f"CAST({parse_date_sql(quote(name))} AS TIMESTAMP_NTZ)")
+
+
+def with_parsed_dates(df, targets: dict[str, str], as_timestamp: bool = True):
+    """Add or replace columns with dates read from text columns,
+    ``{output: source}``, with the rules of :func:`parse_date`.
+
+    The trimmed text is staged as its own column, so the ten spellings are
+    tried against it without trimming again.  Dates come out at midnight as
+    ``TIMESTAMP_NTZ``, or as ``DATE`` when ``as_timestamp`` is false.
+    """
+    temps = {out: f"_tf_date_{i}" for i, out in enumerate(targets)}
+    df = df.withColumns({temps[out]: F.expr(trim_sql(quote(src))) for out, src in targets.items()})
+    finals = {}
+    for out in targets:
+        t = quote(temps[out])
+        tries = [f"CASE WHEN {t} RLIKE {raw(shape)} THEN try_to_date({t}, '{pattern}') END" for shape, pattern in DATE_FORMATS]
+        sql = "coalesce(" + ", ".join(tries) + ")"
+        finals[out] = F.expr(f"CAST({sql} AS TIMESTAMP_NTZ)" if as_timestamp else sql)
+    return df.withColumns(finals).drop(*temps.values())

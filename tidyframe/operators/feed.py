@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidyframe.functions.amounts import parse_amount
-from tidyframe.functions.dates import parse_date
+from tidyframe.functions.amounts import with_parsed_amounts
+from tidyframe.functions.dates import with_parsed_dates
 from tidyframe.functions.ids import coerce_id
-from tidyframe.operators.ordering import _PID
+from tidyframe.operators.ordering import _PID, is_small
 from tidyframe.session import ensure_checkpoint_dir, shuffle_partitions
 
 FIELDS = ["customer_id", "product_id", "quantity", "order_date"]
@@ -31,11 +31,14 @@ BASE_FEED_ID = -1
 
 
 _AMOUNT = "_tf_quantity_amount"
+_DATE = "_tf_order_date"
 
 
 def with_quantity_amount(feed: DataFrame) -> DataFrame:
-    """Stage the amount reading of ``quantity`` once, for :func:`parsed_fields`."""
-    return feed.withColumn(_AMOUNT, parse_amount("quantity"))
+    """Stage the readings :func:`parsed_fields` needs: the amount reading of
+    ``quantity`` and the date reading of ``order_date``, once per row."""
+    staged = with_parsed_amounts(feed, {_AMOUNT: "quantity"})
+    return with_parsed_dates(staged, {_DATE: "order_date"}, as_timestamp=False)
 
 
 def parsed_fields() -> dict[str, Column]:
@@ -50,7 +53,7 @@ def parsed_fields() -> dict[str, Column]:
         "customer_id": coerce_id("customer_id"),
         "product_id": coerce_id("product_id"),
         "quantity": F.coalesce(coerce_id("quantity"), whole_amount).try_cast("int"),
-        "order_date": parse_date("order_date"),
+        "order_date": F.col(_DATE),
     }
 
 
@@ -134,6 +137,7 @@ def forward_fill_ordered(
     by: str,
     order: Sequence[str],
     num_partitions: int | None = None,
+    small_limit: int | None = None,
 ) -> DataFrame:
     """Carry each column's latest non-null value forward in ``order`` within
     each ``by`` key; leading nulls stay.
@@ -142,8 +146,12 @@ def forward_fill_ordered(
     spans several tasks.  Each task fills its own range, then the last value
     of each earlier range of the same key (a table of at most partitions plus
     keys rows) fills what remains.  Rows must be unique on (key, order).
+    An input of at most ``small_limit`` rows uses one window per key.
     """
     spark = df.sparkSession
+    if is_small(df, small_limit):
+        w = W.partitionBy(by).orderBy(*order).rowsBetween(W.unboundedPreceding, 0)
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
     ensure_checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
     keys = [F.col(by), *[F.col(o) for o in order]]

@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 from tidyframe.session import ensure_checkpoint_dir, shuffle_partitions
 
 _PID = "_tf_pid"
+# Inputs with at most this many rows are ordered by one plain window: the
+# work is bounded by this check, and it avoids the sampling and checkpoint
+# jobs of the distributed path.
+SMALL_INPUT_ROWS = 100_000
+
+
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows (default
+    ``SMALL_INPUT_ROWS``, read at call time; 0 turns the fast path off).
+    Counts at most limit + 1 rows."""
+    limit = SMALL_INPUT_ROWS if limit is None else limit
+    return limit > 0 and df.limit(limit + 1).count() <= limit
 
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -31,6 +43,7 @@ def running_positions(
     weight: str | None = None,
     out: str = "_before",
     num_partitions: int | None = None,
+    small_limit: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the total weight (or row count) of rows before each row in
     ``order`` within its ``by`` group.
@@ -38,13 +51,18 @@ def running_positions(
     Rows with equal order keys are numbered in no particular order, so callers
     pass distinct keys or rows that are interchangeable.  Work is spread over
     ``num_partitions`` range partitions; no task sees more than its range.
+    An input of at most ``small_limit`` rows (checked first) is ordered by a
+    plain window instead.
     """
     spark: SparkSession = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = num_partitions or shuffle_partitions(spark)
     order_cols = _as_cols(order)
     by_cols = [F.col(c) for c in by]
     w_col = F.col(weight) if weight else F.lit(1).cast("bigint")
+    if is_small(df, small_limit):
+        before = W.partitionBy(*by_cols).orderBy(*order_cols).rowsBetween(W.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(w_col).over(before), F.lit(0)).cast("bigint"))
+    ensure_checkpoint_dir(spark)
+    n = num_partitions or shuffle_partitions(spark)
 
     ranged = df.repartitionByRange(n, *by_cols, *order_cols).withColumn(_PID, F.spark_partition_id())
     # Freeze the sampled partition assignment: both reads below must see the same ranges.

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.operators.feed import FIELDS, apply_feed, clean_feed, forward_fill_ordered
-from tidyframe.session import run_dir
+from tidyframe.session import run_dir, spread
 from tidyframe.sources.sinks import write_tables
 from tidyframe.sources.tables import SHOP_ORDERS, read_table
 
 
 def feed_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed with re-delivered records (same ``feed_id``) dropped."""
-    return read_table(spark, data_dir, "order_feed").dropDuplicates(["feed_id"])
+    return spread(read_table(spark, data_dir, "order_feed")).dropDuplicates(["feed_id"])
 
 
 def order_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def order_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     # Re-sent copies of an order are identical, so they merge to the same
     # state; no separate de-duplication pass is needed.
     orders = read_table(spark, data_dir, "shop_orders")
-    merged = apply_feed(orders, read_table(spark, data_dir, "order_feed"))
+    merged = apply_feed(orders, spread(read_table(spark, data_dir, "order_feed")))
     out_dir = out_dir or run_dir(spark, "order_feed_upsert")
     paths = write_tables({"orders": merged}, out_dir)
     return spark.read.schema(SHOP_ORDERS).parquet(paths["orders"])

@@ -9,8 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.functions.amounts import is_number_words, number_words_value, parse_amount
-from tidyframe.functions.dates import parse_date_ts
+from tidyframe.functions.amounts import is_number_words, number_words_value, with_parsed_amounts
+from tidyframe.functions.dates import with_parsed_dates
 from tidyframe.functions.ids import coerce_id
 from tidyframe.functions.text import normalize_text as trim_lower, null_tokens_to_null
 from tidyframe.operators.cleaning import (
@@ -33,7 +33,7 @@ from tidyframe.operators.impute import (
     plan_fills,
     text_profile,
 )
-from tidyframe.session import run_dir
+from tidyframe.session import run_dir, spread
 from tidyframe.sources.sinks import write_tables
 from tidyframe.sources.tables import read_table
 
@@ -139,7 +139,7 @@ NORMALIZE_NULL_TOKENS_SQL = (
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers' sign-up dates read from mixed spellings, at midnight."""
     cust = _customers(spark, data_dir)
-    return cust.select("customer_id", parse_date_ts("signup_date").alias("signup_date"))
+    return with_parsed_dates(cust, {"signup_date": "signup_date"}).select("customer_id", "signup_date")
 
 
 def _parse_dates_sql() -> str:
@@ -191,7 +191,7 @@ FROM order_feed
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product prices and stock read from free-form amounts."""
     prod = _products(spark, data_dir)
-    return prod.select("product_id", parse_amount("price").alias("price"), parse_amount("stock").alias("stock"))
+    return with_parsed_amounts(prod, {"price": "price", "stock": "stock"}).select("product_id", "price", "stock")
 
 
 def parse_number_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def cleaned_orders(spark: SparkSession, data_dir: str, persist: bool = False) ->
     as one presence flag per column.  With ``persist``, the joined rows are
     cached for the caller's several passes (``result.cached``).
     """
-    orders = _orders(spark, data_dir)
+    orders = spread(_orders(spark, data_dir))
     dates = ["signup_date", "added_date"]
 
     def prepared(df, key):
@@ -223,8 +223,8 @@ def cleaned_orders(spark: SparkSession, data_dir: str, persist: bool = False) ->
         roles = column_roles(df)
         return prepare_columns(df.select("*", *flags), roles.text, dates, AMOUNT_COLUMNS)
 
-    cust = prepared(_customers(spark, data_dir), "customer_id")
-    prod = prepared(_products(spark, data_dir).where(F.col("product_id").isNotNull()), "product_id")
+    cust = prepared(spread(_customers(spark, data_dir)), "customer_id")
+    prod = prepared(spread(_products(spark, data_dir).where(F.col("product_id").isNotNull())), "product_id")
     joined = orders.join(cust, "customer_id", "left").join(prod, "product_id", "left")
 
     def present(c):

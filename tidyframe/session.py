@@ -60,3 +60,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except (TypeError, ValueError):
         return 200
+
+
+def spread(df):
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A small input read from one file arrives as a single partition; it is
+    spread round-robin over the cluster's default parallelism.  An input
+    that already has that many partitions, as any large one does, is
+    returned unchanged, so no shuffle is added at scale.  Batch only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
