@@ -82,3 +82,18 @@ def test_number_rows_is_a_permutation_in_order(spark, ordering_path):
     assert sorted(r["_row_number"] for r in got) == list(range(10, 2010))
     ordered = sorted(got, key=lambda r: r["_row_number"])
     assert [r["k"] for r in ordered] == sorted(r["k"] for r in got)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tidyframe.operators.joins import hot_keys, salted_join
+
+    # A third of the fact rows share one key; a few have no key or no match.
+    fact = spark.createDataFrame(
+        [(i, 1 if i % 3 == 0 else (None if i % 17 == 0 else i % 50 + 2)) for i in range(6000)], "row long, k long"
+    )
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 40)], "k long, label string")
+    assert 1 in hot_keys(fact, "k", fraction=1.0)
+    for how in ("left", "inner"):
+        want = sorted(map(tuple, fact.join(dim, "k", how).select("row", "k", "label").collect()), key=str)
+        got = sorted(map(tuple, salted_join(fact, dim, "k", how=how, row_id="row").select("row", "k", "label").collect()), key=str)
+        assert got == want
