@@ -24,19 +24,31 @@ def hot_keys(
     fraction: float = 0.01,
     max_keys: int = 64,
     seed: int = 17,
+    min_sample: int = 20000,
 ) -> list:
-    """Keys holding at least ``share`` of the rows in a seeded sample of
-    ``fraction`` of ``df`` (all rows when the table is small)."""
-    sample = df.select(key).where(F.col(key).isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=seed)
-    row = sample.agg(
-        F.count("*").alias("n"),
-        F.expr(f"approx_top_k(`{key}`, {max_keys}, {max(10000, max_keys * 100)})").alias("top"),
-    ).first()
-    if not row or not row["n"]:
+    """Keys holding at least ``share`` of the rows, judged on a seeded sample.
+
+    The sample starts at ``fraction`` of the rows; when that yields fewer
+    than ``min_sample`` keys, one more sample is sized to reach it (the whole
+    table when it is small), so small tables are not judged on a handful of
+    rows.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    tried = fraction
+    while True:
+        sample = keys.sample(fraction=tried, seed=seed) if tried < 1.0 else keys
+        row = sample.agg(
+            F.count("*").alias("n"),
+            F.expr(f"approx_top_k(`{key}`, {max_keys}, {max(10000, max_keys * 100)})").alias("top"),
+        ).first()
+        n = row["n"] if row else 0
+        if n >= min_sample or tried >= 1.0:
+            break
+        estimate = n / tried if n else 0
+        tried = 1.0 if estimate <= min_sample else min(1.0, 2 * min_sample / estimate)
+    if not n:
         return []
-    return [t["item"] for t in (row["top"] or []) if t["count"] >= share * row["n"]]
+    return [t["item"] for t in (row["top"] or []) if t["count"] >= share * n]
 
 
 def salted_join(
