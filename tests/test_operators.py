@@ -97,3 +97,20 @@ def test_salted_join_equals_plain_join(spark):
         want = sorted(map(tuple, fact.join(dim, "k", how).select("row", "k", "label").collect()), key=str)
         got = sorted(map(tuple, salted_join(fact, dim, "k", how=how, row_id="row").select("row", "k", "label").collect()), key=str)
         assert got == want
+
+
+def test_skew_safe_join_takes_both_paths(spark, monkeypatch):
+    from tidyframe.operators import joins
+
+    fact = spark.createDataFrame(
+        [(i, 1 if i % 3 == 0 else (None if i % 17 == 0 else i % 50 + 2)) for i in range(6000)], "row long, k long"
+    )
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 40)], "k long, label string")
+    want = sorted(map(tuple, fact.join(dim, "k", "left").select("row", "k", "label").collect()), key=str)
+    broadcast = joins.skew_safe_join(fact, dim, "k", row_id="row")
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    salted = joins.skew_safe_join(fact, dim, "k", row_id="row")
+    assert "_tf_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    for got in (broadcast, salted):
+        assert sorted(map(tuple, got.select("row", "k", "label").collect()), key=str) == want

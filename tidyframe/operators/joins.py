@@ -14,14 +14,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyframe.operators.ordering import is_small
+
 _SALT = "_tf_salt"
+# A dimension side with at most this many rows (checked with a bounded
+# count) is broadcast: a broadcast join has no shuffle, so no hot key can
+# overload a task.
+BROADCAST_ROWS = 200_000
 
 
 def hot_keys(
     df: DataFrame,
     key: str,
     share: float = 0.01,
-    fraction: float = 0.01,
+    fraction: float = 0.05,
     max_keys: int = 64,
     seed: int = 17,
     min_sample: int = 20000,
@@ -79,3 +85,24 @@ def salted_join(
     salted_dim = dim.withColumn(_SALT, F.explode(salts))
     salted_fact = salted_fact.withColumn(_SALT, F.col(_SALT).cast("bigint"))
     return salted_fact.join(salted_dim, [key, _SALT], how).drop(_SALT)
+
+
+def skew_safe_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    row_id: str | None = None,
+    broadcast_rows: int | None = None,
+) -> DataFrame:
+    """Join a fact table to a dimension so that no hot key overloads a task.
+
+    A dimension of at most ``broadcast_rows`` rows (default
+    ``BROADCAST_ROWS``, checked with a bounded count) is broadcast.  A
+    larger one is joined with :func:`salted_join`, hot keys detected from a
+    sample of the fact table.
+    """
+    limit = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+    if is_small(dim, limit):
+        return fact.join(F.broadcast(dim), key, how)
+    return salted_join(fact, dim, key, how=how, row_id=row_id)

@@ -33,7 +33,7 @@ from tidyframe.operators.impute import (
     plan_fills,
     text_profile,
 )
-from tidyframe.operators.joins import salted_join
+from tidyframe.operators.joins import skew_safe_join
 from tidyframe.session import run_dir, spread
 from tidyframe.sources.sinks import write_tables
 from tidyframe.sources.tables import read_table
@@ -72,8 +72,8 @@ def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir)
     customers = _customers(spark, data_dir)
     products = _products(spark, data_dir).where(F.col("product_id").isNotNull())
-    joined = salted_join(orders, customers, "customer_id", row_id="order_id")
-    joined = salted_join(joined, products, "product_id", row_id="order_id")
+    joined = skew_safe_join(orders, customers, "customer_id", row_id="order_id")
+    joined = skew_safe_join(joined, products, "product_id", row_id="order_id")
     return joined.select(*ORDER_DETAIL_COLUMNS)
 
 
@@ -93,8 +93,8 @@ def order_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     products = _products(spark, data_dir).select("product_id", "product_name", "price").where(
         F.col("product_id").isNotNull()
     )
-    joined = salted_join(orders, customers, "customer_id", row_id="order_id")
-    joined = salted_join(joined, products, "product_id", row_id="order_id")
+    joined = skew_safe_join(orders, customers, "customer_id", row_id="order_id")
+    joined = skew_safe_join(joined, products, "product_id", row_id="order_id")
     return joined.select("name", "product_name", "quantity", "order_date", "price")
 
 
@@ -228,8 +228,8 @@ def cleaned_orders(spark: SparkSession, data_dir: str, persist: bool = False) ->
 
     cust = prepared(spread(_customers(spark, data_dir)), "customer_id")
     prod = prepared(spread(_products(spark, data_dir).where(F.col("product_id").isNotNull())), "product_id")
-    joined = salted_join(orders, cust, "customer_id", row_id="order_id")
-    joined = salted_join(joined, prod, "product_id", row_id="order_id")
+    joined = skew_safe_join(orders, cust, "customer_id", row_id="order_id")
+    joined = skew_safe_join(joined, prod, "product_id", row_id="order_id")
 
     def present(c):
         flag = f"_tf_has_{c}"
