@@ -104,7 +104,8 @@ def _has_table(spark: SparkSession, path: str) -> bool:
 
 def seed_order_table(base: DataFrame, table_dir: str) -> None:
     """Write the starting order table in merged-state form (once)."""
-    state = merge_changes(base_records(base)).withColumn("bucket", _bucket())
+    # Starting rows need no merging: one row per order (copies are identical).
+    state = base_records(base.dropDuplicates(["order_id"])).withColumn("bucket", _bucket())
     # One shuffle by bucket: each bucket is written by one task, as one file.
     state.repartition(ORDER_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
 
