@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyframe.operators.joins import skew_safe_join
 from tidyframe.operators.ordering import number_rows
 
 
@@ -44,15 +45,19 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], out: str = "copies") -> Da
     return df.groupBy(*keys).agg(F.count("*").alias(out)).where(F.col(out) > 1)
 
 
-def with_reference_flag(child: DataFrame, fk: str, parent: DataFrame, pk: str, out: str) -> DataFrame:
+def with_reference_flag(
+    child: DataFrame, fk: str, parent: DataFrame, pk: str, out: str, row_id: str | None = None
+) -> DataFrame:
     """Add boolean ``out``: true when a non-null ``fk`` matches no parent key.
 
     Null foreign keys pass; parent rows with a null key are never parents.
+    The lookup goes through :func:`skew_safe_join`, so a parent key that
+    many child rows point at does not overload one task.
     """
-    keys = parent.select(F.col(pk).alias("_tf_pk")).where(F.col("_tf_pk").isNotNull()).distinct()
+    keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
     keys = keys.withColumn("_tf_hit", F.lit(True))
-    joined = child.join(keys, F.col(fk) == F.col("_tf_pk"), "left")
-    return joined.withColumn(out, F.col(fk).isNotNull() & F.col("_tf_hit").isNull()).drop("_tf_pk", "_tf_hit")
+    joined = skew_safe_join(child, keys, fk, how="left", row_id=row_id)
+    return joined.withColumn(out, F.col(fk).isNotNull() & F.col("_tf_hit").isNull()).drop("_tf_hit")
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:

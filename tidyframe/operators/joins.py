@@ -69,8 +69,10 @@ def salted_join(
     """``fact.join(dim, key, how)`` with hot keys split over ``buckets`` tasks.
 
     ``row_id`` names a fact column that varies between rows (a row key) and
-    spreads a hot key's rows; ``hot`` may be given, otherwise it is detected
-    with :func:`hot_keys`.  Only inner and left joins are supported.
+    spreads a hot key's rows; without it a hash of each row's values is
+    used, so the salt is the same on every retry.  ``hot`` may be given,
+    otherwise it is detected with :func:`hot_keys`.  Only inner and left
+    joins are supported.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
@@ -78,7 +80,7 @@ def salted_join(
     if not hot:
         return fact.join(dim, key, how)
     is_hot_fact = F.col(key).isin(hot)
-    spread_by = F.col(row_id) if row_id else F.monotonically_increasing_id()
+    spread_by = F.col(row_id) if row_id else F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.withColumn(_SALT, F.when(is_hot_fact, F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(0))
     zero = F.lit(0).cast("bigint")
     salts = F.when(F.col(key).isin(hot), F.sequence(zero, F.lit(buckets - 1).cast("bigint"))).otherwise(F.array(zero))

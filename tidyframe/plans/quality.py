@@ -63,7 +63,7 @@ def employee_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     emp = _emp(spark, data_dir)
     counts = value_counts(emp, "email", "_tf_copies")
     flagged = emp.join(counts, "email", "left")
-    flagged = with_reference_flag(flagged, "dep_id", _dep(spark, data_dir), "dep_id", "department_missing")
+    flagged = with_reference_flag(flagged, "dep_id", _dep(spark, data_dir), "dep_id", "department_missing", row_id="emp_id")
     flags = {
         "name_null": F.col("name").isNull(),
         "email_null": F.col("email").isNull(),
@@ -269,8 +269,9 @@ def _orders_once(spark, data_dir) -> DataFrame:
 def order_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, one per id, with a boolean column per order rule."""
     orders = _orders_once(spark, data_dir)
-    orders = with_reference_flag(orders, "customer_id", read_table(spark, data_dir, "customers"), "customer_id", "customer_missing")
-    orders = with_reference_flag(orders, "product_id", read_table(spark, data_dir, "products"), "product_id", "product_missing")
+    customers, products = read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "products")
+    orders = with_reference_flag(orders, "customer_id", customers, "customer_id", "customer_missing", row_id="order_id")
+    orders = with_reference_flag(orders, "product_id", products, "product_id", "product_missing", row_id="order_id")
     return orders.withColumn("quantity_negative", F.coalesce(F.col("quantity") < 0, F.lit(False)))
 
 
