@@ -6,8 +6,6 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-import pytest
-from pyspark.sql import functions as F
 
 from tidyframe.operators.feed import FIELDS
 from tidyframe.plans import feed as fd

@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tidyframe.operators.ordering import global_dense_rank, group_dense_rank, number_rows, top_distinct
 from tidyframe.operators.stats import approx_quantiles, exact_quantiles

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidyframe.plans import workforce as wf
 from tests.oracle import assert_same_rows
