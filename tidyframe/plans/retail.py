@@ -290,9 +290,15 @@ def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planned(spark, data_dir):
-    result = cleaned_orders(spark, data_dir)
-    roles = result.roles
-    plan = plan_fills(result.clean, roles.dates, roles.amounts, _text_columns(result))
+    """Clean rows and their fill plan.  The joined rows are cached while the
+    statistics passes run and released before the caller's own action, which
+    recomputes them once; nothing stays cached after the job."""
+    result = cleaned_orders(spark, data_dir, persist=True)
+    try:
+        roles = result.roles
+        plan = plan_fills(result.clean, roles.dates, roles.amounts, _text_columns(result))
+    finally:
+        result.cached.unpersist()
     return result, plan
 
 
