@@ -56,3 +56,23 @@ def test_feed_result_ignores_arrival_order_and_repeats(spark, odd_dir):
     base = sorted(map(tuple, apply_feed(orders, feed).collect()))
     shuffled = feed.unionByName(feed.sample(fraction=0.3, seed=5)).orderBy(F.rand(seed=9)).repartition(5)
     assert sorted(map(tuple, apply_feed(orders.repartition(3), shuffled).collect())) == base
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd_dir):
+    from tests.oracle import assert_same_rows
+    from tidyframe.plans import feed, retail, workforce
+
+    cases = [
+        (retail.parse_dates, retail.PARSE_DATES_SQL),
+        (workforce.describe_timestamps, workforce.DESCRIBE_TIMESTAMPS_SQL),
+        (workforce.tenure_tiers, workforce.TENURE_TIERS_SQL),
+        (feed.late_feed_records, feed.LATE_FEED_RECORDS_SQL),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            for job, sql in cases:
+                assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
