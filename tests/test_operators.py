@@ -113,3 +113,17 @@ def test_skew_safe_join_takes_both_paths(spark, monkeypatch):
     assert "_tf_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     for got in (broadcast, salted):
         assert sorted(map(tuple, got.select("row", "k", "label").collect()), key=str) == want
+
+
+def test_components_on_a_long_chain_and_a_star(spark):
+    from tidyframe.operators.matching import connected_components
+
+    # A chain 0-1-2-...-199 (each link its own group), a star around 1000, and a lone pair.
+    chain = [(i, f"c{i}") for i in range(200)] + [(i + 1, f"c{i}") for i in range(199)]
+    star = [(1000, f"s{j}") for j in range(50)] + [(1001 + j, f"s{j}") for j in range(50)]
+    rows = chain + star + [(5000, "p"), (5001, "p")]
+    df = spark.createDataFrame(rows, "node long, group string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert all(got[i] == 0 for i in range(200))
+    assert all(got[1000 + j] == 1000 for j in range(51))
+    assert got[5000] == got[5001] == 5000

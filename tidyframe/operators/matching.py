@@ -2,9 +2,9 @@
 
 Exact duplicates on a key are a count per key joined back.  Chains of
 matches (a links to b, b links to c) are connected components, found by
-repeatedly passing the smallest id through shared match keys until nothing
-changes; each round is two aggregations and two joins, with lineage cut by a
-reliable checkpoint.
+repeatedly passing the smallest id through shared match keys, with pointer
+jumping, until nothing changes; each round is two aggregations and three
+joins, with lineage cut by a reliable checkpoint.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyframe.operators.joins import skew_safe_join
 from tidyframe.session import ensure_checkpoint_dir
 
 
@@ -51,8 +52,14 @@ def connected_components(
     ``memberships`` holds ``(node, group)`` pairs: nodes in one group are
     linked, and links chain.  Returns ``(node, component)`` where
     ``component`` is the smallest node id of the component, for every node
-    that has a membership.  Each round takes the smallest label per group,
-    then per node; it stops when no label changes.
+    that has a membership.
+
+    Each round takes the smallest label per group, then per node, and then
+    lets every node take its label's own label (pointer jumping), so long
+    chains shrink geometrically instead of by one link per round.  The jump
+    is a self-join keyed by label, and a large component shares one label,
+    so it goes through :func:`skew_safe_join`.  Rounds stop when no label
+    changes; each round's labels are checkpointed to cut the lineage.
     """
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
@@ -61,10 +68,19 @@ def connected_components(
     for _ in range(max_rounds):
         group_min = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
         proposed = pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("proposed"))
-        nxt = labels.join(proposed, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_tf_changed"),
-        ).checkpoint(eager=True)
+        stepped = labels.join(proposed, "n", "left").select(
+            "n",
+            F.col("label").alias("_tf_old"),
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
+        )
+        targets = stepped.select(F.col("n").alias("label"), F.col("label").alias("_tf_jump"))
+        jumped = skew_safe_join(stepped, targets, "label", how="left", row_id="n")
+        nxt = jumped.select(
+            "n",
+            F.least(F.col("label"), F.coalesce(F.col("_tf_jump"), F.col("label"))).alias("label"),
+            "_tf_old",
+        )
+        nxt = nxt.withColumn("_tf_changed", F.col("label") < F.col("_tf_old")).drop("_tf_old").checkpoint(eager=True)
         changed = nxt.where("_tf_changed").limit(1).count()
         labels = nxt.drop("_tf_changed")
         if changed == 0:
