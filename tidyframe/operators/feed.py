@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidyframe.functions.amounts import with_parsed_amounts
 from tidyframe.functions.dates import with_parsed_dates
 from tidyframe.functions.ids import coerce_id
-from tidyframe.operators.ordering import _PID, is_small
+from tidyframe.operators.ordering import _PID, groups_are_small
 from tidyframe.session import ensure_checkpoint_dir, shuffle_partitions
 
 FIELDS = ["customer_id", "product_id", "quantity", "order_date"]
@@ -146,10 +146,12 @@ def forward_fill_ordered(
     spans several tasks.  Each task fills its own range, then the last value
     of each earlier range of the same key (a table of at most partitions plus
     keys rows) fills what remains.  Rows must be unique on (key, order).
-    An input of at most ``small_limit`` rows uses one window per key.
+    When no key has more than ``small_limit`` rows (checked with one
+    aggregation), a plain window partitioned by key is used: distributed by
+    key, with each task's share bounded by the check.
     """
     spark = df.sparkSession
-    if is_small(df, small_limit):
+    if groups_are_small(df, [by], small_limit):
         w = W.partitionBy(by).orderBy(*order).rowsBetween(W.unboundedPreceding, 0)
         return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
     ensure_checkpoint_dir(spark)

@@ -24,6 +24,19 @@ _PID = "_tf_pid"
 SMALL_INPUT_ROWS = 100_000
 
 
+def groups_are_small(df: DataFrame, by: Sequence[str], limit: int | None = None) -> bool:
+    """True when no ``by`` group has more than ``limit`` rows (default
+    ``SMALL_INPUT_ROWS``; 0 turns the fast path off).  Without groups this is
+    :func:`is_small`.  One aggregation, combined on every mapper."""
+    limit = SMALL_INPUT_ROWS if limit is None else limit
+    if not by:
+        return is_small(df, limit)
+    if limit <= 0:
+        return False
+    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
+    return largest is None or largest <= limit
+
+
 def is_small(df: DataFrame, limit: int | None = None) -> bool:
     """True when ``df`` has at most ``limit`` rows (default
     ``SMALL_INPUT_ROWS``, read at call time; 0 turns the fast path off).
@@ -51,14 +64,16 @@ def running_positions(
     Rows with equal order keys are numbered in no particular order, so callers
     pass distinct keys or rows that are interchangeable.  Work is spread over
     ``num_partitions`` range partitions; no task sees more than its range.
-    An input of at most ``small_limit`` rows (checked first) is ordered by a
-    plain window instead.
+    When every group has at most ``small_limit`` rows (checked first; for no
+    groups, the whole input), a plain window partitioned by the groups is
+    used instead: it is distributed by group and each task's share is
+    bounded by the check.
     """
     spark: SparkSession = df.sparkSession
     order_cols = _as_cols(order)
     by_cols = [F.col(c) for c in by]
     w_col = F.col(weight) if weight else F.lit(1).cast("bigint")
-    if is_small(df, small_limit):
+    if groups_are_small(df, by, small_limit):
         before = W.partitionBy(*by_cols).orderBy(*order_cols).rowsBetween(W.unboundedPreceding, -1)
         return df.withColumn(out, F.coalesce(F.sum(w_col).over(before), F.lit(0)).cast("bigint"))
     ensure_checkpoint_dir(spark)
