@@ -130,3 +130,27 @@ def test_stream_upsert_restart_keeps_state_under_uri_paths(spark, odd_dir, scrat
     streamed = fs.read_order_table(spark, table).select("order_id", *FIELDS)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert first > 0
+
+
+def test_continuous_streams_pick_up_new_files(spark, odd_dir, scratch):
+    src = os.path.join(scratch, "source")
+    chunks = _split_feed(spark, odd_dir, src, parts=2)
+    base = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    _drop(chunks[0], src, 0)
+    clean = fs.stream_clean_feed(spark, src, os.path.join(scratch, "clean"), os.path.join(scratch, "clean_ck"), available_now=False)
+    upsert = fs.stream_upsert_orders(spark, base, src, os.path.join(scratch, "orders"), os.path.join(scratch, "orders_ck"), available_now=False)
+    try:
+        clean.processAllAvailable()
+        upsert.processAllAvailable()
+        # A file arriving while the queries run is picked up without a restart.
+        _drop(chunks[1], src, 1)
+        clean.processAllAvailable()
+        upsert.processAllAvailable()
+    finally:
+        clean.stop()
+        upsert.stop()
+    batch_clean = sorted(map(tuple, fd.order_feed_clean(spark, odd_dir).collect()))
+    assert sorted(map(tuple, spark.read.parquet(os.path.join(scratch, "clean")).collect())) == batch_clean
+    batch = sorted(map(tuple, fd.order_feed_upsert(spark, odd_dir, out_dir=os.path.join(scratch, "b")).collect()))
+    streamed = fs.read_order_table(spark, os.path.join(scratch, "orders")).select("order_id", *FIELDS)
+    assert sorted(map(tuple, streamed.collect())) == batch
