@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyframe.llm.components import components
-from tidyframe.llm.storage import read_corpus, saved
+from tidyframe.llm.storage import read_corpus, rows_with_ids, saved
 from tidyframe.llm.words import distinct, mix, split_words, texts, windows
 
 WIDTH = 5
@@ -58,7 +58,6 @@ def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray,
         differ = (n + min(top, largest)) * (100 - percent) // (100 + percent)
         band = mix(np.array([top], dtype=np.uint64))
         singles = mix(shingles ^ band)
-        need = n - differ
         if top > SINGLES:
             count = np.uint64(max(1, round(top / PART_SIZE)))
             part = (shingles >> np.uint64(32)) * count >> np.uint64(32)
@@ -68,9 +67,9 @@ def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray,
                 yield signed, len(signed) - differ
             else:  # too few parts are filled to be sure of a common one
                 yield signed, 1
-                yield mix(singles), need
+                yield mix(singles), n - differ
         else:
-            yield singles, need
+            yield singles, n - differ
         if top >= largest:
             return
         top *= 2
@@ -105,7 +104,8 @@ def _sign(width: int, percent: int):
 def _signed(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
     sizes = [len(signed) for signed, _, _ in rows]
     return _table(
-        sig=np.concatenate([signed for signed, _, _ in rows]).view(np.int64),
+        # 48 bits keep chance matches rare and take less room in the shuffle.
+        sig=(np.concatenate([signed for signed, _, _ in rows]) >> np.uint64(16)).view(np.int64),
         set=np.repeat(np.array([key for _, key, _ in rows], dtype=np.int64), sizes),
         need=np.repeat(np.array([need for _, _, need in rows], dtype=np.int32), sizes),
     )
@@ -170,10 +170,9 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     members = saved(members.select("sig", "set").join(weight, "set").withColumn("label", F.col("set")))
 
     wanted = members.select("set").distinct()
-    texts_of = described.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
-    picked = docs.join(texts_of.select("id"), "id", "left_semi").select("id", "text")
+    picked = described.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     shingles = saved(
-        picked.mapInArrow(_describe(width, True), "set long, shingles array<long>")
+        rows_with_ids(docs, picked).mapInArrow(_describe(width, True), "set long, shingles array<long>")
         .join(wanted, "set", "left_semi")
         .groupBy("set")
         .agg(F.first("shingles").alias("shingles"))
@@ -182,7 +181,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     links, labels, tops = None, None, 1
     while not members.isEmpty():
         # The first sets of each signature are compared with all others that are
-        # not yet in their component, and then leave; twice as many each time.
+        # not yet in their component, and then leave; four times as many each time.
         order = Window.partitionBy("sig").orderBy(F.desc("weight"), "set")
         tops_of = (
             members.withColumn("place", F.row_number().over(order))
@@ -216,7 +215,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
             )
         open_sigs = members.groupBy("sig").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
         members = saved(members.join(open_sigs.select("sig"), "sig", "left_semi"))
-        tops *= 2
+        tops *= 4
     return labels
 
 

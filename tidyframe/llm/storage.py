@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidyframe.session import ensure_checkpoint_dir
 
@@ -17,3 +18,21 @@ def saved(df: DataFrame) -> DataFrame:
     so that a lost executor costs only the tasks it was running."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str = "id", bitmaps: int = 1024) -> DataFrame:
+    """Rows of ``df`` whose id is in ``ids``, and perhaps a few more.
+
+    The ids set bits in ``bitmaps`` bitmaps of 4 KB, which are broadcast, so
+    wide rows are picked where they are read instead of being shuffled.  The
+    bitmaps never grow: very many ids only let more other rows through, which
+    the caller's own join then drops.
+    """
+    slot = F.pmod(F.xxhash64(id_col), F.lit(bitmaps * 32768)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits")
+    )
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    picked = df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket")
+    return picked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(df.columns)
