@@ -86,14 +86,15 @@ def texts(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
         row = stop
 
 
-def split_words(chunk: Texts, fold_case: bool = False) -> Words:
-    """Find and hash the words of ``chunk``; ``fold_case`` reads A-Z as a-z."""
+def split_words(chunk: Texts, fold_case: bool = False, blank: np.ndarray = SPACE, hashed: bool = True) -> Words:
+    """Find and hash the words of ``chunk``; ``fold_case`` reads A-Z as a-z,
+    and ``blank`` tells which bytes stand between words."""
     data, offsets = chunk.data, chunk.offsets
     n = len(data)
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
         return Words(none, none, _EMPTY, np.zeros(len(offsets), dtype=np.int64))
-    inside = ~SPACE[data]
+    inside = ~blank[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -101,12 +102,15 @@ def split_words(chunk: Texts, fold_case: bool = False) -> Words:
     starts[cut] = inside[cut]
     ends[cut - 1] = inside[cut - 1]
     begin, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    first = np.searchsorted(begin, offsets)
+    if not hashed:
+        return Words(begin, end, _EMPTY, first)
     size = max(CHUNK_BYTES, n)
     up, down = _powers(size)
     total = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_FOLDED if fold_case else _EXACT)[data] * up[:n], out=total[1:])
     hashes = mix((total[end] - total[begin]) * down[begin])
-    return Words(begin, end, hashes, np.searchsorted(begin, offsets))
+    return Words(begin, end, hashes, first)
 
 
 def windows(words: Words, width: int, whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +136,69 @@ def windows(words: Words, width: int, whole: bool = False) -> tuple[np.ndarray,
     return mix(out + length.astype(np.uint64)), first
 
 
+def joined(chunk: Texts, words: Words, letters: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text joined by single spaces and closed by byte
+    ``stop``, with every other byte read through the table ``letters``.
+
+    Returns the bytes, led by one extra space, and where each text begins.
+    """
+    rank = np.zeros(len(chunk.data) + 1, dtype=np.int8)
+    np.add.at(rank, words.begin, 1)
+    np.add.at(rank, words.end, -1)
+    keep = np.cumsum(rank[:-1], dtype=np.int8) > 0
+    last = np.zeros(len(words.end), dtype=bool)
+    last[words.first[1:][np.diff(words.first) > 0] - 1] = True
+    gaps = words.end[~last]
+    keep[gaps] = True
+    source = letters[chunk.data]
+    source[gaps] = 32
+    before = np.concatenate([[0], np.cumsum(keep)])[chunk.offsets]
+    begins = before + np.arange(len(before)) + 1
+    out = np.full(begins[-1], stop, dtype=np.uint8)
+    out[0] = 32
+    place = np.ones(len(out), dtype=bool)
+    place[0] = False
+    place[begins[1:] - 1] = False
+    out[place] = source[keep]
+    return out, begins
+
+
+def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sum of ``values`` over each stretch from one position of ``first`` to the next."""
+    total = np.concatenate([np.zeros(1, dtype=np.float64 if values.dtype.kind == "f" else np.int64), np.cumsum(values)])
+    return total[first[1:]] - total[first[:-1]]
+
+
+class Tally:
+    """Counts of 64-bit keys, held as sorted arrays."""
+
+    def __init__(self) -> None:
+        self.keys = np.zeros(0, dtype=np.uint64)
+        self.counts = np.zeros(0, dtype=np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.held = 0
+
+    def add(self, values: np.ndarray, counts: np.ndarray | None = None) -> None:
+        if counts is None:
+            values = np.sort(values)
+            edges = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
+            values, counts = values[edges], np.diff(np.append(edges, len(values)))
+        self.waiting.append((values, counts))
+        self.held += len(values)
+        if self.held > max(1_000_000, len(self.keys)):
+            self.merge()
+
+    def merge(self) -> None:
+        keys = np.concatenate([self.keys, *(k for k, _ in self.waiting)])
+        counts = np.concatenate([self.counts, *(c for _, c in self.waiting)])
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        if len(keys):
+            edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            keys, counts = keys[edges], np.add.reduceat(counts, edges)
+        self.keys, self.counts, self.waiting, self.held = keys, counts, [], 0
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values."""
     values = np.sort(values)
