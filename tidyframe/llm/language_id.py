@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.llm.storage import read_corpus, saved
-from tidyframe.llm.words import Tally, joined, mix, split_words, sums, texts
+from tidyframe.llm.words import Tally, joined, lowered, mix, split_words, sums, texts
 
 UNKNOWN = "und"
 RUN = 4
@@ -30,16 +30,12 @@ HASHES = 3
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LETTER = (_BYTES >= 128) | ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122)
-_FOLD = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
 
 def _runs(chunk) -> tuple[np.ndarray, np.ndarray]:
     """All letter runs of some texts as numbers, and where each text's begin."""
-    words = split_words(chunk, blank=~_LETTER, hashed=False)
-    data, begins = joined(chunk, words, _FOLD, 32)
-    # Accented capitals of Latin-1 (C3 80 to C3 9E in UTF-8) are folded too.
-    high = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)
-    data[1:][high] += 32
+    chunk = lowered(chunk)
+    data, begins = joined(chunk, split_words(chunk, blank=~_LETTER, hashed=False))
     if len(data) < RUN:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(begins), dtype=np.int64)
     codes = np.zeros(len(data) - RUN + 1, dtype=np.uint64)

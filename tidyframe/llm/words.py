@@ -86,6 +86,19 @@ def texts(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
         row = stop
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def lowered(chunk: Texts) -> Texts:
+    """``chunk`` with A-Z and the accented capitals of Latin-1 in lower case."""
+    data = _LOWER[chunk.data]
+    # In UTF-8 those capitals are C3 80 to C3 9E, and their small letters lie 20 higher.
+    high = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)) + 1
+    data[high] += 32
+    return Texts(chunk.first, data, chunk.offsets)
+
+
 def split_words(chunk: Texts, fold_case: bool = False, blank: np.ndarray = SPACE, hashed: bool = True) -> Words:
     """Find and hash the words of ``chunk``; ``fold_case`` reads A-Z as a-z,
     and ``blank`` tells which bytes stand between words."""
@@ -136,9 +149,8 @@ def windows(words: Words, width: int, whole: bool = False) -> tuple[np.ndarray,
     return mix(out + length.astype(np.uint64)), first
 
 
-def joined(chunk: Texts, words: Words, letters: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each text joined by single spaces and closed by byte
-    ``stop``, with every other byte read through the table ``letters``.
+def joined(chunk: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text joined and closed by single spaces.
 
     Returns the bytes, led by one extra space, and where each text begins.
     """
@@ -150,12 +162,11 @@ def joined(chunk: Texts, words: Words, letters: np.ndarray, stop: int) -> tuple[
     last[words.first[1:][np.diff(words.first) > 0] - 1] = True
     gaps = words.end[~last]
     keep[gaps] = True
-    source = letters[chunk.data]
+    source = chunk.data.copy()
     source[gaps] = 32
     before = np.concatenate([[0], np.cumsum(keep)])[chunk.offsets]
     begins = before + np.arange(len(before)) + 1
-    out = np.full(begins[-1], stop, dtype=np.uint8)
-    out[0] = 32
+    out = np.full(begins[-1], 32, dtype=np.uint8)
     place = np.ones(len(out), dtype=bool)
     place[0] = False
     place[begins[1:] - 1] = False
