@@ -201,6 +201,10 @@ class PassageIndex:
         used, edges = np.unique(window, return_index=True)
         if len(used) == 0:
             return
+        # ``norm`` counts a repeated word as often as it stands there, not squared.
+        pairs, n = np.unique(window * len(self.idf) + word, return_counts=True)
+        more = self.idf[pairs % len(self.idf)] ** 2 * (n * n - n)
+        norm = norm + np.bincount(pairs // len(self.idf), more, minlength=len(norm))
         low = np.add.reduceat(self.scaled[word], edges, axis=0)
         cosines = low @ self.latent.T / np.sqrt(norm[used])[:, None]
         for i, item in zip(*np.nonzero(cosines >= MIN_COSINE), strict=True):
@@ -233,6 +237,26 @@ def build_index(passages: DataFrame, docs: DataFrame) -> PassageIndex | None:
     return PassageIndex([ids[i] for i in keep], items, answers, vocabulary, idf, rare, scaled, latent.astype(np.float32))
 
 
+def _indexes(docs: DataFrame, benchmark: DataFrame, item_col: str, answer_col: str | None) -> Iterator[PassageIndex]:
+    """The passages of ``benchmark``, indexed block by block."""
+    answer = F.col(answer_col) if answer_col else F.lit("")
+    passages = benchmark.select(F.col(item_col).alias("id"), F.col("text"), answer.alias("answer")).where("text is not null")
+    blocks = -(-passages.count() // BLOCK)
+    for block in range(blocks):
+        index = build_index(passages.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block), docs)
+        if index is not None:
+            yield index
+
+
+def _found(index: PassageIndex, column: pa.Array) -> Iterator[tuple]:
+    """Row, passage, cosine and shares found, for each passage in a batch of texts."""
+    for chunk in texts(column):
+        words = _words(chunk)
+        if len(words.hashes):
+            for t, *rest in index.search(words.hashes, words.first):
+                yield chunk.first + t, *rest
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -250,47 +274,47 @@ def find_passages(
     than MIN_WORDS words are not looked for.  Repeated rows and null ids are
     reported like others; other columns are ignored.
     """
-    answer = F.col(answer_col) if answer_col else F.lit("")
-    passages = benchmark.select(F.col(item_col).alias("id"), F.col("text"), answer.alias("answer")).where("text is not null")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind, item_kind = docs.schema["id"].dataType.simpleString(), passages.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, item {item_kind}, cosine double, found double, answer double"
-    blocks = -(-passages.count() // BLOCK)
+    kinds = docs.schema["id"].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
+    schema = f"id {kinds[0]}, item {kinds[1]}, cosine double, found double, answer double"
+
+    def search(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = shared.value
+            for batch in batches:
+                if rows := list(_found(index, batch.column(1))):
+                    at, item, *shares = zip(*rows, strict=True)
+                    found = [batch.column(0).take(pa.array(at)), pa.array([index.ids[i] for i in item])]
+                    found += [pa.array(s, pa.float64()) for s in shares]
+                    yield pa.RecordBatch.from_arrays(found, names=["id", "item", "cosine", "found", "answer"])
+
+        return run
+
     out = docs.sparkSession.createDataFrame([], schema)
-    for block in range(blocks):
-        own = passages.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        index = build_index(own, docs)
-        if index is not None:
-            out = out.union(docs.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index)), schema))
+    for index in _indexes(docs, benchmark, item_col, answer_col):
+        out = out.union(docs.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(index)), schema))
     return out.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "cosine", "found", "answer")
 
 
-def _search(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        for batch in batches:
-            rows = []
-            for chunk in texts(batch.column(1)):
-                words = _words(chunk)
-                if len(words.hashes):
-                    rows += [(chunk.first + t, *rest) for t, *rest in index.search(words.hashes, words.first)]
-            if rows:
-                at, item, *shares = zip(*rows, strict=True)
-                ids = pa.array([index.ids[i] for i in item])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at)), ids, *(pa.array(s, pa.float64()) for s in shares)],
-                    names=["id", "item", "cosine", "found", "answer"],
-                )
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+    """``docs`` without the rows whose text holds a passage of ``benchmark``."""
+    at, source = docs.columns.index(text_col), docs.select(F.col(text_col).alias("text"))
+
+    def without(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, dtype=bool)
+                clean[[row for row, *_ in _found(shared.value, batch.column(at))]] = False
+                yield batch.filter(pa.array(clean))
 
-    return run
+        return run
+
+    out = docs
+    for index in _indexes(source, benchmark, item_col, None):
+        out = out.mapInArrow(without(docs.sparkSession.sparkContext.broadcast(index)), docs.schema)
+    return out
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark passages, with the passages."""
     return find_passages(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
-
-
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a passage of ``benchmark``."""
-    leaks = find_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidyframe.llm.storage import read_corpus, saved
 from tidyframe.llm.words import Tally, joined, lowered, mix, split_words, sums, texts
@@ -126,24 +127,25 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
     return LanguageFilter.build({lang: runs[langs == lang] for lang in set(langs)})
 
 
-def predict_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, lang_pred, score)`` for every row of ``docs``.
+def tag_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``_lang_pred`` and ``_score``.
 
-    ``lang_pred`` is ``und`` with score 0 for a null text, a text without a
+    The language is ``und`` with score 0 for a null text, a text without a
     letter, and when nothing was learned.  A text too short to hold a known
     run gets the first language with score 0.  Repeated rows and null ids
-    stay; other columns are ignored.
+    stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.langs, UNKNOWN], dtype=object)
         plain = _LETTER & (_BYTES < 128)
         for batch in batches:
-            langs, scores = [], []
-            for chunk in texts(batch.column(1)):
-                best, score = model.judge(chunk) if model.langs else (np.zeros(chunk.count, int), np.zeros(chunk.count))
+            langs, scores = [np.zeros(0, dtype=object)], [np.zeros(0)]
+            for chunk in texts(batch.column(at)):
+                best, score = model.judge(chunk) if model.langs else (np.full(chunk.count, -1), np.zeros(chunk.count))
                 silent = sums(plain[chunk.data].astype(np.int8), chunk.offsets) == 0
                 for i in np.flatnonzero(silent):
                     text = bytes(chunk.data[chunk.offsets[i] : chunk.offsets[i + 1]]).decode("utf-8", "replace")
@@ -151,14 +153,11 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc
                 best = np.where(silent, -1, best)
                 langs.append(names[best])
                 scores.append(np.where(best < 0, 0.0, score))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(langs) if langs else [], pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())],
-                names=["id", "lang_pred", "score"],
-            )
+            found = [pa.array(np.concatenate(langs), pa.string()), pa.array(np.concatenate(scores))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "_lang_pred", "_score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, lang_pred string, score double")
-    return scored.withColumnRenamed("id", id_col)
+    schema = StructType([*docs.schema.fields, StructField("_lang_pred", StringType()), StructField("_score", DoubleType())])
+    return docs.mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id"):
@@ -170,4 +169,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled three quarters."""
     docs = read_corpus(spark, data_dir, "documents")
     model = learn_languages(docs.where(~held_out() & F.col("doc_id").isNotNull()))
-    return predict_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    tagged = tag_languages(docs.select("doc_id", "text"), model).drop("text")
+    return tagged.select("doc_id", held_out().alias("held_out"), F.col("_lang_pred").alias("lang_pred"), F.col("_score").alias("score"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyframe.llm.components import components
-from tidyframe.llm.storage import read_corpus, rows_with_ids, saved
+from tidyframe.llm.storage import mark_ids, read_corpus, saved
 from tidyframe.llm.words import distinct, mix, split_words, texts, windows
 
 WIDTH = 5
@@ -172,7 +172,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     wanted = members.select("set").distinct()
     picked = described.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     shingles = saved(
-        rows_with_ids(docs, picked).mapInArrow(_describe(width, True), "set long, shingles array<long>")
+        mark_ids(docs, picked).where("_listed").select("id", "text").mapInArrow(_describe(width, True), "set long, shingles array<long>")
         .join(wanted, "set", "left_semi")
         .groupBy("set")
         .agg(F.first("shingles").alias("shingles"))
@@ -264,6 +264,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest
     id.  Rows that repeat an id count as one document; rows without an id stay."""
-    extra = link_near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    linked = saved(link_near_duplicates(docs).select("doc_id", "component_id"))
+    extra = linked.where("component_id <> doc_id").select("doc_id").distinct()
+    again = linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Only documents that may have to go are shuffled.
+    marked = mark_ids(docs, extra.union(again), "doc_id")
+    sure = F.col("doc_id").isNull() | ~F.col("_listed")
+    doubtful = marked.where(~sure).join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    columns = [f"`{c}`" for c in docs.columns]
+    return marked.where(sure).select(columns).union(doubtful.select(columns))

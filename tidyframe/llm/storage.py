@@ -20,19 +20,33 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str = "id", bitmaps: int = 1024) -> DataFrame:
-    """Rows of ``df`` whose id is in ``ids``, and perhaps a few more.
+def mark_ids(df: DataFrame, ids: DataFrame, id_col: str = "id", bitmaps: int = 1024) -> DataFrame:
+    """``df`` with a column ``_listed``: false where the id is surely not in ``ids``.
 
     The ids set bits in ``bitmaps`` bitmaps of 4 KB, which are broadcast, so
-    wide rows are picked where they are read instead of being shuffled.  The
-    bitmaps never grow: very many ids only let more other rows through, which
-    the caller's own join then drops.
+    wide rows are told apart where they are read instead of being shuffled.
+    The bitmaps never grow: very many ids only mark more other rows too, which
+    the caller's own join then sorts out.
     """
     slot = F.pmod(F.xxhash64(id_col), F.lit(bitmaps * 32768)) + 1
-    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits")
-    )
     place = F.bitmap_bit_position(slot)
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(F.bitmap_construct_agg(place).alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    picked = df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket")
-    return picked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(df.columns)
+    listed = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    joined = df.withColumn("_bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "_bucket", "left")
+    return joined.select(*[f"`{c}`" for c in df.columns], listed.alias("_listed"))
+
+
+def spans_of(pattern: str, text: str = "text") -> str:
+    """SQL for all matches of a regular expression in a text column, as an array
+    of ``(start, end, value, gap)`` in characters; ``gap`` is the text since the
+    match before.  ``pattern`` must not match the empty string."""
+    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    return f"""aggregate(
+        filter(zip_with(split({text}, '{quoted}', -1), regexp_extract_all({text}, '{quoted}', 0), (g, v) -> struct(g, v)), x -> x.v IS NOT NULL),
+        named_struct('at', 0, 'found', cast(array() AS array<struct<start: int, end: int, value: string, gap: string>>)),
+        (acc, x) -> named_struct(
+            'at', acc.at + length(x.g) + length(x.v),
+            'found', concat(acc.found, array(named_struct(
+                'start', acc.at + length(x.g), 'end', acc.at + length(x.g) + length(x.v), 'value', x.v, 'gap', x.g)))),
+        acc -> acc.found)"""
