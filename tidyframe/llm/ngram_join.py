@@ -155,67 +155,73 @@ def _describe(width: int, with_shingles: bool):
     return run
 
 
+def _promising(members: DataFrame) -> DataFrame:
+    """``members`` without signatures that only one component has, and without
+    sets that share too few of the others to have a similar set among them."""
+    ends = members.groupBy("sig").agg(F.min("label").alias("x"), F.max("label").alias("y"))
+    shared = members.join(ends.where("x <> y").select("sig"), "sig")
+    able = shared.groupBy("set", "need").agg(F.count("*").alias("n")).where("n >= need").select("set", "need")
+    return shared.join(able, ["set", "need"]).select("sig", "set", "need", "label")
+
+
+def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The ``(a, b)`` of ``pairs`` that are similar, shingle by shingle."""
+    left = shingles.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
+    right = shingles.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
+    both = F.size(F.array_intersect("left", "right"))
+    similar = 100 * both >= percent * (F.size("left") + F.size("right") - both)
+    return saved(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
+
+
 def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame | None:
     """Components ``(node, component)`` of linked shingle sets, or None without links."""
     signed = docs.select("text").mapInArrow(_sign(width, percent), "sig long, set long, need int")
-    shared = saved(
-        signed.repartition("sig").sortWithinPartitions("sig", "set").mapInArrow(_shared, "sig long, set long, need int")
-    )
-    able = shared.groupBy("set", "need").agg(F.count("*").alias("n")).where("n >= need").select("set", "need")
-    members = shared.join(able, ["set", "need"]).select("sig", "set")
-    sizes = members.groupBy("sig").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(sizes, "sig")
-    # Sets that share most with others come first: they link their neighbours in one step.
-    weight = members.groupBy("set").agg(F.sum("size").alias("weight"))
-    members = saved(members.select("sig", "set").join(weight, "set").withColumn("label", F.col("set")))
-
-    wanted = members.select("set").distinct()
+    shared = signed.repartition("sig").sortWithinPartitions("sig", "set").mapInArrow(_shared, "sig long, set long, need int")
+    shared = saved(shared.withColumn("label", F.col("set")))
+    members = saved(_promising(_promising(shared)))
+
+    wanted = saved(described.select("set", "n").distinct().join(members.select("set").distinct(), "set"))
     picked = described.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     shingles = saved(
         mark_ids(docs, picked).where("_listed").select("id", "text").mapInArrow(_describe(width, True), "set long, shingles array<long>")
-        .join(wanted, "set", "left_semi")
+        .join(wanted.select("set"), "set", "left_semi")
         .groupBy("set")
         .agg(F.first("shingles").alias("shingles"))
     )
 
-    links, labels, tops = None, None, 1
+    # First each set meets only the one it seems to share most with, out of the
+    # sets that come first in its signatures.  This links most of what is similar.
+    # From then on the first sets of each signature are compared with all others
+    # that are not in their component, and leave; four times as many each time.
+    links, labels, tops = None, None, 0
     while not members.isEmpty():
-        # The first sets of each signature are compared with all others that are
-        # not yet in their component, and then leave; four times as many each time.
+        # Sets with many shared signatures come first: others gather around them.
+        weight = members.groupBy("set").agg(F.count("*").alias("weight")).join(wanted, "set")
         order = Window.partitionBy("sig").orderBy(F.desc("weight"), "set")
-        tops_of = (
-            members.withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= tops)
-            .select("sig", F.col("set").alias("top"), F.col("label").alias("top_label"))
-        )
-        pairs = (
-            members.join(tops_of, "sig")
-            .where("label <> top_label")
-            .select(F.least("set", "top").alias("a"), F.greatest("set", "top").alias("b"))
-            .distinct()
-        )
-        left = shingles.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
-        right = shingles.select(F.col("set").alias("b"), F.col("shingles").alias("right"))
-        both = F.size(F.array_intersect("left", "right"))
-        found = saved(
-            pairs.join(left, "a")
-            .join(right, "b")
-            .where(100 * both >= percent * (F.size("left") + F.size("right") - both))
-            .select("a", "b")
+        firsts = saved(
+            members.join(weight, "set")
+            .withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= max(tops, 1))
+            .select("sig", F.col("set").alias("top"), F.col("label").alias("top_label"), F.col("n").alias("top_n"))
         )
+        fits = F.expr(f"label <> top_label AND 100 * least(n, top_n) >= {percent} * greatest(n, top_n)")
+        met = members.join(firsts, "sig").join(wanted, "set").where(fits).groupBy("set", "top").agg(F.count("*").alias("common"))
+        if tops == 0:
+            met = met.groupBy("set").agg(F.max(F.struct("common", "top")).alias("best")).select("set", "best.top")
+        else:
+            members = members.join(firsts.select("sig", F.col("top").alias("set")), ["sig", "set"], "left_anti")
+        found = _linked(met.select(F.least("set", "top").alias("a"), F.greatest("set", "top").alias("b")).distinct(), shingles, percent)
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = saved(components(links))
-        members = members.join(tops_of.select("sig", F.col("top").alias("set")), ["sig", "set"], "left_anti")
         if labels is not None:
             members = (
                 members.drop("label")
                 .join(labels.withColumnRenamed("node", "set"), "set", "left")
-                .select("sig", "set", "weight", F.coalesce("component", "set").alias("label"))
+                .select("sig", "set", "need", F.coalesce("component", "set").alias("label"))
             )
-        open_sigs = members.groupBy("sig").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y")
-        members = saved(members.join(open_sigs.select("sig"), "sig", "left_semi"))
-        tops *= 4
+        members = saved(_promising(members))
+        tops = max(1, tops * 4)
     return labels
 
 
