@@ -155,13 +155,17 @@ def _describe(width: int, with_shingles: bool):
     return run
 
 
+def _able(shared: DataFrame) -> DataFrame:
+    """Rows of the sets that share enough signatures to have a similar set."""
+    able = shared.groupBy("set", "need").agg(F.count("*").alias("n")).where("n >= need").select("set", "need")
+    return shared.join(able, ["set", "need"]).select("sig", "set", "need", "label")
+
+
 def _promising(members: DataFrame) -> DataFrame:
     """``members`` without signatures that only one component has, and without
     sets that share too few of the others to have a similar set among them."""
     ends = members.groupBy("sig").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-    shared = members.join(ends.where("x <> y").select("sig"), "sig")
-    able = shared.groupBy("set", "need").agg(F.count("*").alias("n")).where("n >= need").select("set", "need")
-    return shared.join(able, ["set", "need"]).select("sig", "set", "need", "label")
+    return _able(members.join(ends.where("x <> y").select("sig"), "sig"))
 
 
 def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -177,8 +181,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     """Components ``(node, component)`` of linked shingle sets, or None without links."""
     signed = docs.select("text").mapInArrow(_sign(width, percent), "sig long, set long, need int")
     shared = signed.repartition("sig").sortWithinPartitions("sig", "set").mapInArrow(_shared, "sig long, set long, need int")
-    shared = saved(shared.withColumn("label", F.col("set")))
-    members = saved(_promising(_promising(shared)))
+    members = saved(_promising(_able(saved(shared).withColumn("label", F.col("set")))))
 
     wanted = saved(described.select("set", "n").distinct().join(members.select("set").distinct(), "set"))
     picked = described.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
