@@ -60,14 +60,3 @@ def spark() -> SparkSession:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="tidyframe-test-")
-
-
-@pytest.fixture(params=["window", "ranges"])
-def ordering_path(request, monkeypatch):
-    """Run a test once on the small-input window path and once on the
-    distributed range-partitioned path."""
-    from tidyframe.operators import ordering
-
-    if request.param == "ranges":
-        monkeypatch.setattr(ordering, "SMALL_INPUT_ROWS", 0)
-    return request.param

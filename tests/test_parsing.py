@@ -14,6 +14,7 @@ from tidyframe.functions import (
     null_tokens_to_null,
     number_words_value,
     parse_amount,
+    with_parsed_amounts,
     parse_date,
 )
 
@@ -30,11 +31,14 @@ AMOUNTS = [
     ("three thousand five hundred", 3500.0), ("2 m", 2000000.0), ("1.2m", 1200000.0),
     ("5kg", 5.0), ("-5", 5.0), ("10-20", 1020.0), ("12-17", 1217.0), ("1.2.3", None), ("n/a", None),
     ("tbd", None), ("  3500.00 ", 3500.0), (None, None), ("", None), ("twelve", 12.0), ("12.0", 12.0),
+    ("1.23456789", 1.23456789), ("9" * 30 + "m", 1e36), ("zero hundred", 0.0), (" ".join(["hundred"] * 10), 1e20),
 ]
 
 
 def test_parse_amount(spark):
     got = _one_col(spark, [a for a, _ in AMOUNTS], parse_amount)
+    df = spark.createDataFrame([(i, a) for i, (a, _) in enumerate(AMOUNTS)], "i int, x string")
+    assert [r.v for r in with_parsed_amounts(df, {"v": "x"}).orderBy("i").collect()] == got
     for (text, want), value in zip(AMOUNTS, got):
         assert value == pytest.approx(want) if want is not None else value is None, (text, value)
 
@@ -107,16 +111,16 @@ def _py_words(text):
     words = re.split(r"[\s-]+", t)
     if not all(w in _UNITS or w in _SCALES for w in words):
         return None
-    total = cur = 0
+    total, cur = 0, None
     for w in words:
         if w == "hundred":
-            cur = max(cur, 1) * 100
+            cur = (1 if cur is None else cur) * 100
         elif w in _SCALES:
-            total += max(cur, 1) * _SCALES[w]
-            cur = 0
+            total += (1 if cur is None else cur) * _SCALES[w]
+            cur = None
         else:
-            cur += _UNITS[w]
-    return total + cur
+            cur = (cur or 0) + _UNITS[w]
+    return total + (cur or 0)
 
 
 def _py_amount(x):

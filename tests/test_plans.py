@@ -36,8 +36,7 @@ def test_no_python_evaluation(spark, small_dir, job):
      insights.duplicate_orders, insights.canonical_products],
     ids=lambda j: j.__name__,
 )
-def test_per_key_work_is_not_single_partition(spark, small_dir, job, monkeypatch):
-    monkeypatch.setattr(ordering, "SMALL_INPUT_ROWS", 0)
+def test_per_key_work_is_not_single_partition(spark, small_dir, job):
     assert "SinglePartition" not in _plan(job(spark, small_dir))
 
 

@@ -40,17 +40,6 @@ def test_matches_sql(spark, small_dir, name, job, sql):
     assert_same_rows(job(spark, small_dir), sql, small_dir)
 
 
-RANGE_CASES = [c for c in CASES if c[0] in ("salary_rank", "department_salary_rank", "describe_numeric", "describe_timestamps")]
-
-
-@pytest.mark.parametrize("name,job,sql", RANGE_CASES, ids=[c[0] for c in RANGE_CASES])
-def test_distributed_ordering_matches_sql(spark, mid_dir, name, job, sql, monkeypatch):
-    from tidyframe.operators import ordering
-
-    monkeypatch.setattr(ordering, "SMALL_INPUT_ROWS", 0)
-    assert_same_rows(job(spark, mid_dir), sql, mid_dir)
-
-
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)

@@ -47,35 +47,40 @@ def is_number_words_sql(expr: str) -> str:
     return f"coalesce({trim_sql(expr)} != '' AND forall({_words_sql(expr)}, w -> w IN ({known})), false)"
 
 
-def number_words_value_sql(expr: str) -> str:
-    group = "greatest(acc.cur, 1L)"
+def _fold_sql(words: str) -> str:
+    """Value of an array of number words as a double, which never overflows.
+    ``cur`` is null until the current group has a number, so a zero counts."""
+    group = "coalesce(acc.cur, 1D)"
     step = (
         "(acc, w) -> CASE "
-        f"WHEN w = 'hundred' THEN named_struct('total', acc.total, 'cur', {group} * 100L) "
-        f"WHEN w = 'thousand' THEN named_struct('total', acc.total + {group} * 1000L, 'cur', 0L) "
-        f"WHEN w = 'million' THEN named_struct('total', acc.total + {group} * 1000000L, 'cur', 0L) "
-        f"ELSE named_struct('total', acc.total, 'cur', acc.cur + element_at({_units_map()}, w)) END"
+        f"WHEN w = 'hundred' THEN named_struct('total', acc.total, 'cur', {group} * 100D) "
+        f"WHEN w = 'thousand' THEN named_struct('total', acc.total + {group} * 1000D, 'cur', CAST(NULL AS DOUBLE)) "
+        f"WHEN w = 'million' THEN named_struct('total', acc.total + {group} * 1000000D, 'cur', CAST(NULL AS DOUBLE)) "
+        f"ELSE named_struct('total', acc.total, 'cur', coalesce(acc.cur, 0D) + element_at({_units_map()}, w)) END"
     )
-    fold = f"aggregate({_words_sql(expr)}, named_struct('total', 0L, 'cur', 0L), {step}, acc -> acc.total + acc.cur)"
-    return f"CASE WHEN {is_number_words_sql(expr)} THEN {fold} END"
+    start = "named_struct('total', 0D, 'cur', CAST(NULL AS DOUBLE))"
+    return f"aggregate({words}, {start}, {step}, acc -> acc.total + coalesce(acc.cur, 0D))"
+
+
+def _number_sql(kept: str, is_k: str, is_m: str) -> str:
+    """Digits and dots read as a double at full precision, scaled by its exponent."""
+    scale = f"CASE WHEN {is_k} THEN 'e3' WHEN {is_m} THEN 'e6' ELSE '' END"
+    readable = f"{kept} RLIKE {raw(r'^[0-9]*[.]?[0-9]*$')} AND {kept} RLIKE {raw('[0-9]')}"
+    return f"CASE WHEN {readable} THEN TRY_CAST(concat({kept}, {scale}) AS DOUBLE) END"
+
+
+def number_words_value_sql(expr: str) -> str:
+    return f"CASE WHEN {is_number_words_sql(expr)} THEN TRY_CAST({_fold_sql(_words_sql(expr))} AS BIGINT) END"
 
 
 def parse_amount_sql(expr: str) -> str:
     text = lower_sql(trim_sql(expr))
-    is_k = f"({text} RLIKE {raw(K_SUFFIX)})"
-    is_m = f"({text} RLIKE {raw(M_SUFFIX)})"
     rest = f"regexp_replace({text}, {raw(CURRENCY)}, '')"
     kept = f"regexp_replace({rest}, {raw('[^0-9.]')}, '')"
-    readable = f"({kept} RLIKE {raw(r'^[0-9]*[.]?[0-9]*$')} AND {kept} RLIKE {raw('[0-9]')})"
-    scale = f"(CASE WHEN {is_k} THEN 1000 WHEN {is_m} THEN 1000000 ELSE 1 END)"
-    number = (
-        f"CASE WHEN {readable} THEN coalesce(CAST(TRY_CAST({kept} AS DECIMAL(38,6)) * {scale} AS DOUBLE), "
-        f"TRY_CAST({kept} AS DOUBLE) * {scale}) END"
-    )
+    number = _number_sql(kept, f"({text} RLIKE {raw(K_SUFFIX)})", f"({text} RLIKE {raw(M_SUFFIX)})")
     return (
         f"CASE WHEN {expr} IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {is_number_words_sql(rest)} THEN CAST({number_words_value_sql(rest)} AS DOUBLE) "
-        f"ELSE {number} END"
+        f"WHEN {is_number_words_sql(rest)} THEN {_fold_sql(_words_sql(rest))} ELSE {number} END"
     )
 
 
@@ -140,27 +145,13 @@ def with_parsed_amounts(df, targets: dict[str, str]):
     df = df.withColumns(
         {s["isw"]: F.expr(f"coalesce({q(s['rtrim'])} != '' AND forall({q(s['words'])}, w -> w IN ({known})), false)") for s in stage.values()}
     )
-    group = "greatest(acc.cur, 1L)"
-    step = (
-        "(acc, w) -> CASE "
-        f"WHEN w = 'hundred' THEN named_struct('total', acc.total, 'cur', {group} * 100L) "
-        f"WHEN w = 'thousand' THEN named_struct('total', acc.total + {group} * 1000L, 'cur', 0L) "
-        f"WHEN w = 'million' THEN named_struct('total', acc.total + {group} * 1000000L, 'cur', 0L) "
-        f"ELSE named_struct('total', acc.total, 'cur', acc.cur + element_at({_units_map()}, w)) END"
-    )
     finals = {}
     for i, (out, src) in enumerate(targets.items()):
         s = stage[i]
-        kept = q(s["kept"])
-        scale = f"(CASE WHEN {q(s['k'])} THEN 1000 WHEN {q(s['m'])} THEN 1000000 ELSE 1 END)"
-        number = (
-            f"CASE WHEN {kept} RLIKE {raw(r'^[0-9]*[.]?[0-9]*$')} AND {kept} RLIKE {raw('[0-9]')} "
-            f"THEN coalesce(CAST(TRY_CAST({kept} AS DECIMAL(38,6)) * {scale} AS DOUBLE), TRY_CAST({kept} AS DOUBLE) * {scale}) END"
-        )
-        fold = f"aggregate({q(s['words'])}, named_struct('total', 0L, 'cur', 0L), {step}, acc -> acc.total + acc.cur)"
+        number = _number_sql(q(s["kept"]), q(s["k"]), q(s["m"]))
         finals[out] = F.expr(
             f"CASE WHEN {q(src)} IS NULL THEN CAST(NULL AS DOUBLE) "
-            f"WHEN {q(s['isw'])} THEN CAST({fold} AS DOUBLE) ELSE {number} END"
+            f"WHEN {q(s['isw'])} THEN {_fold_sql(q(s['words']))} ELSE {number} END"
         )
     df = df.withColumns(finals)
     return df.drop(*[c for s in stage.values() for c in s.values()])

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyframe.operators.ordering import is_small
 
 _SALT = "_tf_salt"
 # A dimension side with at most this many rows (checked with a bounded
@@ -23,6 +22,11 @@ _SALT = "_tf_salt"
 BROADCAST_ROWS = 200_000
 
 
+def is_small(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; counts at most one more."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def hot_keys(
     df: DataFrame,
     key: str,

@@ -45,7 +45,6 @@ def connected_components(
     memberships: DataFrame,
     node: str = "node",
     group: str = "group",
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Connected components of nodes that share groups.
 
@@ -65,7 +64,7 @@ def connected_components(
     ensure_checkpoint_dir(spark)
     pairs = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint(eager=True)
     labels = pairs.select("n").distinct().withColumn("label", F.col("n"))
-    for _ in range(max_rounds):
+    while True:
         group_min = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
         proposed = pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("proposed"))
         stepped = labels.join(proposed, "n", "left").select(
@@ -85,6 +84,4 @@ def connected_components(
         labels = nxt.drop("_tf_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

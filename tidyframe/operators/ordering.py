@@ -18,32 +18,6 @@ from pyspark.sql import functions as F
 from tidyframe.session import ensure_checkpoint_dir, shuffle_partitions
 
 _PID = "_tf_pid"
-# Inputs with at most this many rows are ordered by one plain window: the
-# work is bounded by this check, and it avoids the sampling and checkpoint
-# jobs of the distributed path.
-SMALL_INPUT_ROWS = 100_000
-
-
-def groups_are_small(df: DataFrame, by: Sequence[str], limit: int | None = None) -> bool:
-    """True when no ``by`` group has more than ``limit`` rows (default
-    ``SMALL_INPUT_ROWS``; 0 turns the fast path off).  Without groups this is
-    :func:`is_small`.  One aggregation, combined on every mapper."""
-    limit = SMALL_INPUT_ROWS if limit is None else limit
-    if not by:
-        return is_small(df, limit)
-    if limit <= 0:
-        return False
-    largest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
-    return largest is None or largest <= limit
-
-
-def is_small(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` has at most ``limit`` rows (default
-    ``SMALL_INPUT_ROWS``, read at call time; 0 turns the fast path off).
-    Counts at most limit + 1 rows."""
-    limit = SMALL_INPUT_ROWS if limit is None else limit
-    return limit > 0 and df.limit(limit + 1).count() <= limit
-
 
 def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -56,7 +30,6 @@ def running_positions(
     weight: str | None = None,
     out: str = "_before",
     num_partitions: int | None = None,
-    small_limit: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the total weight (or row count) of rows before each row in
     ``order`` within its ``by`` group.
@@ -64,18 +37,12 @@ def running_positions(
     Rows with equal order keys are numbered in no particular order, so callers
     pass distinct keys or rows that are interchangeable.  Work is spread over
     ``num_partitions`` range partitions; no task sees more than its range.
-    When every group has at most ``small_limit`` rows (checked first; for no
-    groups, the whole input), a plain window partitioned by the groups is
-    used instead: it is distributed by group and each task's share is
-    bounded by the check.
+    Null groups are groups like others.
     """
     spark: SparkSession = df.sparkSession
     order_cols = _as_cols(order)
     by_cols = [F.col(c) for c in by]
     w_col = F.col(weight) if weight else F.lit(1).cast("bigint")
-    if groups_are_small(df, by, small_limit):
-        before = W.partitionBy(*by_cols).orderBy(*order_cols).rowsBetween(W.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(w_col).over(before), F.lit(0)).cast("bigint"))
     ensure_checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
 
@@ -91,9 +58,11 @@ def running_positions(
     numbered = ranged.withColumn("_tf_local", F.coalesce(F.sum(w_col).over(local), F.lit(0)))
     # offsets has one row per (partition, group) pair in the ranges: at most
     # partitions + groups rows, far fewer than the input.
-    joined = numbered.join(offsets, [_PID, *by], "inner")
+    keys = [_PID, *by]
+    offsets = offsets.select(*[F.col(k).alias(f"_tf_o{i}") for i, k in enumerate(keys)], "_tf_off")
+    joined = numbered.join(offsets, [F.col(k).eqNullSafe(F.col(f"_tf_o{i}")) for i, k in enumerate(keys)], "inner")
     return joined.withColumn(out, (F.col("_tf_off") + F.col("_tf_local")).cast("bigint")).drop(
-        _PID, "_tf_local", "_tf_off"
+        _PID, "_tf_local", "_tf_off", *[f"_tf_o{i}" for i in range(len(keys))]
     )
 
 

@@ -38,19 +38,6 @@ def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*by).agg(*aggs)
 
 
-def with_group_mean(df: DataFrame, value: str, by: Sequence[str], out: str, rounded: bool = True) -> DataFrame:
-    """Attach each group's mean of ``value`` to its rows.
-
-    The means are aggregated once per group and joined back, instead of a
-    window that would put a whole (possibly huge) group in one task.  The
-    joined table has one row per group.
-    """
-    mean = rounded_mean(value) if rounded else exact_mean(value)
-    means = df.groupBy(*by).agg(mean.alias(out))
-    renamed = means.select(*[F.col(c).alias(f"_tf_g{i}") for i, c in enumerate(by)], out)
-    cond = [F.col(c).eqNullSafe(F.col(f"_tf_g{i}")) for i, c in enumerate(by)]
-    return df.join(renamed, cond, "left").drop(*[f"_tf_g{i}" for i in range(len(by))])
-
 
 def above_mean(df: DataFrame, value: str) -> DataFrame:
     """Rows whose ``value`` is strictly above the exact, unrounded mean.
@@ -95,7 +82,9 @@ def exact_quantiles(
     placed = running_positions(counted, ["_tf_v"], by=by, weight="_tf_w", out="_tf_pos")
     sizes = counted.groupBy(*by).agg(F.sum("_tf_w").alias("n"))
     if by:
-        with_n = placed.join(sizes, list(by), "inner")
+        sizes = sizes.select(*[F.col(c).alias(f"_tf_g{i}") for i, c in enumerate(by)], "n")
+        same = [F.col(c).eqNullSafe(F.col(f"_tf_g{i}")) for i, c in enumerate(by)]
+        with_n = placed.join(sizes, same, "inner")
     else:
         with_n = placed.withColumn("n", sizes.select("n").scalar())
 

@@ -57,14 +57,14 @@ def late_feed_records(
     """Distinct change records that arrived more than ``lateness`` after they
     happened, with the delay in whole seconds."""
     feed = feed_once(spark, data_dir)
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at"))
-    limit_us = int(lateness / _dt.timedelta(microseconds=1))
-    return feed.where(lag_us > limit_us).select(
+    # Subtracting times without a zone leaves the session's clock changes out.
+    delay = F.col("received_at") - F.col("changed_at")
+    return feed.where(delay > F.lit(lateness)).select(
         "feed_id",
         "order_id",
         "changed_at",
         "received_at",
-        F.timestamp_diff("SECOND", F.col("changed_at"), F.col("received_at")).cast("bigint").alias("lag_seconds"),
+        F.floor(delay.cast("interval second").cast("decimal(18,6)")).cast("bigint").alias("lag_seconds"),
     )
 
 

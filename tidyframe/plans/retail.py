@@ -218,7 +218,7 @@ def cleaned_orders(spark: SparkSession, data_dir: str, persist: bool = False) ->
     as one presence flag per column.  With ``persist``, the joined rows are
     cached for the caller's several passes (``result.cached``).
     """
-    orders = spread(_orders(spark, data_dir))
+    orders = spread(_orders(spark, data_dir)).withColumn("order_date", F.col("order_date").cast("timestamp_ntz"))
     dates = ["signup_date", "added_date"]
 
     def prepared(df, key):
@@ -245,9 +245,9 @@ def cleaned_orders(spark: SparkSession, data_dir: str, persist: bool = False) ->
     )
     if persist:
         details = details.persist(StorageLevel.MEMORY_AND_DISK)
-    # Columns that arrived null in every row are dropped, as the cleaner does.
+    # Columns that arrived null in every row are dropped; without rows all stay.
     seen = details.agg(*[F.max(F.col(f"_tf_has_{c}").cast("int")).alias(c) for c in ORDER_DETAIL_COLUMNS]).first()
-    keep = [c for c in ORDER_DETAIL_COLUMNS if seen[c]]
+    keep = [c for c in ORDER_DETAIL_COLUMNS if seen[c]] or list(ORDER_DETAIL_COLUMNS)
     keep_helpers = [h for h in helpers if h[len("_tf_amount_"):] in keep]
     slim = details.select(*keep, *keep_helpers, "_tf_arrived_empty")
     result = _clean(
@@ -289,14 +289,14 @@ def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_profile(result.clean, _text_columns(result))
 
 
-def _planned(spark, data_dir):
+def _planned(spark, data_dir, mark_empty=False):
     """Clean rows and their fill plan.  The joined rows are cached while the
     statistics passes run and released before the caller's own action, which
     recomputes them once; nothing stays cached after the job."""
     result = cleaned_orders(spark, data_dir, persist=True)
     try:
         roles = result.roles
-        plan = plan_fills(result.clean, roles.dates, roles.amounts, _text_columns(result))
+        plan = plan_fills(result.clean, roles.dates, roles.amounts, _text_columns(result), mark_empty=mark_empty)
     finally:
         result.cached.unpersist()
     return result, plan
@@ -316,7 +316,7 @@ def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with gaps in low-variety text columns marked ``missing``."""
-    result, plan = _planned(spark, data_dir)
+    result, plan = _planned(spark, data_dir, mark_empty=True)
     return apply_fills(result.clean, plan, [MISSING])
 
 
@@ -332,9 +332,6 @@ def fill_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fill_log(result.clean, plan)
 
 
-REPORT_TABLES = ["clean_data", "incomplete", "summary", "missing_report", "fill_log"]
-
-
 def order_cleaning_report(
     spark: SparkSession,
     data_dir: str,
