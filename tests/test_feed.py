@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tidyframe.operators.feed import FIELDS
 from tidyframe.plans import feed as fd
@@ -132,6 +134,36 @@ def test_stream_upsert_restart_keeps_state_under_uri_paths(spark, odd_dir, scrat
     assert first > 0
 
 
+def test_stream_upsert_survives_a_crash_before_publishing(spark, odd_dir, scratch, monkeypatch):
+    src, table, ck = (os.path.join(scratch, d) for d in ("source", "orders", "ck"))
+    chunks = _split_feed(spark, odd_dir, src, parts=2)
+    base = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    _drop(chunks[0], src, 0)
+    fs.stream_upsert_orders(spark, base, src, table, ck)
+    before = sorted(map(str, fs.read_order_table(spark, table).collect()))
+
+    def crash(*args):
+        raise RuntimeError("stopped between writing and publishing")
+
+    _drop(chunks[1], src, 1)
+    with monkeypatch.context() as patched:
+        patched.setattr(fs, "_publish", crash)
+        with pytest.raises(StreamingQueryException):
+            fs.stream_upsert_orders(spark, base, src, table, ck)
+    assert sorted(map(str, fs.read_order_table(spark, table).collect())) == before
+    fs.stream_upsert_orders(spark, base, src, table, ck)
+    batch = fd.order_feed_upsert(spark, odd_dir, out_dir=os.path.join(scratch, "b"))
+    streamed = fs.read_order_table(spark, table).select("order_id", *FIELDS)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+
+
+def test_stream_upsert_into_an_empty_table(spark, odd_dir, scratch):
+    src, table = os.path.join(scratch, "source"), os.path.join(scratch, "orders")
+    _drop(_split_feed(spark, odd_dir, src, parts=1)[0], src, 0)
+    fs.stream_upsert_orders(spark, spark.read.parquet(f"{odd_dir}/shop_orders.parquet").where("false"), src, table, os.path.join(scratch, "ck"))
+    assert fs.read_order_table(spark, table).count() > 0
+
+
 def test_continuous_streams_pick_up_new_files(spark, odd_dir, scratch):
     src = os.path.join(scratch, "source")
     chunks = _split_feed(spark, odd_dir, src, parts=2)

@@ -100,6 +100,13 @@ def base_records(table: DataFrame) -> DataFrame:
 
 
 STATE_COLUMNS = ["last_change", "last_delete", *[f"{f}_change" for f in FIELDS]]
+_SEQ = "changed_at: timestamp_ntz, feed_id: bigint"
+STATE_SCHEMA = ", ".join([
+    "order_id bigint",
+    f"last_change struct<{_SEQ}, deleted: boolean>",
+    f"last_delete struct<{_SEQ}>",
+    *[f"{f}_change struct<{_SEQ}, value: {FIELD_TYPES[f]}>" for f in FIELDS],
+])
 
 
 def merge_changes(records: DataFrame) -> DataFrame:

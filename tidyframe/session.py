@@ -54,6 +54,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself wrote earlier in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used to size range partitioning."""
     try:

@@ -8,9 +8,10 @@ the first unprocessed file and neither loses nor repeats a change.
 * :func:`stream_upsert_orders` merges each micro-batch into an order table.
   The table stores, per order, the latest change of every field and the
   latest delete (deleted orders remain as tombstones), partitioned by a hash
-  bucket of the order id.  A micro-batch rewrites only the buckets it
-  touches; because merging keeps maxima, replaying a batch after a crash
-  leaves the table unchanged.
+  bucket of the order id.  A micro-batch writes new versions of the buckets
+  it touches beside the old ones, then publishes them all by adding one small
+  file.  A crash before that leaves the old table in force; because merging
+  keeps maxima, replaying a batch after it leaves the table unchanged.
 * :func:`stream_daily_activity` keeps a per-day count of created and deleted
   orders, amended whenever late records arrive.
 """
@@ -19,25 +20,27 @@ from __future__ import annotations
 
 import glob as _glob
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.operators.feed import (
-    STATE_COLUMNS,
+    STATE_SCHEMA,
     base_records,
     change_records,
     clean_feed,
     current_rows,
     merge_changes,
 )
-from tidyframe.session import ensure_checkpoint_dir, run_dir
+from tidyframe.session import remove_folder, run_dir
 from tidyframe.sources.tables import ORDER_FEED, SHOP_ORDERS, read_table, table_path
 
-# Hash buckets of the streamed order table: a micro-batch rewrites only the
-# buckets holding orders it changes.
-ORDER_BUCKETS = 64
+# Orders in one hash bucket of the streamed table when it is first written,
+# some 100 MB: a micro-batch rewrites only the buckets holding orders it changes.
+ORDERS_PER_BUCKET = 1_000_000
+PUBLISHED = "bucket int, version string, buckets int"
 
 
 def stream_source_path(path: str) -> str:
@@ -86,52 +89,94 @@ def stream_clean_feed(spark: SparkSession, source: str, out_dir: str, checkpoint
     return query
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int")
+def _bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    """True when a completed write left its success marker at ``path``.
+def _published(spark: SparkSession, table_dir: str) -> tuple[dict[int, str], int] | None:
+    """The version in force of each bucket that has orders, and the number of
+    buckets; None when no table has been published at ``table_dir``.
 
     Asked through Spark, so it works for any file system the cluster uses.
+    One row per bucket reaches the driver.
     """
     try:
-        spark.read.text(path.rstrip("/") + "/_SUCCESS").limit(1).collect()
-        return True
+        rows = (
+            spark.read.schema(PUBLISHED)
+            .parquet(f"{table_dir}/published")
+            .groupBy("bucket")
+            .agg(F.max("version").alias("version"), F.max("buckets").alias("buckets"))
+            .collect()
+        )
     except AnalysisException:
-        return False
+        return None
+    if not rows:
+        return None
+    return {r["bucket"]: r["version"] for r in rows if r["bucket"] is not None}, max(r["buckets"] for r in rows)
+
+
+def _read_state(spark: SparkSession, table_dir: str, versions: dict[int, str]) -> DataFrame:
+    """Merged states of the given buckets."""
+    folders = [f"{table_dir}/{version}/bucket={bucket}" for bucket, version in versions.items()]
+    return spark.read.schema(STATE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def _write_version(state: DataFrame, table_dir: str, version: str, buckets: int, tasks: int) -> None:
+    """Write ``state`` as a new version that no reader sees yet, one file per bucket."""
+    state.withColumn("bucket", _bucket(buckets)).repartition(tasks, "bucket").write.partitionBy("bucket").parquet(
+        f"{table_dir}/{version}"
+    )
+
+
+def _publish(spark: SparkSession, table_dir: str, version: str, touched: list[int | None], buckets: int) -> None:
+    """Put ``version`` in force for the ``touched`` buckets, all at once: the
+    rows are one file, which appears whole or not at all."""
+    rows = spark.createDataFrame([(b, version, buckets) for b in touched], PUBLISHED)
+    rows.coalesce(1).write.mode("append").parquet(f"{table_dir}/published")
+
+
+def _version(number: int) -> str:
+    """A folder name that sorts by ``number`` and that no earlier attempt used."""
+    return f"v{number:012d}-{uuid.uuid4().hex}"
 
 
 def seed_order_table(base: DataFrame, table_dir: str) -> None:
     """Write the starting order table in merged-state form (once)."""
+    spark = base.sparkSession
+    buckets, version = base.count() // ORDERS_PER_BUCKET + 1, _version(0)
     # Starting rows need no merging: one row per order (copies are identical).
-    state = base_records(base.dropDuplicates(["order_id"])).withColumn("bucket", _bucket())
-    # One shuffle by bucket: each bucket is written by one task, as one file.
-    state.repartition(ORDER_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    _write_version(base_records(base.dropDuplicates(["order_id"])), table_dir, version, buckets, buckets)
+    filled = spark.read.schema(f"{STATE_SCHEMA}, bucket int").parquet(f"{table_dir}/{version}").select("bucket").distinct()
+    # The row without a bucket records the number of buckets even for an empty table.
+    _publish(spark, table_dir, version, [None, *(r[0] for r in filled.collect())], buckets)
 
 
 def merge_batch_into(table_dir: str):
     """A micro-batch handler that merges changes into the state table at
-    ``table_dir``, rewriting only the touched buckets."""
+    ``table_dir``, rewriting only the touched buckets.
+
+    Bucket versions that the handler wrote itself are deleted one batch after
+    they were replaced, so a reader that has just opened them can finish.
+    """
+    own: set[str] = set()
+    replaced: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        delta = merge_changes(change_records(batch)).withColumn("bucket", _bucket())
-        # At most ORDER_BUCKETS small integers reach the driver.
-        touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+        versions, buckets = _published(spark, table_dir)
+        # At most one small integer per bucket reaches the driver.
+        touched = [r[0] for r in batch.select(_bucket(buckets)).distinct().collect()]
         if not touched:
             return
-        old = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched)).select("order_id", *STATE_COLUMNS)
-        merged = merge_changes(old.unionByName(delta.select("order_id", *STATE_COLUMNS)))
-        # Materialise before overwriting the buckets the merge reads from.
-        merged = merged.withColumn("bucket", _bucket()).repartition(len(touched), "bucket").checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table_dir)
-        )
+        old = {b: versions[b] for b in touched if b in versions}
+        merged = merge_changes(_read_state(spark, table_dir, old).unionByName(change_records(batch)))
+        version = _version(1 + max((int(v[1:13]) for v in versions.values()), default=0))
+        _write_version(merged, table_dir, version, buckets, len(touched))
+        _publish(spark, table_dir, version, touched, buckets)
+        for folder in replaced:
+            remove_folder(spark, folder)
+        replaced[:] = [f"{table_dir}/{v}/bucket={b}" for b, v in old.items() if v in own]
+        own.add(version)
 
     return handle
 
@@ -150,7 +195,7 @@ def stream_upsert_orders(
     ``base`` is the starting order table; it seeds the state table the first
     time.  Identical copies of an order row are harmless.  Returns the started query.
     """
-    if not _has_table(spark, table_dir):
+    if _published(spark, table_dir) is None:
         seed_order_table(base, table_dir)
     stream = read_feed_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge_batch_into(table_dir)).option("checkpointLocation", checkpoint_dir)
@@ -163,7 +208,10 @@ def stream_upsert_orders(
 
 def read_order_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current orders of a streamed order table, tombstones left out."""
-    return current_rows(spark.read.parquet(table_dir).select("order_id", *STATE_COLUMNS))
+    published = _published(spark, table_dir)
+    if published is None:
+        raise ValueError(f"no order table at {table_dir}")
+    return current_rows(_read_state(spark, table_dir, published[0]))
 
 
 def stream_daily_activity(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str, available_now: bool = True):
