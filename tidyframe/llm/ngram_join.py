@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyframe.llm.components import components
-from tidyframe.llm.storage import mark_ids, read_corpus, saved
+from tidyframe.llm.storage import mark_ids, read_corpus, saved, spent
 from tidyframe.llm.words import distinct, mix, split_words, texts, windows
 
 WIDTH = 5
@@ -180,8 +180,10 @@ def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
 def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame | None:
     """Components ``(node, component)`` of linked shingle sets, or None without links."""
     signed = docs.select("text").mapInArrow(_sign(width, percent), "sig long, set long, need int")
-    shared = signed.repartition("sig").sortWithinPartitions("sig", "set").mapInArrow(_shared, "sig long, set long, need int")
-    members = saved(_promising(_able(saved(shared).withColumn("label", F.col("set")))))
+    by_signature = signed.repartition("sig").sortWithinPartitions("sig", "set")
+    shared = saved(by_signature.mapInArrow(_shared, "sig long, set long, need int"))
+    members = saved(_promising(_able(shared.withColumn("label", F.col("set")))))
+    spent(shared)
 
     wanted = saved(described.select("set", "n").distinct().join(members.select("set").distinct(), "set"))
     picked = described.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
@@ -195,9 +197,10 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     # First each set meets only the one it seems to share most with, out of the
     # sets that come first in its signatures.  This links most of what is similar.
     # From then on the first sets of each signature are compared with all others
-    # that are not in their component, and leave; four times as many each time.
+    # that are not in their component, and leave; sixteen times as many each time.
     links, labels, tops = None, None, 0
     while not members.isEmpty():
+        before = members
         # Sets with many shared signatures come first: others gather around them.
         weight = members.groupBy("set").agg(F.count("*").alias("weight")).join(wanted, "set")
         order = Window.partitionBy("sig").orderBy(F.desc("weight"), "set")
@@ -224,7 +227,8 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
                 .select("sig", "set", "need", F.coalesce("component", "set").alias("label"))
             )
         members = saved(_promising(members))
-        tops = max(1, tops * 4)
+        spent(before, firsts)
+        tops = max(1, tops * 16)
     return labels
 
 

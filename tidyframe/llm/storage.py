@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.session import run_dir
+from tidyframe.session import remove_folder, run_dir
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,7 +22,15 @@ def saved(df: DataFrame) -> DataFrame:
     so that a lost executor costs only the tasks it was running."""
     path = run_dir(df.sparkSession, "steps")
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def spent(*tables: DataFrame) -> None:
+    """Delete tables that :func:`saved` returned and nothing will read again."""
+    for table in tables:
+        remove_folder(table.sparkSession, _FOLDERS.pop(table))
 
 
 def mark_ids(df: DataFrame, ids: DataFrame, id_col: str = "id", bitmaps: int = 1024) -> DataFrame:
