@@ -2,12 +2,13 @@
 
 Each text stands for the set of its distinct five-word shingles.  Two sets
 whose Jaccard similarity reaches the threshold differ in few elements, and
-how few follows from their sizes.  So the space of shingle hashes is cut into
-parts, more parts for larger sets, and each set signs every part it has
-elements in with a hash of that part's content.  Similar sets differ in fewer
-parts than they sign, hence share signatures; how many they must share is
-known too, and sets that share too few with all others are dropped early.
-Only the rest is compared, shingle by shingle.
+how few follows from their sizes.  The space of shingle hashes is cut into as
+many parts as similar sets may differ in elements, so any one part holds the
+same in both with a chance of at least 1/e.  A set signs 64 parts with a hash
+of what it holds there, however large it is; all 64 differ between similar
+sets once in 10^12 pairs.  Small sets sign every shingle, which misses none.
+Sets that share too few signatures with all others are dropped early, and only
+the rest is compared, shingle by shingle.
 
 Sizes fall into bands that double.  A set signs for its own band, and also
 for the next one when a similar set could lie there.
@@ -16,6 +17,8 @@ for the next one when a similar set could lie there.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +33,10 @@ WIDTH = 5
 PERCENT = 75
 #: Up to this many shingles every shingle is a part of its own.
 SINGLES = 64
-#: Mean number of shingles in a part, for the largest sets of a band.
-PART_SIZE = 2.5
+#: Parts that a larger set signs.
+SIGNED = 64
+#: Accepted chance that a similar pair shares fewer signatures than it is held to.
+MISSED = 1e-12
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -44,32 +49,60 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
 
 def set_id(shingles: np.ndarray) -> int:
     """One hash for a whole set."""
-    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))]))[0].astype(np.int64))
+    return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))]))[0].astype(np.int64))
+
+
+def most_different(n: int, m: int, percent: int) -> int:
+    """How many elements only one of two similar sets of sizes ``n`` and ``m`` may have."""
+    return (n + m) * (100 - percent) // (100 + percent)
+
+
+@lru_cache(maxsize=100_000)
+def least_shared(n: int, m: int, parts: int, percent: int) -> int:
+    """How many of ``SIGNED`` parts a set of size ``n`` shares with any similar
+    one of up to ``m`` elements, but for a chance of ``MISSED``; at least one."""
+    differ = most_different(n, m, percent)
+    same = (1 - 1 / parts) ** differ * (1 - (1 - 1 / parts) ** ((n + min(n, m) - differ) // 2)) if parts > 1 else 1.0
+    below, shared = 0.0, 0
+    while shared < SIGNED:
+        below += comb(SIGNED, shared) * same**shared * (1 - same) ** (SIGNED - shared)
+        if below > MISSED:
+            break
+        shared += 1
+    return max(1, shared)
+
+
+def sign_parts(shingles: np.ndarray, parts: int, band: np.uint64) -> np.ndarray:
+    """Hashes of what the set holds in ``SIGNED`` parts of the hash space, which
+    is cut into ``parts`` parts, and cut anew by another hash when those run out."""
+    signed, left, values = [], SIGNED, shingles
+    while left > 0:
+        if left < parts:
+            values = values[: np.searchsorted(values, np.uint64(-(-(left << 32) // parts) << 32))]
+        if len(values):
+            part = (values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+            signed.append(mix(np.add.reduceat(values, starts) + part[starts] ^ band + np.uint64(left)))
+        left -= parts
+        if left > 0:
+            values = np.sort(mix(values))
+    return np.concatenate(signed) if signed else values
 
 
 def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
     """Signatures of one set per size band, and how many of them any similar
-    set of that band must share."""
+    set of that band shares."""
     n = len(shingles)
     largest = 100 * n // percent
     top = 1 << (n - 1).bit_length()
     while True:
-        # Similar sets of sizes n and m differ in at most (n + m)(100 - p)/(100 + p) elements.
-        differ = (n + min(top, largest)) * (100 - percent) // (100 + percent)
         band = mix(np.array([top], dtype=np.uint64))
-        singles = mix(shingles ^ band)
+        other = min(top, largest)
         if top > SINGLES:
-            count = np.uint64(max(1, round(top / PART_SIZE)))
-            part = (shingles >> np.uint64(32)) * count >> np.uint64(32)
-            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            signed = mix(np.add.reduceat(singles, starts) + part[starts])
-            if len(signed) > differ:
-                yield signed, len(signed) - differ
-            else:  # too few parts are filled to be sure of a common one
-                yield signed, 1
-                yield mix(singles), n - differ
+            parts = max(1, most_different(top, top, percent))
+            yield sign_parts(shingles, parts, band[0]), least_shared(n, other, parts, percent)
         else:
-            yield singles, n - differ
+            yield mix(shingles ^ band), n - most_different(n, other, percent)
         if top >= largest:
             return
         top *= 2
