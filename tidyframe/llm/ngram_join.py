@@ -36,7 +36,7 @@ SINGLES = 64
 #: Parts that a larger set signs.
 SIGNED = 64
 #: Accepted chance that a similar pair shares fewer signatures than it is held to.
-MISSED = 1e-12
+MISSED = 1e-9
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -231,7 +231,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     # sets that come first in its signatures.  This links most of what is similar.
     # From then on the first sets of each signature are compared with all others
     # that are not in their component, and leave; sixteen times as many each time.
-    links, labels, tops = None, None, 0
+    links, labels, compared, tops = None, None, None, 0
     while not members.isEmpty():
         before = members
         # Sets with many shared signatures come first: others gather around them.
@@ -249,7 +249,11 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
             met = met.groupBy("set").agg(F.max(F.struct("common", "top")).alias("best")).select("set", "best.top")
         else:
             members = members.join(firsts.select("sig", F.col("top").alias("set")), ["sig", "set"], "left_anti")
-        found = _linked(met.select(F.least("set", "top").alias("a"), F.greatest("set", "top").alias("b")).distinct(), shingles, percent)
+        pairs = met.select(F.least("set", "top").alias("a"), F.greatest("set", "top").alias("b")).distinct()
+        # Two sets meet again wherever another signature of theirs has them first.
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        compared = pairs if compared is None else compared.union(pairs)
+        found = _linked(pairs, shingles, percent)
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = saved(components(links))
