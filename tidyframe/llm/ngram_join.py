@@ -116,14 +116,14 @@ def _sign(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies met by one task sign once
         for batch in batches:
-            rows: list[tuple[np.ndarray, int, int]] = []
+            rows: list[tuple[np.ndarray, int, int, int]] = []
             held = 0
             for _, shingles in shingle_sets(batch.column(0), width):
                 if len(shingles) == 0 or (key := set_id(shingles)) in seen:
                     continue
                 seen.add(key)
                 for signed, need in signatures(shingles, percent):
-                    rows.append((signed, key, need))
+                    rows.append((signed, key, need, len(shingles)))
                     held += len(signed)
                 if held > 200_000:
                     yield _signed(rows)
@@ -134,13 +134,15 @@ def _sign(width: int, percent: int):
     return run
 
 
-def _signed(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
-    sizes = [len(signed) for signed, _, _ in rows]
+def _signed(rows: list[tuple[np.ndarray, int, int, int]]) -> pa.RecordBatch:
+    signed, sets, needs, counts = zip(*rows, strict=True)
+    sizes = [len(x) for x in signed]
     return _table(
         # 48 bits keep chance matches rare and take less room in the shuffle.
-        sig=(np.concatenate([signed for signed, _, _ in rows]) >> np.uint64(16)).view(np.int64),
-        set=np.repeat(np.array([key for _, key, _ in rows], dtype=np.int64), sizes),
-        need=np.repeat(np.array([need for _, _, need in rows], dtype=np.int32), sizes),
+        sig=(np.concatenate(signed) >> np.uint64(16)).view(np.int64),
+        set=np.repeat(np.array(sets, dtype=np.int64), sizes),
+        need=np.repeat(np.array(needs, dtype=np.int32), sizes),
+        n=np.repeat(np.array(counts, dtype=np.int32), sizes),
     )
 
 
@@ -149,23 +151,23 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     occurs in two sets or more."""
     held, joined = None, False  # the last row so far, and whether its signature had another set before
     for batch in batches:
-        cols = [np.asarray(batch.column(i)) for i in range(3)]
+        cols = [np.asarray(batch.column(i)) for i in range(4)]
         if held is not None:
             cols = [np.concatenate([[h], c]).astype(c.dtype) for h, c in zip(held, cols, strict=True)]
-        sig, key, need = cols
+        sig, key, need, n = cols
         if len(sig) == 0:
             continue
         new = np.concatenate([[True], (sig[1:] != sig[:-1]) | (key[1:] != key[:-1])])
-        sig, key, need = sig[new], key[new], need[new]
+        sig, key, need, n = sig[new], key[new], need[new], n[new]
         same = sig[1:] == sig[:-1]
         keep = np.concatenate([[joined], same])
         keep[:-1] |= same
-        held, joined = (sig[-1], key[-1], need[-1]), bool(keep[-1])
+        held, joined = (sig[-1], key[-1], need[-1], n[-1]), bool(keep[-1])
         keep[-1] = False
         if keep.any():
-            yield _table(sig=sig[keep], set=key[keep], need=need[keep])
+            yield _table(sig=sig[keep], set=key[keep], need=need[keep], n=n[keep])
     if joined:
-        yield _table(**{k: np.array([v]) for k, v in zip(("sig", "set", "need"), held, strict=True)})
+        yield _table(**{k: np.array([v]) for k, v in zip(("sig", "set", "need", "n"), held, strict=True)})
 
 
 def _describe(width: int, with_shingles: bool):
@@ -190,8 +192,8 @@ def _describe(width: int, with_shingles: bool):
 
 def _able(shared: DataFrame) -> DataFrame:
     """Rows of the sets that share enough signatures to have a similar set."""
-    able = shared.groupBy("set", "need").agg(F.count("*").alias("n")).where("n >= need").select("set", "need")
-    return shared.join(able, ["set", "need"]).select("sig", "set", "need", "label")
+    able = shared.groupBy("set", "need").agg(F.count("*").alias("common")).where("common >= need").select("set", "need")
+    return shared.join(able, ["set", "need"]).select("sig", "set", "need", "n", "label")
 
 
 def _promising(members: DataFrame) -> DataFrame:
@@ -212,17 +214,17 @@ def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
 
 def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame | None:
     """Components ``(node, component)`` of linked shingle sets, or None without links."""
-    signed = docs.select("text").mapInArrow(_sign(width, percent), "sig long, set long, need int")
+    signed = docs.select("text").mapInArrow(_sign(width, percent), "sig long, set long, need int, n int")
     by_signature = signed.repartition("sig").sortWithinPartitions("sig", "set")
-    shared = saved(by_signature.mapInArrow(_shared, "sig long, set long, need int"))
+    shared = saved(by_signature.mapInArrow(_shared, "sig long, set long, need int, n int"))
     members = saved(_promising(_able(shared.withColumn("label", F.col("set")))))
     spent(shared)
 
-    wanted = saved(described.select("set", "n").distinct().join(members.select("set").distinct(), "set"))
+    wanted = saved(members.select("set").distinct())
     picked = described.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("id").alias("id"))
     shingles = saved(
         mark_ids(docs, picked).where("_listed").select("id", "text").mapInArrow(_describe(width, True), "set long, shingles array<long>")
-        .join(wanted.select("set"), "set", "left_semi")
+        .join(wanted, "set", "left_semi")
         .groupBy("set")
         .agg(F.first("shingles").alias("shingles"))
     )
@@ -235,7 +237,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     while not members.isEmpty():
         before = members
         # Sets with many shared signatures come first: others gather around them.
-        weight = members.groupBy("set").agg(F.count("*").alias("weight")).join(wanted, "set")
+        weight = members.groupBy("set").agg(F.count("*").alias("weight"))
         order = Window.partitionBy("sig").orderBy(F.desc("weight"), "set")
         firsts = saved(
             members.join(weight, "set")
@@ -244,7 +246,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
             .select("sig", F.col("set").alias("top"), F.col("label").alias("top_label"), F.col("n").alias("top_n"))
         )
         fits = F.expr(f"label <> top_label AND 100 * least(n, top_n) >= {percent} * greatest(n, top_n)")
-        met = members.join(firsts, "sig").join(wanted, "set").where(fits).groupBy("set", "top").agg(F.count("*").alias("common"))
+        met = members.join(firsts, "sig").where(fits).groupBy("set", "top").agg(F.count("*").alias("common"))
         if tops == 0:
             met = met.groupBy("set").agg(F.max(F.struct("common", "top")).alias("best")).select("set", "best.top")
         else:
@@ -261,7 +263,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
             members = (
                 members.drop("label")
                 .join(labels.withColumnRenamed("node", "set"), "set", "left")
-                .select("sig", "set", "need", F.coalesce("component", "set").alias("label"))
+                .select("sig", "set", "need", "n", F.coalesce("component", "set").alias("label"))
             )
         members = saved(_promising(members))
         spent(before, firsts)
