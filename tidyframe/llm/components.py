@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from tidyframe.llm.storage import saved
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every node of ``edges(v, u)`` has one smaller neighbour, itself
+    without any, or only larger ones."""
+    ends = edges.select(F.col("v").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        edges.select("u", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller > 1 OR smaller = 1 AND larger = 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``.
 
@@ -19,8 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     very many links is no burden to one task.
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
-    state = None
-    while True:
+    while not settled(edges):
         both = edges.union(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
         low = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("low"))
         large = (
@@ -37,10 +46,6 @@ def components(links: DataFrame) -> DataFrame:
             .where("v <> u")
             .distinct()
         )
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
     return edges.select(F.col("v").alias("node"), F.col("u").alias("component")).union(
         edges.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     )
