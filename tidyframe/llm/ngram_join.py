@@ -5,8 +5,8 @@ whose Jaccard similarity reaches the threshold differ in few elements, and
 how few follows from their sizes.  The space of shingle hashes is cut into as
 many parts as similar sets may differ in elements, so any one part holds the
 same in both with a chance of at least 1/e.  A set signs 64 parts with a hash
-of what it holds there, however large it is; all 64 differ between similar
-sets once in 10^12 pairs.  Small sets sign every shingle, which misses none.
+of what it holds there, however large it is, so a pair right at the threshold
+is missed about once in 10^9.  Small sets sign every shingle, which misses none.
 Sets that share too few signatures with all others are dropped early, and only
 the rest is compared, shingle by shingle.
 
