@@ -145,6 +145,16 @@ def test_benchmark_passages_are_found_and_only_they(spark, empty):
     assert decontamination.find_passages(docs, benchmark.where("false")).count() == 0
 
 
+def test_exact_copies_of_many_passages_are_found(spark):
+    rng = random.Random(21)
+    items = [(i, " ".join(sentence(rng, rng.randint(20, 40)))) for i in range(2000)]
+    texts = [(i, " ".join([*sentence(rng, 30), passage, *sentence(rng, 30)])) for i, passage in items]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).select("doc_id", "item_id").collect()
+    assert sorted(found) == [(i, i) for i, _ in items]
+
+
 def test_quality_counts_equal_brute_force(spark, docs, rows, empty):
     labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
     expected = {}

@@ -7,10 +7,11 @@ to a passage is a candidate.  Candidates are read word by word: the longest
 common subsequence tells how much of the passage is there in order, and a
 reworded passage also has to give its answer away.
 
-Benchmark sets of any size are searched in blocks, each with a latent space
-of its own.  A window's words outside a block's vocabulary bound its cosine
-from above, which rules out nearly all windows before the latent space is
-needed.
+Benchmark sets of any size are searched in blocks.  A block's passages are
+dealt to latent spaces with as many dimensions as passages, so that a space
+holds all of each passage, and an exact copy is as close as it can be.  A
+window's words outside a space's vocabulary bound its cosine from above, which
+rules out nearly all windows before the latent space is needed.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from tidyframe.llm.storage import read_corpus
 from tidyframe.llm.words import Words, lowered, split_words, texts
 
-#: Passages per block, and dimensions of its latent space.
+#: Passages per block, which is one pass over the corpus, and about how many
+#: share a latent space.
 BLOCK = 2000
-RANK = 192
+SPACE = 250
 MIN_WORDS = 5
 MIN_COSINE = 0.5
 #: Share of the passage found in order: enough alone, and enough with its answer.
@@ -87,9 +89,11 @@ def _rows(items: list[np.ndarray], vocabulary: np.ndarray, idf: np.ndarray) -> I
         yield place[keep], n[keep] * idf[place[keep]]
 
 
-def latent_space(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int = RANK, seed: int = 17) -> np.ndarray:
+def latent_space(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, seed: int = 17) -> np.ndarray:
     """Right singular vectors of the passages' TF-IDF matrix, one column each.
 
+    With a ``rank`` of at least the number of passages, they span them all.
+
     The matrix is never built: every task multiplies its own rows with a
     random matrix and sums the products, twice.
     """
@@ -140,6 +144,18 @@ def common_subsequence(passage: np.ndarray, text: np.ndarray) -> int:
     return len(passage) - row.bit_count()
 
 
+@dataclass
+class LatentSpace:
+    """Some passages of a block (``members``) in a latent space: the row of
+    ``scaled`` of each word of the block's vocabulary, or -1, and the passages'
+    own vectors, of length 1."""
+
+    members: np.ndarray
+    row: np.ndarray
+    scaled: np.ndarray
+    latent: np.ndarray
+
+
 @dataclass
 class PassageIndex:
     """One block of passages, ready to be looked for."""
@@ -150,8 +166,7 @@ class PassageIndex:
     vocabulary: np.ndarray
     idf: np.ndarray
     rare: float
-    scaled: np.ndarray
-    latent: np.ndarray
+    spaces: list[LatentSpace]
 
     def sizes(self) -> list[int]:
         """Window sizes that fit the passages: each at most a half longer."""
@@ -160,9 +175,10 @@ class PassageIndex:
     def search(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
         """Text, passage, cosine and shares found of the passage and its answer."""
         place = _find(self.vocabulary, hashes)
-        known = np.where(place >= 0, self.idf[place] ** 2, 0.0)
-        inside = np.concatenate([[0], np.cumsum(known)])
-        every = np.concatenate([[0], np.cumsum(np.where(place >= 0, known, self.rare**2))])
+        weight = np.where(place >= 0, self.idf[place], self.rare) ** 2
+        every = np.concatenate([[0], np.cumsum(weight)])
+        rows = [np.where(place >= 0, space.row[place], -1) for space in self.spaces]
+        insides = [np.concatenate([[0], np.cumsum(np.where(row >= 0, weight, 0.0))]) for row in rows]
         count = np.diff(first)
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for size in self.sizes():
@@ -173,46 +189,51 @@ class PassageIndex:
             start = first[text] + nth * step
             end = np.minimum(start + size, first[text + 1])
             norm = every[end] - every[start]
-            near = np.flatnonzero(inside[end] - inside[start] >= MIN_COSINE**2 * np.maximum(norm, 1e-9))
-            for i in range(0, len(near), 1000):
-                part = near[i : i + 1000]
-                for window, item, cosine in self.near(place, start[part], end[part], norm[part]):
-                    at = part[window]
-                    # A passage may begin before the window or end after it.
-                    t, slack = int(text[at]), len(self.items[item])
-                    old = best.get((t, item))
-                    if old and old[1] >= COPIED:
-                        continue
-                    words = hashes[max(first[t], start[at] - slack) : min(first[t + 1], end[at] + slack)]
-                    found = common_subsequence(self.items[item], words) / slack
-                    answer = common_subsequence(self.answers[item], words) / len(self.answers[item])
-                    if old is None or found > old[1]:
-                        best[t, item] = cosine, found, answer
+            for space, row, inside in zip(self.spaces, rows, insides, strict=True):
+                near = np.flatnonzero(inside[end] - inside[start] >= MIN_COSINE**2 * np.maximum(norm, 1e-9))
+                for i in range(0, len(near), 1000):
+                    part = near[i : i + 1000]
+                    for window, item, cosine in self.near(space, place, row, start[part], end[part], norm[part]):
+                        at = part[window]
+                        # A passage may begin before the window or end after it.
+                        t, slack = int(text[at]), len(self.items[item])
+                        old = best.get((t, item))
+                        if old and old[1] >= COPIED:
+                            continue
+                        words = hashes[max(first[t], start[at] - slack) : min(first[t + 1], end[at] + slack)]
+                        found = common_subsequence(self.items[item], words) / slack
+                        answer = common_subsequence(self.answers[item], words) / len(self.answers[item])
+                        if old is None or found > old[1]:
+                            best[t, item] = cosine, found, answer
         for (t, item), (cosine, found, answer) in best.items():
             if found >= COPIED or found >= REWORDED and answer >= ANSWERED:
                 yield t, item, cosine, found, answer
 
-    def near(self, place: np.ndarray, start: np.ndarray, end: np.ndarray, norm: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Windows close to a passage, the passage and their cosine."""
+    def near(
+        self, space: LatentSpace, place: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray, norm: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """Windows close to a passage of ``space``, the passage and their cosine."""
         size = end - start
         window = np.repeat(np.arange(len(size)), size)
-        word = place[np.arange(len(window)) + np.repeat(start - (np.cumsum(size) - size), size)]
-        window, word = window[word >= 0], word[word >= 0]
-        used, edges = np.unique(window, return_index=True)
-        if len(used) == 0:
-            return
+        at = np.arange(len(window)) + np.repeat(start - (np.cumsum(size) - size), size)
+        word, known = place[at], row[at] >= 0
         # ``norm`` counts a repeated word as often as it stands there, not squared.
-        pairs, n = np.unique(window * len(self.idf) + word, return_counts=True)
+        pairs, n = np.unique((window * len(self.idf) + word)[word >= 0], return_counts=True)
         more = self.idf[pairs % len(self.idf)] ** 2 * (n * n - n)
         norm = norm + np.bincount(pairs // len(self.idf), more, minlength=len(norm))
-        low = np.add.reduceat(self.scaled[word], edges, axis=0)
-        cosines = low @ self.latent.T / np.sqrt(norm[used])[:, None]
+        used, edges = np.unique(window[known], return_index=True)
+        if len(used) == 0:
+            return
+        low = np.add.reduceat(space.scaled[row[at[known]]], edges, axis=0)
+        cosines = low @ space.latent.T / np.sqrt(norm[used])[:, None]
         for i, item in zip(*np.nonzero(cosines >= MIN_COSINE), strict=True):
-            yield int(used[i]), int(item), float(min(cosines[i, item], 1.0))
+            yield int(used[i]), int(space.members[item]), float(min(cosines[i, item], 1.0))
 
 
 def build_index(passages: DataFrame, docs: DataFrame) -> PassageIndex | None:
     """Index one block of ``passages(id, text, answer)``; None if none has MIN_WORDS words."""
+    parts = max(1, -(-passages.count() // SPACE))
+    passages = passages.withColumn("space", F.pmod(F.xxhash64("text", "id"), F.lit(parts)))
     table = passages.toArrow().combine_chunks()
     batch = table.to_batches()[0] if table.num_rows else None
     if batch is None:
@@ -226,15 +247,24 @@ def build_index(passages: DataFrame, docs: DataFrame) -> PassageIndex | None:
     # Without an answer of its own, a passage's last quarter stands for it.
     answers = [answers[i] if len(answers[i]) else words[-max(1, len(words) // 4) :] for i, words in zip(keep, items, strict=True)]
     vocabulary = np.unique(np.concatenate(items))
-    found, total = document_frequencies(docs, vocabulary)
-    idf = np.log((total + 1) / (found + 1)) + 0.1
+    seen, total = document_frequencies(docs, vocabulary)
+    idf = np.log((total + 1) / (seen + 1)) + 0.1
     rare = float(np.log(total + 1) + 0.1)
-    space = latent_space(passages, vocabulary, idf)
-    latent = np.zeros((len(items), space.shape[1]))
-    for i, (place, value) in enumerate(_rows(items, vocabulary, idf)):
-        latent[i] = value @ space[place] / np.sqrt((value**2).sum())
-    scaled = (space * idf[:, None]).astype(np.float32)
-    return PassageIndex([ids[i] for i in keep], items, answers, vocabulary, idf, rare, scaled, latent.astype(np.float32))
+    dealt = batch.column(3).to_numpy()
+    spaces = []
+    for number in np.unique(dealt[keep]):
+        members = np.flatnonzero(dealt[keep] == number)
+        own = [items[i] for i in members]
+        used = np.unique(_find(vocabulary, np.concatenate(own)))
+        row = np.full(len(vocabulary), -1)
+        row[used] = np.arange(len(used))
+        rank = int((dealt == number).sum())
+        space = latent_space(passages.where(F.col("space") == int(number)), vocabulary[used], idf[used], rank)
+        latent = np.zeros((len(own), space.shape[1]))
+        for i, (place, value) in enumerate(_rows(own, vocabulary[used], idf[used])):
+            latent[i] = value @ space[place] / np.sqrt((value**2).sum())
+        spaces.append(LatentSpace(members, row, (space * idf[used, None]).astype(np.float32), latent.astype(np.float32)))
+    return PassageIndex([ids[i] for i in keep], items, answers, vocabulary, idf, rare, spaces)
 
 
 def _indexes(docs: DataFrame, benchmark: DataFrame, item_col: str, answer_col: str | None) -> Iterator[PassageIndex]:
