@@ -155,6 +155,19 @@ def test_exact_copies_of_many_passages_are_found(spark):
     assert sorted(found) == [(i, i) for i, _ in items]
 
 
+def test_passages_reworded_with_common_words_are_found(spark):
+    rng = random.Random(4)
+    known, others = sentence(rng, 300), [f"{w}x" for w in sentence(rng, 300)]
+    items = [(i, " ".join(rng.choices(known, k=40))) for i in range(20)]
+    texts = [(i, " ".join(rng.choices(known + others, k=100))) for i in range(400)]
+    for i, passage in items:  # ten of the first thirty words differ
+        words = [w if j % 3 or j >= 30 else rng.choice(others) for j, w in enumerate(passage.split())]
+        texts[i] = i, f"{texts[i][1]} {' '.join(words)} {texts[i + 20][1]}"
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
+
+
 def test_quality_counts_equal_brute_force(spark, docs, rows, empty):
     labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
     expected = {}

@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.llm.storage import read_corpus
-from tidyframe.llm.words import Words, lowered, split_words, texts
+from tidyframe.llm.words import Words, distinct, lowered, split_words, texts
 
 #: Passages per block, which is one pass over the corpus, and about how many
 #: share a latent space.
 BLOCK = 2000
 SPACE = 250
+#: Words outside a block's vocabulary are counted in so many places.
+SLOTS = 1 << 20
 MIN_WORDS = 5
 MIN_COSINE = 0.5
 #: Share of the passage found in order: enough alone, and enough with its answer.
@@ -60,24 +62,34 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[place] == wanted, place, -1)
 
 
+def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Position in ``vocabulary`` of each word; words outside it share SLOTS places after it."""
+    place = _find(vocabulary, hashes)
+    return np.where(place >= 0, place, len(vocabulary) + (hashes % np.uint64(SLOTS)).astype(np.int64))
+
+
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many texts each word of ``vocabulary`` occurs, and the number of texts."""
+    """In how many texts each place of :func:`_places` occurs, and the number of texts.
+
+    For a word outside ``vocabulary`` that is never too low, so its weight is
+    never too high, and a cosine with it never less than the true one.
+    """
+    size = len(vocabulary) + SLOTS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(len(vocabulary) + 1, dtype=np.int64)
+        count = np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
             for chunk in texts(batch.column(0)):
                 words = _words(chunk)
-                place = _find(vocabulary, words.hashes)
                 text = np.repeat(np.arange(chunk.count), np.diff(words.first))
-                pairs = np.unique((text * len(vocabulary) + place)[place >= 0])
-                count[:-1] += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
+                pairs = distinct(text * size + _places(vocabulary, words.hashes))
+                np.add.at(count, pairs % size, 1)
                 count[-1] += chunk.count
         used = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(count[used])], names=["word", "n"])
 
     table = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    count = np.zeros(len(vocabulary) + 1, dtype=np.int64)
+    count = np.zeros(size + 1, dtype=np.int64)
     count[table["word"].to_numpy()] = table["n"].to_numpy()
     return count[:-1], int(count[-1])
 
@@ -158,14 +170,13 @@ class LatentSpace:
 
 @dataclass
 class PassageIndex:
-    """One block of passages, ready to be looked for."""
+    """One block of passages, ready to be looked for; ``idf`` weighs each place of :func:`_places`."""
 
     ids: list
     items: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: np.ndarray
     idf: np.ndarray
-    rare: float
     spaces: list[LatentSpace]
 
     def sizes(self) -> list[int]:
@@ -174,10 +185,11 @@ class PassageIndex:
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
         """Text, passage, cosine and shares found of the passage and its answer."""
-        place = _find(self.vocabulary, hashes)
-        weight = np.where(place >= 0, self.idf[place], self.rare) ** 2
+        place = _places(self.vocabulary, hashes)
+        weight = self.idf[place] ** 2
         every = np.concatenate([[0], np.cumsum(weight)])
-        rows = [np.where(place >= 0, space.row[place], -1) for space in self.spaces]
+        last = len(self.vocabulary)
+        rows = [np.append(space.row, -1)[np.minimum(place, last)] for space in self.spaces]
         insides = [np.concatenate([[0], np.cumsum(np.where(row >= 0, weight, 0.0))]) for row in rows]
         count = np.diff(first)
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
@@ -218,7 +230,7 @@ class PassageIndex:
         at = np.arange(len(window)) + np.repeat(start - (np.cumsum(size) - size), size)
         word, known = place[at], row[at] >= 0
         # ``norm`` counts a repeated word as often as it stands there, not squared.
-        pairs, n = np.unique((window * len(self.idf) + word)[word >= 0], return_counts=True)
+        pairs, n = np.unique((window * len(self.idf) + word)[word < len(self.vocabulary)], return_counts=True)
         more = self.idf[pairs % len(self.idf)] ** 2 * (n * n - n)
         norm = norm + np.bincount(pairs // len(self.idf), more, minlength=len(norm))
         used, edges = np.unique(window[known], return_index=True)
@@ -249,7 +261,6 @@ def build_index(passages: DataFrame, docs: DataFrame) -> PassageIndex | None:
     vocabulary = np.unique(np.concatenate(items))
     seen, total = document_frequencies(docs, vocabulary)
     idf = np.log((total + 1) / (seen + 1)) + 0.1
-    rare = float(np.log(total + 1) + 0.1)
     dealt = batch.column(3).to_numpy()
     spaces = []
     for number in np.unique(dealt[keep]):
@@ -264,7 +275,7 @@ def build_index(passages: DataFrame, docs: DataFrame) -> PassageIndex | None:
         for i, (place, value) in enumerate(_rows(own, vocabulary[used], idf[used])):
             latent[i] = value @ space[place] / np.sqrt((value**2).sum())
         spaces.append(LatentSpace(members, row, (space * idf[used, None]).astype(np.float32), latent.astype(np.float32)))
-    return PassageIndex([ids[i] for i in keep], items, answers, vocabulary, idf, rare, spaces)
+    return PassageIndex([ids[i] for i in keep], items, answers, vocabulary, idf, spaces)
 
 
 def _indexes(docs: DataFrame, benchmark: DataFrame, item_col: str, answer_col: str | None) -> Iterator[PassageIndex]:
