@@ -188,6 +188,14 @@ def test_quality_counts_equal_brute_force(spark, docs, rows, empty):
     assert quality_forest.judge_quality(docs, labels.where("false")).where("kept = base_failed").count() == 0
 
 
+def test_junk_is_rejected_on_held_out_labels(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    judged = quality_forest.judge_quality(docs, labels.where("doc_id % 2 = 0")).where("not base_failed")
+    held = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", "kept").collect()
+    bad, good = ([r.kept for r in held if r.quality == q] for q in (0, 1))
+    assert sum(bad) <= 0.05 * len(bad) and sum(good) >= 0.99 * len(good) > 0
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark, docs, empty, mid_dir):
     found = language_id.document_languages(spark, mid_dir)
     truth = spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang is not null").select("doc_id", "lang")
