@@ -239,6 +239,17 @@ def test_identifiers_are_found_and_learned(spark, empty):
     assert all(set(r.base) <= set(r.spans) for r in rows)
 
 
+def test_known_numbers_are_found_in_another_form(spark):
+    # Invented phone numbers.
+    texts = [(i, f"call +{491701234000 + i} now") for i in range(100)]
+    texts += [(100 + i, f"room {500 + i} is free") for i in range(100)]
+    texts += [(200, "call 491701234007 now"), (201, "or +1 (555) 010-9999")]
+    found = personal_data.find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"))
+    spans = {r.doc_id: [texts[r.doc_id][1][s.start : s.end] for s in r.spans] for r in found.collect()}
+    assert spans[200] == ["491701234007"]
+    assert not any(spans[100 + i] for i in range(100))
+
+
 def test_scores_equal_the_formula_and_beat_the_baseline(docs, rows, empty, spark, mid_dir):
     train = docs.where("doc_id % 2 = 0")
     tokens = {i: [*lowered(text), None] for i, text, *_ in rows}

@@ -4,8 +4,8 @@ Patterns with checks find e-mail addresses, IP addresses, card and phone
 numbers.  These are the seeds.  Words with a digit or an @ are looked at
 together with the word before or after them and their shape; a context whose
 words are mostly seeds is trusted, a word in trusted contexts becomes a seed
-in turn, and so on for a few rounds.  Words that end up trusted without
-matching a pattern are reported too.
+in turn, and so on for a few rounds.  Words that end up trusted are reported
+too where they match no pattern.
 """
 
 from __future__ import annotations
@@ -58,16 +58,19 @@ def _base() -> dict[str, F.Column]:
 
 
 def learn_identifiers(words: DataFrame) -> DataFrame:
-    """Trusted words ``(value, kind)`` that match no form themselves.
+    """Words ``(value, kind)`` that are trusted where no form matches them.
 
     ``words`` holds ``(value, before, kind)`` for every word looked at;
     ``kind`` is null unless a form matched.  A context is a word's shape,
     alone and after a given word.  However often a word stands in a context,
-    it counts once.
+    it counts once.  A word that matches a form in one place is trusted in
+    others only by the contexts it has there, so a piece of a phone number is
+    not taken for one.
     """
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[a-z]+", "a"), "[A-Z]+", "A")
     contexts = F.array(shape, F.concat("before", F.lit(" "), shape))
-    edges = saved(words.select("value", F.explode(contexts).alias("context")).distinct())
+    each = words.select("value", F.explode(contexts).alias("context"), F.col("kind").isNull().alias("loose"))
+    edges = saved(each.groupBy("value", "context").agg(F.max("loose").alias("loose")))
     seeds = words.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("trust"))
     size = edges.groupBy("context").agg(F.count("*").alias("size")).where(F.col("size") >= MIN_WORDS)
     known = saved(seeds)
@@ -82,10 +85,10 @@ def learn_identifiers(words: DataFrame) -> DataFrame:
         )
         # Independent contexts add up: a word is untrusted only if all of them err.
         doubt = F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.999)))))
-        learned = edges.join(taught, "context").groupBy("value", "kind").agg((1 - doubt).alias("trust"))
-        best = learned.groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("best")).select("value", "best.kind", "best.trust")
-        known = saved(seeds.union(best.join(seeds, "value", "left_anti").select("value", "kind", "trust")))
-    return known.join(seeds, "value", "left_anti").where(F.col("trust") >= TRUSTED).select("value", "kind")
+        learned = edges.where("loose").join(taught, "context").groupBy("value", "kind").agg((1 - doubt).alias("trust"))
+        best = saved(learned.groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("best")).select("value", "best.kind", "best.trust"))
+        known = seeds.union(best.join(seeds, "value", "left_anti").select("value", "kind", "trust"))
+    return best.where(F.col("trust") >= TRUSTED).select("value", "kind")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
