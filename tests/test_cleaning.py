@@ -146,17 +146,17 @@ def test_missing_report_from_plan_equals_counted_report(spark, odd_dir):
 
 
 @pytest.mark.parametrize("name,job,sql", SQL_CASES[:2], ids=[c[0] for c in SQL_CASES[:2]])
-def test_order_joins_match_sql_when_salted(spark, mid_dir, name, job, sql, monkeypatch):
+def test_order_joins_match_sql_when_hot_keys_are_split(spark, mid_dir, name, job, sql, monkeypatch):
     from tidyframe.operators import joins
 
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 50)
     assert_same_rows(job(spark, mid_dir), sql, mid_dir)
 
 
-def test_cleaning_is_the_same_when_salted(spark, odd_dir, monkeypatch):
+def test_cleaning_is_the_same_when_hot_keys_are_split(spark, odd_dir, monkeypatch):
     from tidyframe.operators import joins
 
     plain = retail.cleaned_orders(spark, odd_dir).clean
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 50)
     salted = retail.cleaned_orders(spark, odd_dir).clean
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -186,3 +186,63 @@ def test_continuous_streams_pick_up_new_files(spark, odd_dir, scratch):
     batch = sorted(map(tuple, fd.order_feed_upsert(spark, odd_dir, out_dir=os.path.join(scratch, "b")).collect()))
     streamed = fs.read_order_table(spark, os.path.join(scratch, "orders")).select("order_id", *FIELDS)
     assert sorted(map(tuple, streamed.collect())) == batch
+
+
+def test_history_replays_every_moment(spark, scratch):
+    """Made-up orders and changes: ties, deletes, late, repeated and unreadable records."""
+    import datetime as dt
+    import random
+
+    from tidyframe.operators.feed import apply_feed, forward_fill_ordered, state_history
+
+    rng = random.Random(8)
+    day = dt.datetime(2024, 11, 1)
+    orders = spark.createDataFrame(
+        [(i, i % 3 or None, 7, i, day.date()) for i in [*range(8), 3, 3]],
+        "order_id long, customer_id long, product_id long, quantity int, order_date date",
+    )
+    changes = []
+    for i in range(120):
+        op = rng.choice(["insert", "update", "update", "delete"])
+        order = 5 if i % 3 == 0 else rng.randrange(12)
+        given = [rng.choice([None, "4", "x", " 9 "]) if op != "delete" else None for _ in range(3)]
+        changes.append((i, order, op, *given, None, day + dt.timedelta(hours=rng.randrange(12)), day))
+    schema = spark.read.parquet(os.environ["TEST_DATA_DIR"] + "/sf0.001/order_feed.parquet").schema
+    feed = spark.createDataFrame([*changes, changes[4], changes[9]], schema)
+    got = state_history(orders, feed).collect()
+    fields = ["order_id", *FIELDS]
+    for hour in [None, *range(12)]:
+        now = day + dt.timedelta(hours=hour) if hour is not None else None
+        seen = feed.where(feed.changed_at <= now) if now else feed.limit(0)
+        want = {tuple(r[f] for f in fields) for r in apply_feed(orders, seen).collect()}
+        at = now or dt.datetime.min
+        valid = [r for r in got if (r["valid_from"] or dt.datetime.min) <= at and (r["valid_to"] is None or at < r["valid_to"])]
+        assert {tuple(r[f] for f in fields) for r in valid} == want and len(valid) == len(want)
+
+
+def test_history_ends_in_the_current_table(spark, odd_dir, scratch):
+    history = fd.order_history(spark, odd_dir)
+    assert history.columns == ["order_id", "valid_from", "valid_to", *FIELDS]
+    last = history.where("valid_to IS NULL").select("order_id", *FIELDS)
+    table = fd.order_feed_upsert(spark, odd_dir, out_dir=scratch)
+    assert last.exceptAll(table).count() == 0 and table.exceptAll(last).count() == 0
+
+
+def test_changes_turn_the_old_export_into_the_new_one(spark, odd_dir, scratch):
+    old = spark.read.parquet(f"{odd_dir}/shop_orders.parquet")
+    new = fd.order_feed_upsert(spark, odd_dir, out_dir=scratch + "/new")
+    changes = fd.order_export_changes(old, new, out_dir=scratch + "/changes")
+    was = {r["order_id"]: tuple(r) for r in old.collect()}
+    now = {r["order_id"]: tuple(r) for r in new.collect()}
+    ops = {r["order_id"]: r for r in changes.collect()}
+    assert set(ops) == {k for k in was.keys() | now.keys() if was.get(k) != now.get(k)}
+    names = ["order_id", *FIELDS]
+    for key, r in ops.items():
+        assert r["op"] == ("insert" if key not in was else "delete" if key not in now else "update")
+        if r["op"] == "delete":
+            assert [r[f] for f in FIELDS] == [None] * 4
+        else:
+            assert tuple(r[f] for f in names) == now[key]
+        changed = [f for f in sorted(FIELDS) if was[key][names.index(f)] != r[f]] if r["op"] == "update" else []
+        assert r["changed"] == changed
+    assert fd.order_export_changes(old, old, out_dir=scratch + "/same").count() == 0

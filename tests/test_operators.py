@@ -83,36 +83,21 @@ def test_number_rows_is_a_permutation_in_order(spark):
     assert [r["k"] for r in ordered] == sorted(r["k"] for r in got)
 
 
-def test_salted_join_equals_plain_join(spark):
-    from tidyframe.operators.joins import hot_keys, salted_join
+def test_skew_safe_join_equals_plain_join(spark):
+    from tidyframe.operators.joins import hot_keys, skew_safe_join
 
-    # A third of the fact rows share one key; a few have no key or no match.
+    # A third of the fact rows share one key; many have no key, some no match.
     fact = spark.createDataFrame(
-        [(i, 1 if i % 3 == 0 else (None if i % 17 == 0 else i % 50 + 2)) for i in range(6000)], "row long, k long"
+        [(i, 1 if i % 3 == 0 else (None if i % 7 == 0 else i % 50 + 2)) for i in range(6000)], "row long, k long"
     )
-    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 40)], "k long, label string")
-    assert 1 in hot_keys(fact, "k", fraction=1.0)
+    dim = spark.createDataFrame([(k, f"d{k}") for k in [*range(1, 40), 1, None]], "k long, label string")
+    assert {r["k"]: r["_tf_parts"] for r in hot_keys(fact, "k", 500).collect()} == {1: 4, None: 2}
     for how in ("left", "inner"):
         want = sorted(map(tuple, fact.join(dim, "k", how).select("row", "k", "label").collect()), key=str)
-        got = sorted(map(tuple, salted_join(fact, dim, "k", how=how, row_id="row").select("row", "k", "label").collect()), key=str)
-        assert got == want
-
-
-def test_skew_safe_join_takes_both_paths(spark, monkeypatch):
-    from tidyframe.operators import joins
-
-    fact = spark.createDataFrame(
-        [(i, 1 if i % 3 == 0 else (None if i % 17 == 0 else i % 50 + 2)) for i in range(6000)], "row long, k long"
-    )
-    dim = spark.createDataFrame([(k, f"d{k}") for k in range(1, 40)], "k long, label string")
-    want = sorted(map(tuple, fact.join(dim, "k", "left").select("row", "k", "label").collect()), key=str)
-    broadcast = joins.skew_safe_join(fact, dim, "k", row_id="row")
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
-    salted = joins.skew_safe_join(fact, dim, "k", row_id="row")
-    assert "_tf_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
-    for got in (broadcast, salted):
-        assert sorted(map(tuple, got.select("row", "k", "label").collect()), key=str) == want
+        for limit, row_id in ((500, "row"), (10, None), (10_000, "row")):
+            joined = skew_safe_join(fact, dim, "k", how=how, row_id=row_id, rows_per_part=limit)
+            assert joined.columns == ["k", "row", "label"]
+            assert sorted(map(tuple, joined.select("row", "k", "label").collect()), key=str) == want
 
 
 def test_components_on_a_long_chain_and_a_star(spark):

@@ -75,8 +75,8 @@ def test_quarantines_are_the_complement_of_the_loads(spark, odd_dir, scratch):
     [c for c in SQL_CASES if c[0] in ("order_load", "employee_register_load", "employee_quality_summary")],
     ids=lambda c: c if isinstance(c, str) else None,
 )
-def test_loads_match_sql_when_salted(spark, odd_dir, name, job, sql, monkeypatch):
+def test_loads_match_sql_when_hot_keys_are_split(spark, odd_dir, name, job, sql, monkeypatch):
     from tidyframe.operators import joins
 
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 50)
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)

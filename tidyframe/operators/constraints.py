@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidyframe.operators.joins import skew_safe_join
 from tidyframe.operators.ordering import number_rows
@@ -61,9 +62,47 @@ def with_reference_flag(
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null ``fk`` matches no parent key (an anti-join)."""
-    keys = parent.select(F.col(pk).alias("_tf_pk")).where(F.col("_tf_pk").isNotNull())
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_tf_pk"), "left_anti")
+    """Child rows whose non-null ``fk`` matches no parent key."""
+    given = child.where(F.col(fk).isNotNull())
+    return with_reference_flag(given, fk, parent, pk, "_tf_orphan").where("_tf_orphan").select(*child.columns)
+
+
+def number_range(kind: T.DataType) -> tuple[str, str]:
+    """The lowest and highest number that a column type holds, as text."""
+    bits = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}.get(type(kind))
+    if bits:
+        return str(-(2 ** (bits - 1))), str(2 ** (bits - 1) - 1)
+    digits = "9" * (kind.precision - kind.scale) or "0"
+    high = f"{digits}.{'9' * kind.scale}" if kind.scale else digits
+    return f"-{high}", high
+
+
+def overflows(col: str, kind: T.DataType) -> Column:
+    """True when text holds a number outside the range of ``kind``, judged
+    after rounding to its scale, as a cast does.  Null and text that is no
+    number pass."""
+    low, high = number_range(kind)
+    wide = f"decimal(38, {getattr(kind, 'scale', 0)})"
+    exact = f"try_cast(`{col}` AS {wide})"
+    number = f"coalesce(NOT isnan(try_cast(`{col}` AS double)), false)"
+    # A number too long even for the widest decimal has no exact reading.
+    return F.expr(f"{number} AND coalesce({exact} NOT BETWEEN {low} AND {high}, true)")
+
+
+def unreadable_number(col: str) -> Column:
+    """True when non-null text is no number."""
+    return F.expr(f"`{col}` IS NOT NULL AND coalesce(isnan(try_cast(`{col}` AS double)), true)")
+
+
+def overflowing_cells(df: DataFrame, table: str, key: str, kinds: dict[str, T.DataType]) -> DataFrame:
+    """``(table, column, row_id, value)`` for every delivered number text that
+    the declared type of its column cannot hold; repeated rows count once."""
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"), overflows(c, kind).alias("_tf_over"))
+        for c, kind in kinds.items()
+    ])
+    found = df.select(F.col(key).cast("bigint").alias("row_id"), F.inline(cells)).where("_tf_over")
+    return found.select(F.lit(table).alias("table"), "column", "row_id", "value").distinct()
 
 
 def outside_range(col: str, low=None, high=None) -> Column:

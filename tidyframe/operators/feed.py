@@ -118,8 +118,8 @@ def merge_changes(records: DataFrame) -> DataFrame:
     return records.groupBy("order_id").agg(*[F.max(c).alias(c) for c in STATE_COLUMNS])
 
 
-def current_rows(state: DataFrame, keep_deleted: bool = False) -> DataFrame:
-    """The table implied by merged states: keys whose latest change is a
+def current_rows(state: DataFrame, keep_deleted: bool = False, keys: Sequence[str] = ("order_id",)) -> DataFrame:
+    """The table implied by merged states, one per ``keys``: keys whose latest change is a
     delete are gone; each field comes from its latest given value after the
     latest delete."""
     def pick(f: str) -> Column:
@@ -127,7 +127,7 @@ def current_rows(state: DataFrame, keep_deleted: bool = False) -> DataFrame:
         after = dl.isNull() | (F.struct(ch["changed_at"], ch["feed_id"]) > dl)
         return F.when(ch.isNotNull() & after, ch["value"]).cast(FIELD_TYPES[f]).alias(f)
 
-    rows = state.select("order_id", *[pick(f) for f in FIELDS], F.col("last_change")["deleted"].alias("deleted"))
+    rows = state.select(*keys, *[pick(f) for f in FIELDS], F.col("last_change")["deleted"].alias("deleted"))
     return rows if keep_deleted else rows.where(~F.col("deleted")).drop("deleted")
 
 
@@ -144,6 +144,7 @@ def forward_fill_ordered(
     by: str,
     order: Sequence[str],
     num_partitions: int | None = None,
+    following: str | None = None,
 ) -> DataFrame:
     """Carry each column's latest non-null value forward in ``order`` within
     each ``by`` key; leading nulls stay.
@@ -152,6 +153,8 @@ def forward_fill_ordered(
     spans several tasks.  Each task fills its own range, then the last value
     of each earlier range of the same key (a table of at most partitions plus
     keys rows) fills what remains.  Rows must be unique on (key, order).
+    ``following`` names a new column for the first ``order`` value of the key's
+    next row, null in its last one.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -160,15 +163,63 @@ def forward_fill_ordered(
     ranged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
     local = W.partitionBy(_PID, by).orderBy(*order).rowsBetween(W.unboundedPreceding, 0)
     filled = ranged.withColumns({c: F.last(c, ignorenulls=True).over(local) for c in cols})
+    if following:
+        filled = filled.withColumn(following, F.lead(order[0]).over(W.partitionBy(_PID, by).orderBy(*order)))
     # Per range and key: the value at the last row where each column is given.
     tails = ranged.groupBy(_PID, by).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_tf_t_{c}") for c in cols]
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_tf_t_{c}") for c in cols],
+        F.min(order[0]).alias("_tf_head"),
     )
     earlier = W.partitionBy(by).orderBy(_PID).rowsBetween(W.unboundedPreceding, -1)
     carry = tails.select(
-        _PID, by, *[F.last(F.col(f"_tf_t_{c}"), ignorenulls=True).over(earlier).alias(f"_tf_c_{c}") for c in cols]
+        _PID, by,
+        *[F.last(F.col(f"_tf_t_{c}"), ignorenulls=True).over(earlier).alias(f"_tf_c_{c}") for c in cols],
+        F.lead("_tf_head").over(W.partitionBy(by).orderBy(_PID)).alias("_tf_next"),
     )
     out = filled.join(carry, [_PID, by], "inner")
+    if following:
+        out = out.withColumn(following, F.coalesce(following, "_tf_next"))
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_tf_c_{c}")) for c in cols}).drop(
-        _PID, *[f"_tf_c_{c}" for c in cols]
+        _PID, "_tf_next", *[f"_tf_c_{c}" for c in cols]
     )
+
+
+def state_history(table: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every state each key has had: ``(order_id, valid_from, valid_to, fields)``.
+
+    A key's moments are the distinct ``changed_at`` of its changes; its state
+    at one is what :func:`apply_feed` would give with the changes up to then.
+    States are maxima, so the state at a moment is the running maximum of what
+    each moment brought.  Stored rows hold from the beginning (null
+    ``valid_from``) to the key's first moment.  While a key is deleted it has
+    no row; ``valid_to`` is null in a key's last state.
+    """
+    records = base_records(table).unionByName(change_records(feed))
+    moments = (
+        records.withColumn("valid_from", F.col("last_change")["changed_at"])
+        .groupBy("order_id", "valid_from")
+        .agg(*[F.max(c).alias(c) for c in STATE_COLUMNS])
+    )
+    states = forward_fill_ordered(moments, STATE_COLUMNS[1:], "order_id", ["valid_from"], following="valid_to")
+    rows = current_rows(states, keys=["order_id", "valid_from", "valid_to"])
+    stored = F.col("valid_from") == F.lit(BASE_CHANGED_AT).cast("timestamp_ntz")
+    return rows.withColumn("valid_from", F.when(~stored, F.col("valid_from")))
+
+
+def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """What turns ``old`` into ``new``: ``(key, op, columns of new, changed)``.
+
+    Keys are unique in both tables.  ``op`` is ``insert``, ``update`` or
+    ``delete``; ``changed`` names the columns an update changes, in ascending
+    order.  Null equals null.  Rows that are equal in both give nothing.
+    """
+    columns = [c for c in new.columns if c != key]
+    was, now = (df.select(key, F.struct(*columns).alias(name)) for df, name in ((old, "was"), (new, "now")))
+    both = was.join(now, key, "full")
+    differs = F.filter(
+        F.array(*[F.when(~F.col(f"was.{c}").eqNullSafe(F.col(f"now.{c}")), F.lit(c)) for c in sorted(columns)]),
+        lambda c: c.isNotNull(),
+    )
+    op = F.when(F.col("was").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
+    changed = F.when(op == "update", differs).otherwise(F.array().cast("array<string>"))
+    return both.select(key, op.alias("op"), "now.*", changed.alias("changed")).where("op <> 'update' OR size(changed) > 0")

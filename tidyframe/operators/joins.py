@@ -1,12 +1,12 @@
 """Joins that stay balanced when a few keys carry a large share of the rows.
 
-A hot key sends all of its fact rows to one task of a shuffle join.  Here
-hot keys are found first from a seeded sample (a frequent-items sketch, so
-at most ``max_keys`` values reach the driver); the fact rows of a hot key
-are then spread over ``buckets`` salt values by a hash of a row id, and the
-dimension rows of hot keys only are repeated once per salt value.  Every
-fact row still meets exactly the dimension rows it would meet in a plain
-join, and the fact table is read once.
+A hot key sends all of its fact rows to one task of a shuffle join.  The rows
+of every key are counted first, null included.  A key with more rows than one
+task should get is cut into as many parts as it needs: its fact rows are dealt
+over the parts by a hash of a row id, and its dimension rows are repeated once
+per part.  Every fact row still meets exactly the dimension rows it would meet
+in a plain join.  The plan is the same at every size, and Spark broadcasts a
+dimension where its measured bytes allow.
 """
 
 from __future__ import annotations
@@ -14,83 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Fact rows of one key that one task joins.
+ROWS_PER_PART = 1_000_000
+_PART, _PARTS = "_tf_part", "_tf_parts"
 
-_SALT = "_tf_salt"
-# A dimension side with at most this many rows (checked with a bounded
-# count) is broadcast: a broadcast join has no shuffle, so no hot key can
-# overload a task.
-BROADCAST_ROWS = 200_000
 
-
-def is_small(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; counts at most one more."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    share: float = 0.01,
-    fraction: float = 0.05,
-    max_keys: int = 64,
-    seed: int = 17,
-    min_sample: int = 20000,
-) -> list:
-    """Keys holding at least ``share`` of the rows, judged on a seeded sample.
-
-    The sample starts at ``fraction`` of the rows; when that yields fewer
-    than ``min_sample`` keys, one more sample is sized to reach it (the whole
-    table when it is small), so small tables are not judged on a handful of
-    rows.
-    """
-    keys = df.select(key).where(F.col(key).isNotNull())
-    tried = fraction
-    while True:
-        sample = keys.sample(fraction=tried, seed=seed) if tried < 1.0 else keys
-        row = sample.agg(
-            F.count("*").alias("n"),
-            F.expr(f"approx_top_k(`{key}`, {max_keys}, {max(10000, max_keys * 100)})").alias("top"),
-        ).first()
-        n = row["n"] if row else 0
-        if n >= min_sample or tried >= 1.0:
-            break
-        estimate = n / tried if n else 0
-        tried = 1.0 if estimate <= min_sample else min(1.0, 2 * min_sample / estimate)
-    if not n:
-        return []
-    return [t["item"] for t in (row["top"] or []) if t["count"] >= share * n]
-
-
-def salted_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    row_id: str | None = None,
-    hot: list | None = None,
-    buckets: int = 32,
-) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys split over ``buckets`` tasks.
-
-    ``row_id`` names a fact column that varies between rows (a row key) and
-    spreads a hot key's rows; without it a hash of each row's values is
-    used, so the salt is the same on every retry.  ``hot`` may be given,
-    otherwise it is detected with :func:`hot_keys`.  Only inner and left
-    joins are supported.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    hot = hot_keys(fact, key) if hot is None else hot
-    if not hot:
-        return fact.join(dim, key, how)
-    is_hot_fact = F.col(key).isin(hot)
-    spread_by = F.col(row_id) if row_id else F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.withColumn(_SALT, F.when(is_hot_fact, F.pmod(F.xxhash64(spread_by), F.lit(buckets))).otherwise(0))
-    zero = F.lit(0).cast("bigint")
-    salts = F.when(F.col(key).isin(hot), F.sequence(zero, F.lit(buckets - 1).cast("bigint"))).otherwise(F.array(zero))
-    salted_dim = dim.withColumn(_SALT, F.explode(salts))
-    salted_fact = salted_fact.withColumn(_SALT, F.col(_SALT).cast("bigint"))
-    return salted_fact.join(salted_dim, [key, _SALT], how).drop(_SALT)
+def hot_keys(fact: DataFrame, key: str, rows_per_part: int | None = None) -> DataFrame:
+    """``(key, _tf_parts)``: keys with more than ``rows_per_part`` rows and the
+    parts they are cut into.  There is at most one per ``rows_per_part`` rows."""
+    limit = ROWS_PER_PART if rows_per_part is None else rows_per_part
+    counts = fact.groupBy(key).agg(F.count("*").alias("_tf_rows")).where(F.col("_tf_rows") > limit)
+    return counts.select(key, F.ceil(F.col("_tf_rows") / limit).cast("int").alias(_PARTS))
 
 
 def skew_safe_join(
@@ -99,16 +33,25 @@ def skew_safe_join(
     key: str,
     how: str = "left",
     row_id: str | None = None,
-    broadcast_rows: int | None = None,
+    rows_per_part: int | None = None,
 ) -> DataFrame:
-    """Join a fact table to a dimension so that no hot key overloads a task.
+    """``fact.join(dim, key, how)`` so that no key overloads a task.
 
-    A dimension of at most ``broadcast_rows`` rows (default
-    ``BROADCAST_ROWS``, checked with a bounded count) is broadcast.  A
-    larger one is joined with :func:`salted_join`, hot keys detected from a
-    sample of the fact table.
+    ``row_id`` names a fact column that varies between rows of a key; without
+    it a hash of the whole row deals them out, which is the same on every
+    retry.  Only inner and left joins are supported.
     """
-    limit = BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    if is_small(dim, limit):
-        return fact.join(F.broadcast(dim), key, how)
-    return salted_join(fact, dim, key, how=how, row_id=row_id)
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join supports inner and left joins")
+    hot = hot_keys(fact, key, rows_per_part)
+    hot = hot.select(F.col(key).alias("_tf_hot"), _PARTS)
+
+    def with_parts(df: DataFrame) -> DataFrame:
+        # One row per rows_per_part fact rows at most, so this side is always small.
+        joined = df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_tf_hot")), "left")
+        return joined.withColumn(_PARTS, F.coalesce(_PARTS, F.lit(1))).drop("_tf_hot")
+
+    spread_by = F.xxhash64(F.col(row_id)) if row_id else F.xxhash64(*[F.col(c) for c in fact.columns])
+    facts = with_parts(fact).withColumn(_PART, F.pmod(spread_by, F.col(_PARTS)).cast("int")).drop(_PARTS)
+    dims = with_parts(dim).withColumn(_PART, F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1))).drop(_PARTS)
+    return facts.join(dims, [key, _PART], how).drop(_PART)

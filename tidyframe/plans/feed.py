@@ -8,9 +8,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.operators.feed import FIELDS, apply_feed, clean_feed, forward_fill_ordered
-from tidyframe.session import run_dir, spread
-from tidyframe.sources.sinks import write_tables
+from tidyframe.operators.feed import FIELDS, apply_feed, clean_feed, forward_fill_ordered, state_history, table_changes
+from tidyframe.session import job_dir, spread
+from tidyframe.sources.sinks import publish_tables
 from tidyframe.sources.tables import SHOP_ORDERS, read_table
 
 
@@ -32,14 +32,13 @@ def order_feed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     arrival order; re-deliveries change nothing; a rerun writes the same
     table.  The merge is one aggregation per order id with map-side
     combining, so a busy order costs no more than a quiet one per task.
-    Writes ``orders`` under ``out_dir`` (replaced on a rerun) and returns it.
+    Publishes ``orders`` under ``out_dir`` in one step and returns it.
     """
     # Re-sent copies of an order are identical, so they merge to the same
     # state; no separate de-duplication pass is needed.
     orders = read_table(spark, data_dir, "shop_orders")
     merged = apply_feed(orders, spread(read_table(spark, data_dir, "order_feed")))
-    out_dir = out_dir or run_dir(spark, "order_feed_upsert")
-    paths = write_tables({"orders": merged}, out_dir)
+    paths = publish_tables(spark, {"orders": merged}, out_dir or job_dir(spark, "order_feed_upsert"))
     return spark.read.schema(SHOP_ORDERS).parquet(paths["orders"])
 
 
@@ -51,6 +50,26 @@ def order_state_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("feed_id", "order_id", "op", "changed_at", *FIELDS)
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each order has had, with the time it was valid.
+
+    Filtering on ``valid_from`` and ``valid_to`` gives the order table as of
+    any moment; the rows with a null ``valid_to`` are the current table.
+    """
+    return state_history(read_table(spark, data_dir, "shop_orders"), spread(read_table(spark, data_dir, "order_feed")))
+
+
+def order_export_changes(old: DataFrame, new: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """What changed between two full exports of the orders, as inserts, updates
+    and deletes.  Repeated rows of an order count once.  Publishes ``changes``
+    under ``out_dir`` and returns it."""
+    spark = new.sparkSession
+    columns = ["order_id", *FIELDS]
+    changes = table_changes(*(df.select(columns).dropDuplicates(["order_id"]) for df in (old, new)), key="order_id")
+    paths = publish_tables(spark, {"changes": changes}, out_dir or job_dir(spark, "order_export_changes"))
+    return spark.read.parquet(paths["changes"])
+
+
 def late_feed_records(
     spark: SparkSession, data_dir: str, lateness: _dt.timedelta = _dt.timedelta(hours=1)
 ) -> DataFrame:

@@ -54,6 +54,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder under the shared one where every run of ``job`` publishes."""
+    return os.path.join(work_dir(spark), job)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself wrote earlier in this run."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,6 +1,6 @@
 """Readers and writers: declared table schemas, report sinks and database import."""
 
 from tidyframe.sources.tables import SCHEMAS, read_table, table_path
-from tidyframe.sources.sinks import write_tables, read_tables
+from tidyframe.sources.sinks import publish_tables, read_published, read_tables, write_tables
 
-__all__ = ["SCHEMAS", "read_table", "table_path", "write_tables", "read_tables"]
+__all__ = ["SCHEMAS", "read_table", "table_path", "write_tables", "read_tables", "publish_tables", "read_published"]
