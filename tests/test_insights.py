@@ -164,3 +164,54 @@ def test_category_model_beats_majority_on_held_out_rows(spark, mid_dir):
     scored = pred.select((F.col("predicted_category") == F.col("truth")).cast("int").alias("hit")).toPandas()
     majority = test.groupBy("category").count().orderBy(F.desc("count")).first()["count"] / test.count()
     assert scored["hit"].mean() > majority
+
+
+def test_category_accuracy_equals_learning_anew_without_each_row(spark):
+    """Made-up products: shared words, copies, null names and a category with one row."""
+    rows = [("red shoe", "wear"), ("blue shoe", "wear"), ("red shirt", "wear"), ("red phone", "tech"), ("blue phone phone", "tech"),
+            ("phone case", "tech"), ("red shoe", "wear"), ("odd thing", "rare"), (None, "tech"), ("", "wear"), ("case", "wear"), ("case", "tech")]
+
+    def predict(others, name):
+        usable = [(n.split(), c) for n, c in others if n is not None]
+        vocabulary = {w for n, _ in [*others] if n is not None for w in n.split()}
+        scores = []
+        for c in sorted({c for _, c in usable}):
+            words = Counter(w for n, k in usable if k == c for w in n)
+            score = math.log(sum(k == c for _, k in usable) + 1)
+            known = sum(words.values()) + len(vocabulary)
+            score += sum(math.log((words[w] + 1) / known) for w in (name or "").split())
+            scores.append((-round(score, 9), c))
+        return min(scores)[1]
+
+    got = {(r["name_text"], r["category"]): (r["n"], r["predicted"]) for r in mdl.leave_one_out(
+        spark.createDataFrame(rows, "name_text string, category string")).collect()}
+    for i, row in enumerate(rows):
+        assert got[row] == (rows.count(row), predict(rows[:i] + rows[i + 1 :], row[0])), row
+    alone = mdl.leave_one_out(spark.createDataFrame(rows[:1], "name_text string, category string")).collect()
+    assert [r["predicted"] for r in alone] == [None]
+
+
+def test_category_accuracy_beats_always_guessing_the_commonest(spark, odd_dir):
+    rows = mdl.category_imputation_accuracy(spark, odd_dir).collect()
+    assert sum(r["correct"] for r in rows) > max(r["tested"] for r in rows)
+    assert all(r["correct"] <= min(r["tested"], r["predicted"]) for r in rows)
+
+
+def test_stock_cover_counts_recent_sales(spark, odd_dir):
+    import datetime as dt
+
+    from tidyframe.functions.amounts import with_parsed_amounts
+
+    sold = Counter()
+    for r in {tuple(r): r for r in spark.read.parquet(f"{odd_dir}/shop_orders.parquet").collect()}.values():
+        if r["order_date"] and dt.date(2024, 10, 3) <= r["order_date"] <= dt.date(2024, 12, 31) and (r["quantity"] or 0) > 0:
+            sold[r["product_id"]] += r["quantity"]
+    products = with_parsed_amounts(spark.read.parquet(f"{odd_dir}/products.parquet"), {"stock": "stock"}).where("product_id IS NOT NULL")
+    want = Counter((r["product_id"], r["product_name"], r["stock"], sold[r["product_id"]]) for r in products.collect())
+    got = ins.stock_cover(spark, odd_dir).collect()
+    assert Counter(tuple(r)[:4] for r in got) == want
+    for r in got:
+        if r["stock"] is None or r["sold_90d"] == 0:
+            assert r["days_left"] is None
+        else:
+            assert math.isclose(r["days_left"], r["stock"] * 90 / r["sold_90d"])

@@ -23,6 +23,7 @@ SQL_CASES = [
     ("order_quantity_violations", q.order_quantity_violations, q.ORDER_QUANTITY_VIOLATIONS_SQL),
     ("order_orphans", q.order_orphans, q.ORDER_ORPHANS_SQL),
     ("product_catalog_load", q.product_catalog_load, q.PRODUCT_CATALOG_LOAD_SQL),
+    ("product_quarantine", q.product_quarantine, q.PRODUCT_QUARANTINE_SQL),
 ]
 
 
@@ -80,3 +81,70 @@ def test_loads_match_sql_when_hot_keys_are_split(spark, odd_dir, name, job, sql,
 
     monkeypatch.setattr(joins, "ROWS_PER_PART", 50)
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_delivery_load_keeps_what_does_not_fit(spark, scratch):
+    """Made-up deliveries: numbers at and over the limits, junk, nulls and broken rules."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from tidyframe.sources import read_published
+
+    departments = spark.createDataFrame([(1, "a", None)], "dep_id long, dep_name string, dep_location string")
+    salaries = {
+        1: "99999999.99", 2: "100000000.00", 3: "99999999.995", 4: None, 5: "-5", 6: "a lot", 7: "9" * 60, 8: "1200", 9: "NaN", 10: "-100000000",
+    }
+    rows = [(i, f"n{i}", f"e{i}", 30, 1 if i != 8 else 2, salary) for i, salary in salaries.items()]
+    delivery = spark.createDataFrame(rows, "emp_id long, name string, email string, age int, dep_id long, salary string")
+    stamp = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    passing = q.employee_delivery_load(delivery, departments, stamp, out_dir=scratch)
+    assert {r["emp_id"]: r["salary"] for r in passing.collect()} == {1: Decimal("99999999.99"), 4: None}
+    assert {(r["gender"], r["join_date"]) for r in passing.collect()} == {(None, dt.datetime(2024, 1, 1))}
+    quarantine = {r["emp_id"]: r for r in read_published(spark, scratch, "quarantine").collect()}
+    assert {k: r["broken_rules"] for k, r in quarantine.items()} == {
+        2: ["salary_overflow"], 3: ["salary_overflow"], 5: ["salary_negative"], 6: ["salary_unreadable"], 7: ["salary_overflow"],
+        8: ["department_missing"], 9: ["salary_unreadable"], 10: ["salary_overflow"],
+    }
+    assert all(r["salary"] == salaries[k] for k, r in quarantine.items())
+    # A delivery that has join_date keeps its nulls, and a rerun replaces both tables.
+    dated = delivery.where("emp_id = 1").withColumn("join_date", F.lit(None).cast("timestamp_ntz"))
+    assert [r["join_date"] for r in q.employee_delivery_load(dated, departments, stamp, out_dir=scratch).collect()] == [None]
+    assert read_published(spark, scratch, "quarantine").count() == 0
+
+
+def test_overflowing_numbers_at_the_limits(spark):
+    """Made-up values on both sides of each type's range."""
+    employees = spark.createDataFrame(
+        [(1, "99999999.99"), (2, "-99999999.99"), (3, "-100000000.00"), (4, None), (5, "x"), (6, "1" + "0" * 50)], "emp_id long, salary string"
+    )
+    orders = spark.createDataFrame(
+        [(1, "2147483647"), (2, "2147483648"), (2, "2147483648"), (3, "-2147483648"), (4, "-2147483649"), (5, None)], "order_id long, quantity string"
+    )
+    got = sorted(map(tuple, q.overflowing_numbers(employees, orders).collect()))
+    assert got == [
+        ("employees", "salary", 3, "-100000000.00"), ("employees", "salary", 6, "1" + "0" * 50),
+        ("shop_orders", "quantity", 2, "2147483648"), ("shop_orders", "quantity", 4, "-2147483649"),
+    ]
+
+
+def test_all_tables_load_leaves_no_loose_key(spark, odd_dir, scratch):
+    from tidyframe.sources import read_published, read_table
+
+    report = {r["table"]: r for r in q.all_tables_load(spark, odd_dir, out_dir=scratch).collect()}
+    loaded = {name: read_published(spark, scratch, name) for name in report}
+    for name, r in report.items():
+        rows = read_table(spark, odd_dir, name)
+        delivered = rows.select("order_id").distinct().count() if name == "shop_orders" else rows.count()
+        assert (r["delivered"], r["loaded"]) == (delivered, loaded[name].count()) and r["loaded"] + r["failed"] == delivered
+        assert loaded[name].columns == rows.columns
+        quarantine = read_published(spark, scratch, f"{name}_quarantine")
+        assert quarantine.count() == r["failed"] and quarantine.where(F.size("rules") == 0).count() == 0
+    links = [("employees", "dep_id", "departments"), ("shop_orders", "customer_id", "customers"), ("shop_orders", "product_id", "products")]
+    for child, key, parent in links:
+        keys = loaded[child].where(F.col(key).isNotNull())
+        assert keys.join(loaded[parent].select(key), key).count() == keys.count()
+    # Products that arrived without an id get one above every delivered id.
+    largest = read_table(spark, odd_dir, "products").agg(F.max("product_id")).first()[0]
+    new = loaded["products"].where(F.col("product_id") > largest)
+    assert new.count() == read_table(spark, odd_dir, "products").where("product_id IS NULL AND length(product_name) <= 100").count()
+    assert loaded["shop_orders"].where(F.col("product_id") > largest).count() == 0

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidyframe.sources import read_tables, write_tables
+from tidyframe.sources import publish_tables, read_published, read_tables, write_tables
 from tidyframe.sources.tables import EMPLOYEES, append_rows, conform
 
 
@@ -45,3 +45,19 @@ def test_report_tables_round_trip_and_rerun_replaces(spark, scratch):
     csv = write_tables({"summary": a}, os.path.join(scratch, "csv"), fmt="csv")
     back = spark.read.option("header", True).csv(csv["summary"]).orderBy("metric").collect()
     assert [(r["metric"], int(r["value"])) for r in back] == [("x", 1), ("y", 2)]
+
+
+def test_published_tables_change_together(spark, scratch):
+    one, two = spark.range(1), spark.range(2)
+    with pytest.raises(ValueError):
+        read_published(spark, scratch, "a")
+    first = publish_tables(spark, {"a": one, "b": one}, scratch)
+    before = read_published(spark, scratch, "a")
+    broken = two.selectExpr("raise_error('stopped') AS id")
+    with pytest.raises(Exception, match="stopped"):
+        publish_tables(spark, {"a": two, "b": broken}, scratch)
+    assert [read_published(spark, scratch, name).count() for name in "ab"] == [1, 1]
+    publish_tables(spark, {"a": two, "b": two}, scratch)
+    assert [read_published(spark, scratch, name).count() for name in "ab"] == [2, 2]
+    # A reader that opened the version before can finish.
+    assert before.count() == 1 and spark.read.parquet(first["b"]).count() == 1

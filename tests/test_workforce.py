@@ -43,3 +43,30 @@ def test_matches_sql(spark, small_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_report_holds_what_each_analysis_returns(spark, odd_dir, scratch):
+    from tidyframe.sources import read_published
+
+    for _ in range(2):  # a rerun replaces the reports
+        counts = {r["report"]: r["rows"] for r in wf.workforce_report(spark, odd_dir, out_dir=scratch).collect()}
+    assert len(counts) == 8
+    for name, rows in counts.items():
+        report, alone = read_published(spark, scratch, name), getattr(wf, name)(spark, odd_dir)
+        assert report.dtypes == alone.dtypes and rows == alone.count()
+        assert report.exceptAll(alone).count() == 0
+
+
+def test_pay_review_is_an_ordinary_least_squares_fit(spark, odd_dir):
+    import numpy as np
+    import pandas as pd
+
+    rows = wf.employee_profile(spark, odd_dir).select("emp_id", "dep_name", "age", "experience", "salary").toPandas()
+    rows = rows.dropna()
+    rows["salary"] = rows.salary.astype(float)
+    rows = rows[(rows.age >= 18) & (rows.age <= 70) & (rows.salary >= 0)]
+    table = np.column_stack([pd.get_dummies(rows.dep_name).to_numpy(float), rows.age.to_numpy(float), rows.experience.to_numpy(float)])
+    fitted = table @ np.linalg.lstsq(table, rows.salary.to_numpy(), rcond=None)[0]
+    got = {r["emp_id"]: r["expected"] for r in wf.pay_review(spark, odd_dir).collect()}
+    assert got.keys() == set(rows.emp_id)
+    assert np.allclose([got[k] for k in rows.emp_id], fitted, rtol=1e-9)

@@ -77,6 +77,9 @@ def number_range(kind: T.DataType) -> tuple[str, str]:
     return f"-{high}", high
 
 
+_NUMBER = "(try_cast(`{0}` AS double) IS NOT NULL AND NOT isnan(try_cast(`{0}` AS double)))"
+
+
 def overflows(col: str, kind: T.DataType) -> Column:
     """True when text holds a number outside the range of ``kind``, judged
     after rounding to its scale, as a cast does.  Null and text that is no
@@ -84,14 +87,13 @@ def overflows(col: str, kind: T.DataType) -> Column:
     low, high = number_range(kind)
     wide = f"decimal(38, {getattr(kind, 'scale', 0)})"
     exact = f"try_cast(`{col}` AS {wide})"
-    number = f"coalesce(NOT isnan(try_cast(`{col}` AS double)), false)"
     # A number too long even for the widest decimal has no exact reading.
-    return F.expr(f"{number} AND coalesce({exact} NOT BETWEEN {low} AND {high}, true)")
+    return F.expr(f"{_NUMBER.format(col)} AND coalesce({exact} NOT BETWEEN {low} AND {high}, true)")
 
 
 def unreadable_number(col: str) -> Column:
     """True when non-null text is no number."""
-    return F.expr(f"`{col}` IS NOT NULL AND coalesce(isnan(try_cast(`{col}` AS double)), true)")
+    return F.expr(f"`{col}` IS NOT NULL AND NOT {_NUMBER.format(col)}")
 
 
 def overflowing_cells(df: DataFrame, table: str, key: str, kinds: dict[str, T.DataType]) -> DataFrame:
@@ -138,14 +140,15 @@ def rule_counts(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     return agg.select(F.inline(cells))
 
 
-def assign_ids(df: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
-    """Give rows with a null ``key`` new ids above the largest existing one.
+def assign_ids(df: DataFrame, key: str, order: Sequence[str | Column], after: int | None = None) -> DataFrame:
+    """Give rows with a null ``key`` new ids above ``after``, by default the
+    largest existing one.
 
     Rows with a key keep it.  Rows without one are numbered M+1, M+2, ... in
     ``order`` (M the largest key, 0 when there is none) across the whole
     table, without gathering them in one task.
     """
-    largest = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
+    largest = df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar() if after is None else F.lit(after)
     keyed = df.where(F.col(key).isNotNull())
     fresh = number_rows(df.where(F.col(key).isNull()), order, start=largest + 1, out="_tf_new")
     fresh = fresh.withColumn(key, F.col("_tf_new")).drop("_tf_new")

@@ -11,8 +11,9 @@ Products get an id when they arrive without one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidyframe.operators.constraints import (
     assign_ids,
@@ -22,27 +23,34 @@ from tidyframe.operators.constraints import (
     orphans,
     outside_range,
     outside_set,
+    overflowing_cells,
+    overflows,
     overlong_cells,
     repeated_keys,
     repeated_values,
     rule_counts,
     too_long,
+    unreadable_number,
     value_counts,
     with_reference_flag,
 )
-from tidyframe.session import run_dir
-from tidyframe.sources.sinks import write_tables
-from tidyframe.sources.tables import EMPLOYEES, PRODUCTS, SHOP_ORDERS, read_table
+from tidyframe.operators.joins import skew_safe_join
+from tidyframe.session import job_dir, remove_folder, run_dir
+from tidyframe.sources.sinks import publish_tables, write_tables
+from tidyframe.sources.tables import EMPLOYEES, PRODUCTS, SCHEMAS, SHOP_ORDERS, conform, read_table
 
 GENDERS = ["Male", "Female", "Others"]
 AGE_RANGE = (18, 70)
 REQUIRED = ["name", "email", "dep_id"]
 # Declared text widths, in characters.
 WIDTHS = {
+    "departments": {"dep_name": 100, "dep_location": 100},
     "employees": {"name": 100, "email": 100},
     "customers": {"name": 100, "city": 100, "signup_date": 100},
     "products": {"product_name": 100, "category": 100, "price": 50, "stock": 50, "added_date": 100},
 }
+#: Products without an id are numbered in this order, nulls first.
+PRODUCT_ORDER = ["product_name", "category", "price", "stock", "added_date"]
 EMPLOYEE_RULES = [
     "name_null", "email_null", "dep_id_null", "name_too_long", "email_too_long", "email_repeated",
     "gender_off_list", "age_out_of_range", "salary_negative", "department_missing",
@@ -58,12 +66,11 @@ def _dep(spark, data_dir):
     return read_table(spark, data_dir, "departments")
 
 
-def employee_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employees with one boolean column per register rule (true = broken)."""
-    emp = _emp(spark, data_dir)
+def flag_employees(emp: DataFrame, dep: DataFrame) -> DataFrame:
+    """``emp`` with one boolean column per register rule (true = broken)."""
     counts = value_counts(emp, "email", "_tf_copies")
     flagged = emp.join(counts, "email", "left")
-    flagged = with_reference_flag(flagged, "dep_id", _dep(spark, data_dir), "dep_id", "department_missing", row_id="emp_id")
+    flagged = with_reference_flag(flagged, "dep_id", dep, "dep_id", "department_missing", row_id="emp_id")
     flags = {
         "name_null": F.col("name").isNull(),
         "email_null": F.col("email").isNull(),
@@ -75,8 +82,12 @@ def employee_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "age_out_of_range": outside_range("age", *AGE_RANGE),
         "salary_negative": outside_range("salary", low=0),
     }
-    out = flagged.withColumns(flags).drop("_tf_copies")
-    return out.select(*[f.name for f in EMPLOYEES.fields], *EMPLOYEE_RULES)
+    return flagged.withColumns(flags).select(*emp.columns, *EMPLOYEE_RULES)
+
+
+def employee_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with one boolean column per register rule."""
+    return flag_employees(_emp(spark, data_dir), _dep(spark, data_dir))
 
 
 def employee_register_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,6 +139,46 @@ EMPLOYEE_QUALITY_SUMMARY_SQL = _EMPLOYEE_FLAGS_SQL + "\nUNION ALL\n".join(
 )
 
 
+def employee_delivery_load(
+    delivery: DataFrame, departments: DataFrame, loaded_at: Column | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Load a delivery of employees that may leave out declared columns.
+
+    An omitted ``join_date`` is ``loaded_at`` (default: now), other omitted
+    columns are null; delivered nulls stay null.  Numbers may come as text.  A
+    row whose number does not fit its declared type, or is none, fails instead
+    of losing it, and so does one that breaks a rule of the register.
+
+    Publishes ``employees`` and ``quarantine``, which holds failing rows as
+    they were delivered with all their ``broken_rules``.  Returns the former.
+    """
+    spark = delivery.sparkSession
+    numbers = {f.name: f.dataType for f in EMPLOYEES.fields if isinstance(f.dataType, T.NumericType) and f.name in delivery.columns}
+    misfits = {f"{c}_overflow": overflows(c, kind) for c, kind in numbers.items()}
+    misfits |= {f"{c}_unreadable": unreadable_number(c) for c in numbers}
+    # Both riders pass through the loader unchanged: what was delivered, and what did not fit.
+    delivered = delivery.withColumn("delivered", F.struct(*delivery.columns)).withColumn("misfits", broken_rules(misfits))
+    riders = [delivered.schema["delivered"], delivered.schema["misfits"]]
+    typed = conform(delivered, T.StructType([*EMPLOYEES.fields, *riders]), {"join_date": F.localtimestamp() if loaded_at is None else loaded_at})
+    broken = F.concat("misfits", broken_rules({r: F.col(r) for r in EMPLOYEE_RULES}))
+    flagged = flag_employees(typed, departments).withColumn("broken_rules", broken)
+    ok = F.size("broken_rules") == 0
+    tables = {
+        "employees": flagged.where(ok).select(*EMPLOYEES.fieldNames()),
+        "quarantine": flagged.where(~ok).select("delivered.*", "broken_rules"),
+    }
+    paths = publish_tables(spark, tables, out_dir or job_dir(spark, "employee_delivery_load"))
+    return spark.read.schema(EMPLOYEES).parquet(paths["employees"])
+
+
+def overflowing_numbers(employees: DataFrame, orders: DataFrame) -> DataFrame:
+    """``(table, column, row_id, value)`` for delivered salaries and quantities
+    too large for their declared type, negative ones included."""
+    salary, quantity = {"salary": EMPLOYEES["salary"].dataType}, {"quantity": SHOP_ORDERS["quantity"].dataType}
+    found = overflowing_cells(employees, "employees", "emp_id", salary)
+    return found.unionByName(overflowing_cells(orders, "shop_orders", "order_id", quantity))
+
+
 def employee_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees that break at least one register rule, with the rules broken."""
     cols = [f.name for f in EMPLOYEES.fields]
@@ -222,8 +273,8 @@ def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def _overlong_sql() -> str:
     keys = {"employees": "emp_id", "customers": "customer_id", "products": "product_id"}
     parts = []
-    for table, widths in WIDTHS.items():
-        for col, w in widths.items():
+    for table in keys:
+        for col, w in WIDTHS[table].items():
             parts.append(
                 f"SELECT '{table}' AS \"table\", '{col}' AS \"column\", {keys[table]} AS row_id, "
                 f"CAST(length({col}) AS INTEGER) AS length FROM {table} WHERE length({col}) > {w}"
@@ -266,15 +317,19 @@ def _orders_once(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "shop_orders").dropDuplicates(["order_id"])
 
 
-def order_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, one per id, with a boolean column per order rule."""
-    orders = _orders_once(spark, data_dir)
-    customers, products = read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "products")
+def flag_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``orders`` with a boolean column per order rule."""
     orders = with_reference_flag(orders, "customer_id", customers, "customer_id", "customer_missing", row_id="order_id")
     orders = with_reference_flag(orders, "product_id", products, "product_id", "product_missing", row_id="order_id")
     return orders.withColumn("quantity_negative", F.coalesce(F.col("quantity") < 0, F.lit(False)))
 
 
+def order_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, one per id, with a boolean column per order rule."""
+    customers, products = read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "products")
+    return flag_orders(_orders_once(spark, data_dir), customers, products)
+
+
 def order_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load orders into the order table: one row per order id, passing rows to
     ``orders`` and the rest to ``quarantine`` with the rules broken.  Both
@@ -355,8 +410,7 @@ def product_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None
     the largest one, in order of their other columns, so a rerun assigns the
     same ids.  Writes ``products`` and returns it as written."""
     prod = read_table(spark, data_dir, "products")
-    order = [F.col(c).asc_nulls_first() for c in ["product_name", "category", "price", "stock", "added_date"]]
-    keyed = assign_ids(prod, "product_id", order)
+    keyed = assign_ids(prod, "product_id", PRODUCT_ORDER)
     out_dir = out_dir or run_dir(spark, "product_catalog_load")
     paths = write_tables({"products": keyed}, out_dir)
     return spark.read.schema(PRODUCTS).parquet(paths["products"])
@@ -371,3 +425,91 @@ SELECT (SELECT coalesce(max(product_id), 0) FROM products)
        product_name, category, price, stock, added_date
 FROM products WHERE product_id IS NULL
 """
+
+
+def with_width_rules(df: DataFrame, widths: dict[str, int]) -> DataFrame:
+    """``df`` with ``rules``: a name ``<column>_too_long`` per text over its width."""
+    return df.withColumn("rules", broken_rules({f"{c}_too_long": too_long(c, w) for c, w in widths.items()}))
+
+
+def with_product_rules(products: DataFrame) -> DataFrame:
+    """``products`` with the names of the catalogue rules that each row breaks.
+
+    An id on several rows is a fault of every one of them.  Ids are counted
+    once each and joined back, so rows without an id, however many, meet in no task.
+    """
+    repeated = value_counts(products, "product_id", "_tf_copies").where(F.col("_tf_copies") > 1)
+    counted = skew_safe_join(products, repeated, "product_id")
+    own = broken_rules({"product_id_null": F.col("product_id").isNull(), "product_id_repeated": F.col("_tf_copies").isNotNull()})
+    ruled = with_width_rules(counted, WIDTHS["products"])
+    return ruled.select(*products.columns, F.array_sort(F.concat("rules", own)).alias("rules"))
+
+
+def product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that break a rule of the catalogue, with the rules broken, for
+    review before a load."""
+    return with_product_rules(read_table(spark, data_dir, "products")).where(F.size("rules") > 0)
+
+
+PRODUCT_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT p.*, list_sort([x FOR x IN [
+      CASE WHEN length(added_date) > 100 THEN 'added_date_too_long' END,
+      CASE WHEN length(category) > 100 THEN 'category_too_long' END,
+      CASE WHEN length(price) > 50 THEN 'price_too_long' END,
+      CASE WHEN product_id IS NULL THEN 'product_id_null' END,
+      CASE WHEN product_id IN (SELECT product_id FROM products GROUP BY product_id HAVING count(*) > 1) THEN 'product_id_repeated' END,
+      CASE WHEN length(product_name) > 100 THEN 'product_name_too_long' END,
+      CASE WHEN length(stock) > 50 THEN 'stock_too_long' END] IF x IS NOT NULL]) AS rules
+  FROM products p)
+WHERE len(rules) > 0
+"""
+
+
+def all_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all five tables together, parents first.
+
+    A row passes if it breaks no rule of its table, and a key that points at a
+    row that failed counts as unmatched, so every key in the loaded tables
+    finds its row.  Products without an id are numbered upward from the
+    largest delivered one; no order can mean them.  Re-sent orders count once.
+
+    Publishes each table and ``<table>_quarantine`` with the ``rules`` broken,
+    all in one step.  Returns ``(table, delivered, loaded, failed)``.
+    """
+    def judged(flagged: DataFrame, rules: list[str]) -> DataFrame:
+        return flagged.withColumn("rules", broken_rules({r: F.col(r) for r in rules})).drop(*rules)
+
+    # Each table is judged once and kept: its passing rows are the parents of the next.
+    steps = run_dir(spark, "all_tables_load_steps")
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{steps}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{steps}/{name}")
+
+    passing = F.size("rules") == 0
+    tables = {"departments": kept("departments", with_width_rules(_dep(spark, data_dir), WIDTHS["departments"]))}
+    tables["employees"] = judged(flag_employees(_emp(spark, data_dir), tables["departments"].where(passing)), EMPLOYEE_RULES)
+    tables["customers"] = kept("customers", with_width_rules(read_table(spark, data_dir, "customers"), WIDTHS["customers"]))
+    products = with_product_rules(read_table(spark, data_dir, "products"))
+    tables["products"] = kept("products", products.withColumn("rules", F.array_remove("rules", "product_id_null")))
+    flagged = flag_orders(_orders_once(spark, data_dir), *(tables[t].where(passing) for t in ("customers", "products")))
+    tables["shop_orders"] = judged(flagged, ORDER_RULES)
+
+    outputs = {}
+    for name, df in tables.items():
+        df = df if name in ("departments", "customers", "products") else kept(name, df)
+        columns = SCHEMAS[name].fieldNames()
+        outputs[name] = df.where(passing).select(columns)
+        outputs[f"{name}_quarantine"] = df.where(~passing).select(*columns, "rules")
+    largest = tables["products"].agg(F.max("product_id")).first()[0] or 0
+    outputs["products"] = assign_ids(outputs["products"], "product_id", PRODUCT_ORDER, after=largest)
+    paths = publish_tables(spark, outputs, out_dir or job_dir(spark, "all_tables_load"))
+    remove_folder(spark, steps)
+
+    counts = None
+    for name in tables:
+        loaded, failed = (spark.read.parquet(paths[n]).agg(F.count("*").alias("n")) for n in (name, f"{name}_quarantine"))
+        row = loaded.select(F.lit(name).alias("table"), F.col("n").alias("loaded"), failed.select("n").scalar().alias("failed"))
+        counts = row if counts is None else counts.union(row)
+    return counts.select("table", (F.col("loaded") + F.col("failed")).alias("delivered"), "loaded", "failed")

@@ -9,6 +9,9 @@ tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +26,9 @@ from tidyframe.operators.stats import (
     rounded_mean,
 )
 from tidyframe.plans.common import REPORT_DATE, resolve_as_of
-from tidyframe.sources.tables import EMPLOYEES, read_table
+from tidyframe.session import job_dir, remove_folder, run_dir
+from tidyframe.sources.sinks import publish_tables
+from tidyframe.sources.tables import EMPLOYEES, read_table, table_path
 
 EMPLOYEE_COLUMNS = [f.name for f in EMPLOYEES.fields]
 TENURE_VIEW = "employee_tenure"
@@ -519,3 +524,62 @@ def tier_members(spark: SparkSession, data_dir: str, tier: str = "Gold", as_of=R
 
 
 TIER_MEMBERS_SQL = f"SELECT * FROM ({TENURE_VIEW_SQL}) WHERE rnk_tier = 'Gold'"
+
+
+# ---------------------------------------------------------------- whole jobs
+
+
+def workforce_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=REPORT_DATE) -> DataFrame:
+    """Run every analysis of the workforce over one load of the register.
+
+    The register is read once into a copy that all eight reports share, so they
+    agree with each other even while new rows arrive.  Publishes each report
+    as a table of its name, all in one step, and returns ``(report, rows)``.
+    """
+    load = run_dir(spark, "workforce_report_load")
+    for name, table in (("employees", _employees), ("departments", _departments)):
+        table(spark, data_dir).write.parquet(table_path(load, name))
+    reports = {
+        "describe_numeric": describe_numeric(spark, load, as_of=as_of),
+        "department_salary_stats": department_salary_stats(spark, load),
+        "department_headcount": department_headcount(spark, load),
+        "company_top_n": company_top_n(spark, load, as_of=as_of),
+        "department_top_n": department_top_n(spark, load),
+        "above_company_average": above_company_average(spark, load),
+        "salary_diff_from_average": salary_diff_from_average(spark, load, as_of=as_of),
+        "department_payroll": department_payroll(spark, load),
+    }
+    paths = publish_tables(spark, reports, out_dir or job_dir(spark, "workforce_report"))
+    remove_folder(spark, load)
+    counts = [spark.read.parquet(path).agg(F.lit(name).alias("report"), F.count("*").alias("rows")) for name, path in paths.items()]
+    return reduce(DataFrame.union, counts)
+
+
+def pay_review(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """``(emp_id, dep_name, salary, expected)``: the salary that an ordinary
+    least-squares fit expects from department name, age and years of service.
+
+    The fit has a constant per department name and one slope each for age and
+    experience.  Subtracting department means leaves two equations, whose five
+    sums are all that reaches the driver.  Rows without an age, salary or
+    experience, or with one outside the register's ranges, are left out.
+    """
+    profile = employee_profile(spark, data_dir, as_of=as_of)
+    rows = profile.where("age BETWEEN 18 AND 70 AND salary >= 0 AND experience IS NOT NULL")
+    rows = rows.select("emp_id", "dep_name", "salary", F.col("age").cast("long"), F.col("experience").cast("long"))
+    pairs = [("age", "age"), ("age", "experience"), ("experience", "experience"), ("age", "salary"), ("experience", "salary")]
+    sums = rows.groupBy("dep_name").agg(
+        F.count("*").alias("n"),
+        *[F.sum(c).alias(c) for c in ("age", "experience", "salary")],
+        *[F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in pairs],
+    )
+    within = [F.sum(F.col(f"{a}_{b}").cast("double") - F.col(a).cast("double") * F.col(b).cast("double") / F.col("n")) for a, b in pairs]
+    aa, ae, ee, as_, es = (x or 0.0 for x in sums.agg(*within).first())
+    # The shorter solution where age and experience don't vary apart; what it expects is the same.
+    per_year, per_served = (np.linalg.pinv([[aa, ae], [ae, ee]], rcond=1e-9, hermitian=True) @ [as_, es]).tolist()
+    means = sums.select("dep_name", *[(F.col(c) / F.col("n")).cast("double").alias(f"mean_{c}") for c in ("age", "experience")],
+                        (F.col("salary").cast("double") / F.col("n")).alias("mean_salary"))
+    expected = (
+        F.col("mean_salary") + per_year * (F.col("age") - F.col("mean_age")) + per_served * (F.col("experience") - F.col("mean_experience"))
+    )
+    return rows.join(means, "dep_name").select("emp_id", "dep_name", "salary", expected.alias("expected"))
