@@ -2,13 +2,17 @@
 
 Each text stands for the set of its distinct five-word shingles.  Two sets
 whose Jaccard similarity reaches the threshold differ in few elements, and
-how few follows from their sizes.  The space of shingle hashes is cut into as
-many parts as similar sets may differ in elements, so any one part holds the
-same in both with a chance of at least 1/e.  A set signs 64 parts with a hash
-of what it holds there, however large it is, so a pair right at the threshold
-is missed about once in 10^9.  Small sets sign every shingle, which misses none.
-Sets that share too few signatures with all others are dropped early, and only
-the rest is compared, shingle by shingle.
+how few follows from their sizes.  The space of shingle hashes is cut into
+parts that hold up to six shingles of a set, and a set signs 112 parts with a
+hash of what it holds there, however large it is.  Any one part is equal in two
+similar sets with a chance of about a sixth or more, so a pair right at the
+threshold is missed about once in 10^9, while texts with only a passage in
+common rarely meet.  Small sets sign every shingle, which misses none.
+
+Sets that share too few signatures with all others are dropped early, frequent
+signatures are left out where rarer ones suffice, and a set that has too few
+shingles in common with all others together is settled at once.  Only the rest
+is compared, shingle by shingle.
 
 Sizes fall into bands that double.  A set signs for its own band, and also
 for the next one when a similar set could lie there.
@@ -34,9 +38,13 @@ PERCENT = 75
 #: Up to this many shingles every shingle is a part of its own.
 SINGLES = 64
 #: Parts that a larger set signs.
-SIGNED = 64
+SIGNED = 112
+#: Shingles that a part holds of the largest sets of a size band.
+HELD = 6
 #: Accepted chance that a similar pair shares fewer signatures than it is held to.
 MISSED = 1e-9
+#: Signatures that similar sets still share once frequent ones are left out.
+KEPT = 2
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -99,7 +107,7 @@ def signatures(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray,
         band = mix(np.array([top], dtype=np.uint64))
         other = min(top, largest)
         if top > SINGLES:
-            parts = max(1, most_different(top, top, percent))
+            parts = top // HELD
             yield sign_parts(shingles, parts, band[0]), least_shared(n, other, parts, percent)
         else:
             yield mix(shingles ^ band), n - most_different(n, other, percent)
@@ -193,7 +201,7 @@ def _describe(width: int, with_shingles: bool):
 def _able(shared: DataFrame) -> DataFrame:
     """Rows of the sets that share enough signatures to have a similar set."""
     able = shared.groupBy("set", "need").agg(F.count("*").alias("common")).where("common >= need").select("set", "need")
-    return shared.join(able, ["set", "need"]).select("sig", "set", "need", "n", "label")
+    return shared.join(able, ["set", "need"]).select(shared.columns)
 
 
 def _promising(members: DataFrame) -> DataFrame:
@@ -203,6 +211,29 @@ def _promising(members: DataFrame) -> DataFrame:
     return _able(members.join(ends.where("x <> y").select("sig"), "sig"))
 
 
+def _rarest(members: DataFrame) -> DataFrame:
+    """``members`` without the most frequent signatures of each set.
+
+    Similar sets share ``need`` signatures.  The rarest of those is not among
+    the ``need - 1`` most frequent ones of either set, so sets may leave out as
+    many and still meet.  ``KEPT`` more stay, to tell sets that share little.
+    What very many texts have in common, a line or a passage, goes this way.
+    """
+    often = members.groupBy("sig").agg(F.count("*").alias("sets"))
+    order = Window.partitionBy("set", "need").orderBy(F.desc("sets"), "sig")
+    ranked = members.join(often, "sig").withColumn("place", F.row_number().over(order))
+    least = F.least(F.col("need"), F.lit(KEPT))
+    return ranked.where(F.col("place") > F.col("need") - least).select("sig", "set", least.alias("need"), "n", "label")
+
+
+def _held(shingles: DataFrame) -> DataFrame:
+    """``(set, held)``: how many of its shingles each set has in common with any
+    other.  No pair can share more than that."""
+    rows = shingles.select(F.explode("shingles").alias("sig"), "set", F.lit(0).alias("need"), F.lit(0).alias("n"))
+    common = rows.repartition("sig").sortWithinPartitions("sig", "set").mapInArrow(_shared, "sig long, set long, need int, n int")
+    return common.groupBy("set").agg(F.count("*").cast("int").alias("held"))
+
+
 def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """The ``(a, b)`` of ``pairs`` that are similar, shingle by shingle."""
     left = shingles.select(F.col("set").alias("a"), F.col("shingles").alias("left"))
@@ -217,7 +248,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     signed = docs.select("text").mapInArrow(_sign(width, percent), "sig long, set long, need int, n int")
     by_signature = signed.repartition("sig").sortWithinPartitions("sig", "set")
     shared = saved(by_signature.mapInArrow(_shared, "sig long, set long, need int, n int"))
-    members = saved(_promising(_able(shared.withColumn("label", F.col("set")))))
+    members = saved(_promising(_rarest(_able(shared.withColumn("label", F.col("set"))))))
     spent(shared)
 
     wanted = saved(members.select("set").distinct())
@@ -229,6 +260,12 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
         .agg(F.first("shingles").alias("shingles"))
     )
 
+    # Most of what a text shares with no other rules out its similar sets, or all
+    # but smaller ones, whatever else it has in common with very many.
+    before = members
+    members = saved(_promising(members.join(_held(shingles), "set").where(F.col("held") * 100 >= F.col("n") * percent)))
+    spent(before)
+
     # First each set meets only the one it seems to share most with, out of the
     # sets that come first in its signatures.  This links most of what is similar.
     # From then on the first sets of each signature are compared with all others
@@ -243,9 +280,12 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
             members.join(weight, "set")
             .withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= max(tops, 1))
-            .select("sig", F.col("set").alias("top"), F.col("label").alias("top_label"), F.col("n").alias("top_n"))
+            .select("sig", F.col("set").alias("top"), F.col("label").alias("top_label"), F.col("n").alias("top_n"), F.col("held").alias("top_held"))
+        )
+        fits = F.expr(
+            f"label <> top_label AND 100 * least(n, top_n) >= {percent} * greatest(n, top_n)"
+            f" AND {100 + percent} * least(held, top_held) >= {percent} * (n + top_n)"
         )
-        fits = F.expr(f"label <> top_label AND 100 * least(n, top_n) >= {percent} * greatest(n, top_n)")
         met = members.join(firsts, "sig").where(fits).groupBy("set", "top").agg(F.count("*").alias("common"))
         if tops == 0:
             met = met.groupBy("set").agg(F.max(F.struct("common", "top")).alias("best")).select("set", "best.top")
@@ -263,7 +303,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
             members = (
                 members.drop("label")
                 .join(labels.withColumnRenamed("node", "set"), "set", "left")
-                .select("sig", "set", "need", "n", F.coalesce("component", "set").alias("label"))
+                .select("sig", "set", "need", "n", "held", F.coalesce("component", "set").alias("label"))
             )
         members = saved(_promising(members))
         spent(before, firsts)
