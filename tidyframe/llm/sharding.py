@@ -80,7 +80,7 @@ def write_shuffled(
     buckets = max(1, -(-int(total) // bucket_bytes))
     # The row's position in the input keeps repeated rows apart.
     scatter = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
-    scattered = docs.select(scatter.alias("_bucket"), "*").repartition(buckets, "_bucket")
+    scattered = docs.select(scatter.alias("_bucket"), "*").repartitionById(buckets, "_bucket")
     order = [F.col("_bucket"), *(F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int"))]
     schema = spark.createDataFrame([], scattered.schema).withColumn("_place", F.lit(0).cast("bigint")).schema
     shuffled = scattered.sortWithinPartitions(*order).mapInArrow(_shuffle(seed), schema)
@@ -91,8 +91,9 @@ def write_shuffled(
     before = F.sum("n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = counts.select("_bucket", F.coalesce(before, F.lit(0)).alias("start"))
     rows = counts.agg(F.sum("n")).first()[0] or 0
+    # One small row per bucket_bytes of text, so the texts need no second shuffle.
     placed = (
-        written.join(starts, "_bucket")
+        written.join(F.broadcast(starts), "_bucket")
         .withColumn("_at", F.col("start") + F.col("_place"))
         .withColumn("shard", F.expr(f"int(_at * {shards} div {max(rows, 1)})"))
         .withColumn("slot", F.expr(f"_at - (shard * {rows}L + {shards - 1}) div {shards}"))
