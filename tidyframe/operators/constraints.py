@@ -61,10 +61,14 @@ def with_reference_flag(
     return joined.withColumn(out, F.col(fk).isNotNull() & F.col("_tf_hit").isNull()).drop("_tf_hit")
 
 
-def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null ``fk`` matches no parent key."""
+def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, row_id: str | None = None) -> DataFrame:
+    """Child rows whose non-null ``fk`` matches no parent key.
+
+    With ``row_id``, a column that varies between rows, only the columns that
+    the caller selects are read.
+    """
     given = child.where(F.col(fk).isNotNull())
-    return with_reference_flag(given, fk, parent, pk, "_tf_orphan").where("_tf_orphan").select(*child.columns)
+    return with_reference_flag(given, fk, parent, pk, "_tf_orphan", row_id=row_id).where("_tf_orphan").select(*child.columns)
 
 
 def number_range(kind: T.DataType) -> tuple[str, str]:

@@ -248,7 +248,7 @@ SELECT emp_id, gender FROM employees WHERE gender IS NOT NULL AND gender NOT IN
 
 def employee_department_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees pointing at a department that does not exist."""
-    return orphans(_emp(spark, data_dir), "dep_id", _dep(spark, data_dir), "dep_id").select("emp_id", "dep_id")
+    return orphans(_emp(spark, data_dir), "dep_id", _dep(spark, data_dir), "dep_id", "emp_id").select("emp_id", "dep_id")
 
 
 EMPLOYEE_DEPARTMENT_ORPHANS_SQL = """
@@ -387,10 +387,10 @@ def order_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(order_id, column, missing_id)`` for references to a customer or
     product that does not exist, one row per order and column."""
     orders = read_table(spark, data_dir, "shop_orders").select("order_id", "customer_id", "product_id")
-    cust = orphans(orders, "customer_id", read_table(spark, data_dir, "customers"), "customer_id").select(
+    cust = orphans(orders, "customer_id", read_table(spark, data_dir, "customers"), "customer_id", "order_id").select(
         "order_id", F.lit("customer_id").alias("column"), F.col("customer_id").alias("missing_id")
     )
-    prod = orphans(orders, "product_id", read_table(spark, data_dir, "products"), "product_id").select(
+    prod = orphans(orders, "product_id", read_table(spark, data_dir, "products"), "product_id", "order_id").select(
         "order_id", F.lit("product_id").alias("column"), F.col("product_id").alias("missing_id")
     )
     return cust.unionByName(prod).dropDuplicates(["order_id", "column"])
