@@ -74,7 +74,7 @@ def _union_find(pairs):
 
 
 def test_duplicates_and_clusters_brute_force(spark, odd_dir):
-    keys = ins._customer_keys(spark, odd_dir).collect()
+    keys = ins._customer_keys(spark.read.parquet(f"{odd_dir}/customers.parquet")).collect()
     full = defaultdict(list)
     for r in keys:
         if r["name_key"] and r["city_key"] and r["day_key"]:
