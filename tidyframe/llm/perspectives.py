@@ -11,7 +11,7 @@ holds a whole one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyframe.llm.storage import read_corpus
@@ -21,6 +21,12 @@ TURNS = 256
 NARRATOR = "system"
 
 
+def escape_marks(text: Column) -> Column:
+    """``text`` with one more backslash inside every ``<|`` and ``|>``, so that
+    only real turns have marks; taking one away again gives ``text`` back."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conv_col: str = "conv_id",
@@ -36,7 +42,8 @@ def rotate_perspectives(
     ``<|assistant|>text<|end|>`` or ``<|user name=...|>text<|end|>``; the
     narrator's as ``<|system|>``.  ``learned`` lists the stretches to learn
     from, as ``(start, end)`` in characters: the participant's texts with
-    their end marks.
+    their end marks.  Marks inside texts and names are escaped
+    (:func:`escape_marks`), so nobody can write a turn for someone else.
 
     A part holds the turns whose numbers share a multiple of ``part_turns``.
     Turns with the same number are ordered by speaker and text; repeated rows
@@ -67,13 +74,16 @@ def rotate_perspectives(
     each = parts.join(speakers, F.col("conv").eqNullSafe(F.col("of"))).drop("of")
     rendered = each.withColumn(
         "pieces",
-        F.expr(
-            f"""transform(said, s -> struct(
-                CASE WHEN s.speaker = perspective THEN '<|assistant|>'
-                     WHEN s.speaker = '{NARRATOR}' THEN '<|system|>'
-                     ELSE concat('<|user name=', s.speaker, '|>') END AS head,
-                concat(s.text, '<|end|>') AS body,
-                s.speaker = perspective AS own))"""
+        F.transform(
+            "said",
+            lambda s: F.struct(
+                F.when(s.speaker == F.col("perspective"), "<|assistant|>")
+                .when(s.speaker == NARRATOR, "<|system|>")
+                .otherwise(F.concat(F.lit("<|user name="), escape_marks(s.speaker), F.lit("|>")))
+                .alias("head"),
+                F.concat(escape_marks(s.text), F.lit("<|end|>")).alias("body"),
+                (s.speaker == F.col("perspective")).alias("own"),
+            ),
         ),
     )
     # One pass carries the position reached and the stretches found so far.
