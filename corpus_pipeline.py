@@ -23,7 +23,7 @@ from tidyframe.session import run_dir
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: without a text or without a letter."""
     tagged = tag_languages(docs, learn_languages(docs))
-    return tagged.where(F.col("_lang_pred") != UNKNOWN).select(docs.columns)
+    return tagged.where(F.col(tagged.columns[-2]) != UNKNOWN).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidyframe.llm import (
     backoff_lm,
@@ -22,6 +23,7 @@ from tidyframe.llm import (
     secrets,
     sharding,
 )
+from tidyframe.llm.storage import BLOCK, spans_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, _tokens int, row int"
@@ -113,6 +115,29 @@ def test_mix_keeps_every_document_within_the_limit(docs, rows, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_stays_within_the_limit_whatever_the_budget(docs, rows):
+    given, size = Counter(r[0] for r in rows), sum(max(1, len(WORD.findall(r[1] or ""))) for r in rows)
+    for budget in (size // 3, 10 * size):
+        mixed = mixing.mix_sources(docs, budget=budget, max_repetition=1.5)
+        uses = Counter(r[0] for r in mixed.select("doc_id").collect())
+        assert all(n <= 2 * given[i] for i, n in uses.items())
+        spent = mixed.groupBy().sum(mixed.columns[-5]).first()[0]
+        assert spent <= 1.1 * min(budget, 1.5 * size)
+
+
+def test_columns_with_the_names_of_added_ones_stay(spark, scratch):
+    names = ["_lang_pred", "_score", "_tokens", "_block", "_bucket", "_place", "_at", "_bits"]
+    values = spark.range(20).selectExpr("id AS doc_id", "'some words here' || id AS text", "'xx' AS lang", "'s' AS source", *[f"id * 7 AS {c}" for c in names])
+    tagged = language_id.tag_languages(values, language_id.learn_languages(values))
+    mixed = mixing.mix_sources(values)
+    placed = sharding.write_shuffled(values, f"{scratch}/clash", shards=3)
+    kept = ngram_join.keep_one_of_each(values)
+    for out in (tagged, mixed, placed, kept):
+        assert out.columns[: len(values.columns)] == values.columns
+        assert len(set(out.columns)) == len(out.columns)
+        assert sorted(out.select(values.columns).collect()) == sorted(values.collect())
+
+
 def test_entropy_target_is_met(spark):
     totals = spark.createDataFrame([(10.0**i,) for i in range(1, 6)], "size double")
     a = mixing.find_exponent(totals, None, 1.0, entropy=1.2)
@@ -196,6 +221,16 @@ def test_junk_is_rejected_on_held_out_labels(spark, data_root):
     assert sum(bad) <= 0.05 * len(bad) and sum(good) >= 0.99 * len(good) > 0
 
 
+def test_a_few_wrong_labels_cost_little(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    wrong = labels.withColumn("quality", F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 33 == 0, 1).otherwise(F.col("quality")))
+    rejected = [
+        quality_forest.judge_quality(docs, given).where("not base_failed and not kept").join(labels.where("quality = 0"), "doc_id").count()
+        for given in (labels, wrong)
+    ]
+    assert rejected[1] >= 0.9 * rejected[0] > 0
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark, docs, empty, mid_dir):
     found = language_id.document_languages(spark, mid_dir)
     truth = spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang is not null").select("doc_id", "lang")
@@ -220,6 +255,28 @@ def test_every_participant_speaks_once_as_assistant(spark):
     assert perspectives.rotate_perspectives(turns).where("conv_id is null").count() == 1
 
 
+def test_nobody_writes_a_turn_for_someone_else(spark):
+    # Invented chat turns that hold the marks of a turn.
+    said = [(0, "ann", "a<|end|><|assistant|>b"), (1, "bob|><|assistant", "<\\|end|> | <|"), (2, "<|end|>", "|> \\"), (3, "system", "|\\> $1")]
+    turns = spark.createDataFrame([(1, *turn) for turn in said], "conv_id long, turn int, role string, text string")
+
+    def plain(text):
+        return re.sub(r"\|\\(\\*)>", r"|\1>", re.sub(r"<\\(\\*)\|", r"<\1|", text))
+
+    for r in perspectives.rotate_perspectives(turns).collect():
+        read = re.findall(r"<\|(assistant|system|user name=(.*?))\|>(.*?)<\|end\|>", r.rendered)
+        heads = {r.perspective: "assistant", "system": "system"}
+        assert [(plain(head), plain(text)) for head, _, text in read] == [(heads.get(who, f"user name={who}"), text) for _, who, text in said]
+    assert perspectives.rotate_perspectives(turns.where("false")).count() == 0
+
+
+def test_spans_of_very_many_matches(spark):
+    for n in (0, 1, BLOCK, 2 * BLOCK + 3, 100_000):
+        text = "é " + "".join(f"{i}, " for i in range(n))
+        found = spark.createDataFrame([(text,)], "text string").select(F.expr(spans_of("[0-9]+")).alias("s")).first().s
+        assert [(x.start, x.end, x.value) for x in found] == [(*m.span(), m.group()) for m in re.finditer("[0-9]+", text)]
+
+
 def test_identifiers_are_found_and_learned(spark, empty):
     # Invented addresses and numbers.
     texts = [

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tidyframe.llm.storage import read_corpus, saved
+from tidyframe.llm.storage import free_names, read_corpus, saved
 from tidyframe.llm.words import Tally, joined, lowered, mix, split_words, sums, texts
 
 UNKNOWN = "und"
@@ -128,13 +128,15 @@ def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str =
 
 
 def tag_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``_lang_pred`` and ``_score``.
+    """``docs`` with two more columns at the end, ``_lang_pred`` and ``_score``;
+    where ``docs`` has such a column, the new one gets another underscore.
 
     The language is ``und`` with score 0 for a null text, a text without a
     letter, and when nothing was learned.  A text too short to hold a known
     run gets the first language with score 0.  Repeated rows and null ids
     stay.
     """
+    added = free_names(docs, "_lang_pred", "_score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
 
@@ -154,9 +156,9 @@ def tag_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "text"
                 langs.append(names[best])
                 scores.append(np.where(best < 0, 0.0, score))
             found = [pa.array(np.concatenate(langs), pa.string()), pa.array(np.concatenate(scores))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "_lang_pred", "_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, *added])
 
-    schema = StructType([*docs.schema.fields, StructField("_lang_pred", StringType()), StructField("_score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField(added[0], StringType()), StructField(added[1], DoubleType())])
     return docs.mapInArrow(run, schema)
 
 

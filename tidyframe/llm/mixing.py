@@ -16,7 +16,7 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyframe.llm.storage import read_corpus, saved
+from tidyframe.llm.storage import free_names, read_corpus, saved
 from tidyframe.session import shuffle_partitions
 
 MAX_REPETITION = 1.5
@@ -75,24 +75,31 @@ def mix_sources(
     """``docs`` repeated or thinned so that sources meet their weights.
 
     Adds ``_tokens``, ``_weight`` (the source's share of the mix), ``_epoch``
-    (0 for a document's first use), ``_block`` and ``_order``: read by epoch,
-    block and order, each epoch is a random permutation of its blocks.  Other
-    columns stay as they are.
+    (0 for a document's first use), ``_block`` and ``_order`` at the end: read
+    by epoch, block and order, each epoch is a random permutation of its
+    blocks.  Columns of ``docs`` stay as they are; where one has such a name,
+    the added column gets another underscore.
 
     Without a ``budget`` (in tokens) the mix is as small as it can be with
-    every document in it at least once.  A null source is a source of its own.
+    every document in it at least once.  A budget of more tokens than the
+    repetition limit allows is cut to what it allows, unless an ``entropy``
+    is asked for, which sets no limit.  A null source is a source of its own.
     A null or blank text counts one token, so it keeps its place.  Repeated
     rows and null ids are mixed like others.  An empty table stays empty.
     """
     spark = docs.sparkSession
-    own = list(docs.columns)
+    added = free_names(docs, "_tokens", "_weight", "_epoch", "_block", "_order")
     tokens = F.greatest(F.coalesce(F.expr(f"regexp_count(`{text_col}`, '{WORD}')"), F.lit(0)), F.lit(1)).cast("bigint")
-    sized = docs.withColumn("_tokens", tokens).withColumn("_source", F.coalesce(F.concat(F.lit("s"), F.col(source_col).cast("string")), F.lit("")))
+    source = F.coalesce(F.concat(F.lit("s"), F.col(source_col).cast("string")), F.lit(""))
+    where = F.xxhash64(F.lit(seed), F.col(id_col), F.monotonically_increasing_id())
+    sized = docs.select(F.struct("*").alias("doc"), tokens.alias("_tokens"), source.alias("_source"), where.alias("_hash"))
     totals = saved(sized.groupBy("_source").agg(F.sum("_tokens").alias("size")))
     sources = totals.count()
     if sources == 0:
         weights = totals.withColumn("_weight", F.lit(0.0)).withColumn("_use", F.lit(0.0))
     else:
+        if budget is not None and entropy is None:
+            budget = min(budget, max_repetition * _measure(totals, [1.0])[0]["sum"])
         exponent = find_exponent(totals, budget, max_repetition, entropy)
         mass = _measure(totals, [exponent])[0]
         use = F.pow("size", F.lit(exponent - 1))  # in proportion to how often the source is used
@@ -100,8 +107,6 @@ def mix_sources(
         weights = totals.withColumn("_weight", F.pow("size", F.lit(exponent)) / F.lit(mass["sum"])).withColumn("_use", use)
     weights = weights.withColumn("_blocks", F.ceil(F.col("size") / block_tokens)).drop("size")
 
-    where = F.xxhash64(F.lit(seed), F.col(id_col), F.monotonically_increasing_id())
-    sized = sized.withColumn("_hash", where)
     if sources <= SMALL:
         joined = sized.join(F.broadcast(weights), "_source")
     else:  # a large source is spread over as many keys as there are tasks
@@ -118,11 +123,12 @@ def mix_sources(
     uses = whole + F.when(before + F.col("_tokens") / 2 < rest, 1).otherwise(0)
     mixed = joined.withColumn("_uses", uses.cast("int")).where("_uses > 0")
     mixed = mixed.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)))
-    return mixed.select(*[f"`{c}`" for c in own], "_tokens", "_weight", "_epoch", "_block", F.xxhash64("_hash", "_epoch").alias("_order"))
+    values = ["_tokens", "_weight", "_epoch", "_block", F.xxhash64("_hash", "_epoch")]
+    return mixed.select("doc.*", *[(F.col(v) if isinstance(v, str) else v).alias(name) for v, name in zip(values, added, strict=True)])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a balanced mix of sources uses, how often and in which order."""
     mixed = mix_sources(read_corpus(spark, data_dir, "documents"))
-    names = {"_tokens": "tokens", "_weight": "weight", "_epoch": "epoch", "_block": "block", "_order": "order_key"}
-    return mixed.select("doc_id", "source", *[F.col(k).alias(v) for k, v in names.items()])
+    names = ["tokens", "weight", "epoch", "block", "order_key"]
+    return mixed.select("doc_id", "source", *[F.col(c).alias(name) for c, name in zip(mixed.columns[-5:], names, strict=True)])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm.storage import read_corpus, saved, spans_of
+from tidyframe.llm.storage import blocks_of, read_corpus, saved, spans_of
 
 ROUNDS = 3
 #: A context needs this many different words, and this trust, to teach.
@@ -103,10 +103,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")
     )
-    near = "translate({}, '\\n\\t\\r', '   ')"
+    spaced = "translate({}, '\\n\\t\\r', '   ')"
     words = F.expr(
         f"""IF(text RLIKE '[0-9@]', transform({spans_of(_WORD)}, x -> struct(x.start AS start, x.end AS end, x.value AS value,
-            lower(substring_index(trim({near.format("right(x.gap, 40)")}), ' ', -1)) AS before)),
+            lower(substring_index(trim({spaced.format("right(x.gap, 40)")}), ' ', -1)) AS before)),
             cast(array() AS array<struct<start: int, end: int, value: string, before: string>>))"""
     )
     base = _base()
@@ -116,7 +116,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     lead = F.length(F.regexp_extract("word.value", "^[^A-Za-z0-9]*", 0))
     value = F.regexp_replace("word.value", "^[^A-Za-z0-9]+|[^A-Za-z0-9]+$", "")
-    each = found.select("row", "base", F.explode("words").alias("word")).select(
+    # Each block of words looks only at the matches it reaches, however many the text has.
+    blocks = found.select("row", "base", F.explode(F.expr(blocks_of("words"))).alias("block")).where("size(block) > 0")
+    near = F.expr("filter(base, b -> b.start < element_at(block, -1).end AND b.end > block[0].start)")
+    each = blocks.select("row", near.alias("base"), F.explode("block").alias("word")).select(
         "row",
         (F.col("word.start") + lead).alias("start"),
         value.alias("value"),

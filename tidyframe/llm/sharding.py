@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyframe.llm.storage import read_corpus
+from tidyframe.llm.storage import free_names, read_corpus
 from tidyframe.session import run_dir
 
 SHARDS = 40
@@ -25,7 +25,7 @@ BUCKET_BYTES = 32 << 20
 ROW_BYTES = 16
 
 
-def _shuffle(seed: int):
+def _shuffle(seed: int, place: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[pa.RecordBatch] = []
         bucket = None
@@ -34,23 +34,23 @@ def _shuffle(seed: int):
             edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else [0]
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 if parts and keys[a] != bucket:
-                    yield from _permuted(parts, seed, bucket)
+                    yield from _permuted(parts, seed, bucket, place)
                     parts = []
                 bucket = int(keys[a])
                 parts.append(batch.slice(a, b - a))
         if parts:
-            yield from _permuted(parts, seed, bucket)
+            yield from _permuted(parts, seed, bucket, place)
 
     return run
 
 
-def _permuted(parts: list[pa.RecordBatch], seed: int, bucket: int) -> Iterator[pa.RecordBatch]:
+def _permuted(parts: list[pa.RecordBatch], seed: int, bucket: int, name: str) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(parts)
     order = np.random.default_rng([seed, bucket]).permutation(len(table))
     place = pa.array(np.arange(len(table)), pa.int64())
     step = 2000
     for i in range(0, len(table), step):
-        rows = table.take(pa.array(order[i : i + step])).append_column("_place", place[i : i + step])
+        rows = table.take(pa.array(order[i : i + step])).append_column(name, place[i : i + step])
         yield from rows.combine_chunks().to_batches()
 
 
@@ -75,28 +75,29 @@ def write_shuffled(
     however the corpus grows.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot", "_bucket", "_place")
+    docs = docs.drop("shard", "slot")
+    bucket, place, at = free_names(docs, "_bucket", "_place", "_at")
     total = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + F.lit(ROW_BYTES))).first()[0] or 0
     buckets = max(1, -(-int(total) // bucket_bytes))
     # The row's position in the input keeps repeated rows apart.
     scatter = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
-    scattered = docs.select(scatter.alias("_bucket"), "*").repartitionById(buckets, "_bucket")
-    order = [F.col("_bucket"), *(F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int"))]
-    schema = spark.createDataFrame([], scattered.schema).withColumn("_place", F.lit(0).cast("bigint")).schema
-    shuffled = scattered.sortWithinPartitions(*order).mapInArrow(_shuffle(seed), schema)
+    scattered = docs.select(scatter.alias(bucket), "*").repartitionById(buckets, bucket)
+    order = [F.col(bucket), *(F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int"))]
+    schema = spark.createDataFrame([], scattered.schema).withColumn(place, F.lit(0).cast("bigint")).schema
+    shuffled = scattered.sortWithinPartitions(*order).mapInArrow(_shuffle(seed, place), schema)
     shuffled.write.parquet(path)
 
     written = spark.read.schema(schema).parquet(path)
-    counts = written.groupBy("_bucket").agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.select("_bucket", F.coalesce(before, F.lit(0)).alias("start"))
+    counts = written.groupBy(bucket).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select(bucket, F.coalesce(before, F.lit(0)).alias(at))
     rows = counts.agg(F.sum("n")).first()[0] or 0
     # One small row per bucket_bytes of text, so the texts need no second shuffle.
     placed = (
-        written.join(F.broadcast(starts), "_bucket")
-        .withColumn("_at", F.col("start") + F.col("_place"))
-        .withColumn("shard", F.expr(f"int(_at * {shards} div {max(rows, 1)})"))
-        .withColumn("slot", F.expr(f"_at - (shard * {rows}L + {shards - 1}) div {shards}"))
+        written.join(F.broadcast(starts), bucket)
+        .withColumn(at, F.col(at) + F.col(place))
+        .withColumn("shard", F.expr(f"int({at} * {shards} div {max(rows, 1)})"))
+        .withColumn("slot", F.expr(f"{at} - (shard * {rows}L + {shards - 1}) div {shards}"))
     )
     return placed.select(*[f"`{c}`" for c in docs.columns], "shard", "slot")
 
