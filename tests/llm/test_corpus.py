@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -321,6 +322,49 @@ def test_scores_equal_the_formula_and_beat_the_baseline(docs, rows, empty, spark
     assert held[0] > held[1]
 
 
+def backed_off(texts, order=3):
+    """Scores any text by the recursive definition of the model learned from ``texts``."""
+    count = Counter(tuple(t[i : i + n]) for t in texts for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    total, size = sum(map(len, texts)), len({w for t in texts for w in t})
+    known = {g: n for g, n in count.items() if len(g) == 1 or n > 1}
+    arcs: dict[tuple, list] = {}
+    for g in known:
+        arcs.setdefault(g[:-1], []).append(g[-1])
+
+    def chance(past, word):
+        if not past:
+            return (count[word,] + 1) / (total + size + 1)
+        if (*past, word) in known:
+            return (count[*past, word] - 0.75) / count[past]
+        return fallback(past) * chance(past[1:], word)
+
+    @lru_cache(None)
+    def fallback(past):
+        own, shorter = (sum(chance(p, w) for w in arcs.get(past, [])) for p in (past, past[1:]))
+        return max(1 - own, 1e-4) / max(1 - shorter, 1e-4)
+
+    return lambda t: sum(math.log10(chance(tuple(t[max(0, i - order + 1) : i]), t[i])) for i in range(len(t)))
+
+
+def test_model_scores_equal_the_definition_at_any_border(spark):
+    rng = random.Random(8)
+    words = sentence(rng, 25)
+    texts = [" ".join(rng.choices(words, range(1, 26), k=rng.choice([0, 1, 2, 60]))) for _ in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
+    train = docs.where("doc_id < 40")
+    true = backed_off([[*lowered(t), None] for t in texts[:40]])
+    for busy in (0, 0.004, 2):  # all states broadcast, some, none
+        for r in backoff_lm.score(docs, backoff_lm.learn(train, busy=busy)).collect():
+            assert r.score == pytest.approx(true([*lowered(texts[r.doc_id] if r.doc_id < 99 else ""), None]))
+
+
+def test_unrelated_texts_remove_no_ngram(spark):
+    docs = spark.createDataFrame([(i, "one two three four") for i in range(2)], "doc_id long, text string")
+    others = spark.createDataFrame([(i, " ".join(f"w{i}x{j % 900}" for j in range(2000))) for i in range(100)], "doc_id long, text string")
+    alone, among = ({r.key for r in backoff_lm.learn(rows).table.collect()} for rows in (docs, docs.union(others)))
+    assert len(alone) == 5 + 4 + 3 and alone < among
+
+
 def test_made_up_tokens_are_told_from_long_words(spark, empty):
     rng = random.Random(2)
     texts, expected = [], set()
