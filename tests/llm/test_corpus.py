@@ -379,6 +379,26 @@ def test_made_up_tokens_are_told_from_long_words(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_short_secrets_are_judged_by_held_out_findings(spark):
+    rng = random.Random(6)
+    plain = sentence(rng, 60)
+    signs = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    texts, true = [], {}
+    for i in range(400):  # invented passwords, and words in their place
+        secret = i % 2 == 0
+        value = "".join(rng.choices(signs, k=rng.randint(10, 14))) + "&3" if secret else "".join(rng.choices(plain, k=2))
+        lead, end = rng.choice([('password = "', '"'), ("PASSWORD: ", ""), ("db_secret='", "'"), ("a_long_prefix_of_api_key=", "")])
+        text = f"é {' '.join(rng.choices(plain, k=20))} {lead}"
+        true[i] = len(text), len(text) + len(value), secret
+        texts.append((i, f"{text}{value}{end} {' '.join(rng.choices(plain, k=20))}", "s"))
+    found = secrets.find_candidates(spark.createDataFrame(texts, "doc_id long, text string, source string")).cache()
+    assert {r.id: (r.start, r.end) for r in found.collect()} == {i: t[:2] for i, t in true.items()}
+    reviewed = spark.createDataFrame([(i, float(t[2])) for i, t in true.items() if i % 4 < 2], "id long, label double")
+    held = spark.createDataFrame([t for t in texts if t[0] % 4 > 1], "doc_id long, text string, source string")
+    judged = secrets.find_secrets(held, found.join(reviewed, "id")).collect()
+    assert len(judged) == 200 and sum(r.is_secret == true[r.doc_id][2] for r in judged) >= 190
+
+
 def test_held_out_rows_follow_the_checksum(docs):
     for r in docs.where("doc_id is not null").select("doc_id", language_id.held_out().alias("h"), backoff_lm.held_out().alias("k")).collect():
         code = zlib.crc32(str(r.doc_id).encode())
