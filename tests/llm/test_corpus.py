@@ -214,6 +214,15 @@ def test_quality_counts_equal_brute_force(spark, docs, rows, empty):
     assert quality_forest.judge_quality(docs, labels.where("false")).where("kept = base_failed").count() == 0
 
 
+def test_every_labelled_text_shapes_the_forest(spark):
+    counts = {c: F.lit(0 if c == "n_repeat_words" else 100).cast("long") for c in quality_forest.COUNTS}
+    # Among many alike, three texts hold the most symbols, capitals and digits.
+    odd = {c: F.when(F.col("id") == i, 90).otherwise(1).cast("long") for i, c in ((7, "n_symbols"), (20_000, "n_capitals"), (49_999, "n_digits"))}
+    measured = spark.range(50_000).select("id", *[(counts | odd)[c].alias(c) for c in quality_forest.COUNTS])
+    forest = quality_forest.fit_forest(measured, measured.select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")))
+    assert [round(100 * forest.high[i]) for i in (2, 5, 6)] == [90, 90, 90]
+
+
 def test_junk_is_rejected_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     judged = quality_forest.judge_quality(docs, labels.where("doc_id % 2 = 0")).where("not base_failed")

@@ -6,6 +6,10 @@ judges the rest by how far each statistic lies outside the range beyond which
 nearly all labelled texts are bad, so that ordinary long or short texts don't look odd.  Random
 splits isolate an unusual text after few steps, so a short path marks an
 anomaly.  How short is too short is set on labelled texts.
+
+Ranges, trees and threshold come from every labelled text.  Each is a matter of
+counts, smallest and largest values, which Spark gathers over all of them, so
+only as many rows as there are different values or tree nodes reach the driver.
 """
 
 from __future__ import annotations
@@ -18,16 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyframe.llm.storage import read_corpus, saved
+from tidyframe.llm.storage import read_corpus, saved, spent
 from tidyframe.llm.words import CHUNK_BYTES, SPACE, Texts, mix, split_words, sums, texts, windows
 
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 30
-#: At most this many labelled rows fit the forest and its threshold.
-SAMPLE = 20_000
 TREES = 100
+#: A labelled text grows as many trees as it takes to give each this many rows,
+#: and one at least.
 TREE_ROWS = 256
+DEPTH = 8
 #: Share of texts labelled good among the labelled ones that the threshold rejects.
 MAX_WRONG = 0.1
 
@@ -103,7 +108,13 @@ def rates(counts: np.ndarray) -> np.ndarray:
     """The statistics that the forest judges by: sizes on a log scale, and shares."""
     words, chars, symbols, lines, repeats, capitals, digits, size = counts.astype(np.float64).T
     some = np.maximum(words, 1)
-    return np.stack([np.log1p(words), chars / some, symbols / some, np.log1p(lines), repeats / some, capitals / some, digits / np.maximum(size, 1)], axis=1)
+    table = np.stack([np.log1p(words), chars / some, symbols / some, np.log1p(lines), repeats / some, capitals / some, digits / np.maximum(size, 1)], axis=1)
+    # Ten bits after the first leave a few thousand different values, however many texts there are.
+    return ((table.astype(np.float32).view(np.uint32) + np.uint32(0x1000)) & np.uint32(0xFFFFE000)).view(np.float32).astype(np.float64)
+
+
+STATISTICS = 7
+_ENDS = [*(f"low{i}" for i in range(STATISTICS)), *(f"high{i}" for i in range(STATISTICS))]
 
 
 @dataclass
@@ -113,108 +124,160 @@ class IsolationForest:
     of each statistic, and the score from which on a text is an
     anomaly."""
 
+    low: np.ndarray
+    high: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     length: np.ndarray
     scale: float
-    low: np.ndarray
-    high: np.ndarray
     threshold: float = np.inf
 
+    @classmethod
+    def bare(cls, low: np.ndarray, high: np.ndarray, tree_rows: float) -> IsolationForest:
+        """A forest whose trees have yet to grow, on ``tree_rows`` rows each."""
+        shape = (TREES, 2 ** (DEPTH + 1) - 1)
+        return cls(low, high, np.full(shape, -1), np.zeros(shape), np.zeros(shape), max(cls.expected(tree_rows), 1.0))
+
     @staticmethod
     def expected(n: float) -> float:
         """Mean path length of an unsuccessful search among n rows."""
         return 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else float(n == 2)
 
-    @classmethod
-    def fit(cls, rows: np.ndarray, good: np.ndarray, seed: int = 17) -> IsolationForest:
-        """Grow a forest on ``rows`` by how far they lie outside the usual ranges."""
-        rng = np.random.default_rng(seed)
-        high = cls.upper_end(rows, good)
-        low = -cls.upper_end(-rows, good)
-        rows = cls.excess(rows, low, high)
-        size = min(TREE_ROWS, len(rows))
-        depth = max(1, int(np.ceil(np.log2(max(size, 2)))))
-        nodes = 2 ** (depth + 1) - 1
-        feature = np.full((TREES, nodes), -1)
-        cut = np.zeros((TREES, nodes))
-        length = np.zeros((TREES, nodes))
-        for tree in range(TREES):
-            waiting = [(0, 0, rows[rng.choice(len(rows), size, replace=False)])]
-            while waiting:
-                node, level, part = waiting.pop()
-                spread = np.flatnonzero(part.min(axis=0) < part.max(axis=0)) if len(part) > 1 else []
-                if level == depth or len(spread) == 0:
-                    length[tree, node] = level + cls.expected(len(part))
-                    continue
-                f = rng.choice(spread)
-                at = rng.uniform(part[:, f].min(), part[:, f].max())
-                feature[tree, node], cut[tree, node] = f, at
-                left = part[:, f] <= at
-                waiting += [(2 * node + 1, level + 1, part[left]), (2 * node + 2, level + 1, part[~left])]
-        return cls(feature, cut, length, max(cls.expected(size), 1.0), low, high)
-
-    @staticmethod
-    def upper_end(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
-        """Where the usual range of each statistic ends: beyond it, nearly all
-        texts are bad (at most MAX_WRONG good).  A few wrong labels don't move it."""
-        order = np.argsort(rows, axis=0)
-        values = np.take_along_axis(rows, order, axis=0)
-        beyond = np.cumsum(np.where(good, 1 - 1 / MAX_WRONG, 1.0)[order][::-1], axis=0)[::-1]
-        beyond = np.concatenate([beyond[1:], np.zeros_like(beyond[:1])])
-        # Equal values lie on the same side.
-        beyond[:-1][values[1:] == values[:-1]] = -np.inf
-        last = len(rows) - 1 - beyond[::-1].argmax(axis=0)
-        return np.take_along_axis(values, last[None], axis=0)[0]
-
-    @staticmethod
-    def excess(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def excess(self, rows: np.ndarray) -> np.ndarray:
         """How far each statistic lies outside its range; 0 inside."""
-        return np.maximum(low - rows, 0) + np.maximum(rows - high, 0)
+        return np.maximum(self.low - rows, 0) + np.maximum(rows - self.high, 0)
+
+    def walk(self, excess: np.ndarray, tree: np.ndarray | int, steps: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+        """The node that each row reaches after ``steps`` splits, and whether it
+        took them all rather than end in a leaf before."""
+        node, every = np.zeros(len(excess), dtype=np.int64), np.arange(len(excess))
+        inner = np.ones(len(excess), dtype=bool)
+        for _ in range(steps):
+            f = self.feature[tree, node]
+            inner = f >= 0
+            node = np.where(inner, 2 * node + 1 + (excess[every, np.maximum(f, 0)] > self.cut[tree, node]), node)
+        return node, inner
+
+    def grow(self, level: int, nodes: pa.Table, rng: np.random.Generator) -> bool:
+        """Split the nodes of a level at random between the smallest and largest
+        value of a random statistic.  Returns whether any was split."""
+        low, high = (np.stack([nodes[c].to_numpy() for c in part], axis=1) for part in (_ENDS[:STATISTICS], _ENDS[STATISTICS:]))
+        place, count = nodes["node"].to_numpy(), nodes["n"].to_numpy()
+        split = False
+        for i in np.argsort(place):
+            tree, node = divmod(int(place[i]), self.feature.shape[1])
+            spread = np.flatnonzero(low[i] < high[i])
+            if level == DEPTH or len(spread) == 0:
+                self.length[tree, node] = level + self.expected(count[i])
+                continue
+            f = rng.choice(spread)
+            self.feature[tree, node], self.cut[tree, node] = f, rng.uniform(low[i, f], high[i, f])
+            split = True
+        return split
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly of each row, from 0 to 1."""
-        rows = self.excess(rows, self.low, self.high)
-        total = np.zeros(len(rows))
-        every = np.arange(len(rows))
-        for feature, cut, length in zip(self.feature, self.cut, self.length, strict=True):
-            node = np.zeros(len(rows), dtype=np.int64)
-            while True:
-                f = feature[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                right = rows[every, np.maximum(f, 0)] > cut[node]
-                node = np.where(inner, 2 * node + 1 + right, node)
-            total += length[node]
-        return 2.0 ** (-total / TREES / self.scale)
-
-    def calibrate(self, rows: np.ndarray, good: np.ndarray) -> None:
+        """Anomaly of each row, from 0 to 1, to four places."""
+        excess, total = self.excess(rows), np.zeros(len(rows))
+        for tree in range(TREES):
+            total += self.length[tree, self.walk(excess, tree)[0]]
+        return np.round(2.0 ** (-total / TREES / self.scale), 4)
+
+    def calibrate(self, scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> None:
         """Reject from the score that best parts good from bad, if at most
-        MAX_WRONG of what it rejects is good; without such a score, reject nothing."""
-        scores = self.score(rows)
-        if good.all() or not good.any():
+        MAX_WRONG of what it rejects is good; without such a score, reject nothing.
+        ``scores`` ascend, with the number of good and bad texts that have each."""
+        if good.sum() == 0 or bad.sum() == 0:
             return
-        cuts = np.unique(scores[~good])
-        lost = good.sum() - np.searchsorted(np.sort(scores[good]), cuts)
-        caught = (~good).sum() - np.searchsorted(np.sort(scores[~good]), cuts)
-        gain = np.where(lost <= MAX_WRONG * (lost + caught), caught / (~good).sum() - lost / good.sum(), 0)
+        lost, caught = (np.cumsum(n[::-1])[::-1] for n in (good, bad))
+        gain = np.where(lost <= MAX_WRONG * (lost + caught), caught / bad.sum() - lost / good.sum(), 0)
+        gain[bad == 0] = 0
         if gain.max() > 0:
-            self.threshold = float(cuts[gain.argmax()])
+            self.threshold = float(scores[gain.argmax()])
+
+
+def upper_end(values: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """Where the usual range of a statistic ends: beyond it, nearly all texts are
+    bad (at most MAX_WRONG good).  A few wrong labels don't move it.  ``values``
+    ascend, with the number of good and bad texts that have each."""
+    weight = bad + good * (1 - 1 / MAX_WRONG)
+    beyond = np.append(np.cumsum(weight[::-1])[::-1][1:], 0.0)
+    return float(values[len(values) - 1 - beyond[::-1].argmax()])
 
 
-def fit_forest(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col: str = "quality") -> IsolationForest | None:
-    """A forest grown and calibrated on at most SAMPLE labelled rows, chosen by
-    a hash of their id; None without any."""
+def _statistics(batch: pa.RecordBatch) -> np.ndarray:
+    return rates(np.stack([np.asarray(batch.column(c)) for c in COUNTS], axis=1))
+
+
+def _count_values(labelled: DataFrame, judge) -> pa.Table:
+    """How many good and bad texts have each value in each column of what
+    ``judge`` makes of the statistics: ``(column, value, good, bad)``, ascending."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = np.asarray(batch.column("good")) > 0
+            for i, column in enumerate(judge(_statistics(batch)).T):
+                values, place = np.unique(column, return_inverse=True)
+                n = np.bincount(place, minlength=len(values))
+                right = np.bincount(place[good], minlength=len(values))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(values), i, dtype=np.int32)), pa.array(values), pa.array(right), pa.array(n - right)],
+                    names=["column", "value", "good", "bad"],
+                )
+
+    counted = labelled.mapInArrow(run, "column int, value double, good long, bad long").groupBy("column", "value")
+    return counted.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow().sort_by([("column", "ascending"), ("value", "ascending")])
+
+
+def _nodes(labelled: DataFrame, forest: IsolationForest, level: int, trees: int) -> pa.Table:
+    """Rows of each node at ``level``, and the ends of each statistic among them.
+    Every text is in ``trees`` trees, which follow from its id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            excess = np.repeat(forest.excess(_statistics(batch)), trees, axis=0)
+            tree = (np.asarray(batch.column("tree"))[:, None] + np.arange(trees)).ravel() % TREES
+            node, inner = forest.walk(excess, tree, level)
+            place = (tree * forest.feature.shape[1] + node)[inner]
+            order = np.argsort(place, kind="stable")
+            place, excess = place[order], excess[inner][order]
+            if len(place) == 0:
+                continue
+            first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            ends = np.concatenate([np.minimum.reduceat(excess, first), np.maximum.reduceat(excess, first)], axis=1)
+            columns = [place[first], np.diff(np.append(first, len(place))), *np.ascontiguousarray(ends.T)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "n", *_ENDS])
+
+    found = labelled.mapInArrow(run, "node long, n long, " + ", ".join(f"{c} double" for c in _ENDS))
+    ends = [(F.min if c.startswith("low") else F.max)(c).alias(c) for c in _ENDS]
+    return found.groupBy("node").agg(F.sum("n").alias("n"), *ends).toArrow()
+
+
+def fit_forest(
+    measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", good_col: str = "quality", seed: int = 17
+) -> IsolationForest | None:
+    """A forest grown and calibrated on all labelled rows that pass the base
+    rules; None without any."""
     known = labels.where(F.col(id_col).isNotNull() & F.col(good_col).isNotNull())
-    chosen = known.select(F.col(id_col).alias("id"), F.col(good_col).alias("good")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
-    table = measured.join(chosen, "id").where(~base_rule()).limit(SAMPLE).toArrow()
-    if table.num_rows == 0:
+    known = known.select(F.col(id_col).alias("id"), F.col(good_col).cast("double").alias("good"))
+    labelled = measured.join(known, "id").where(~base_rule())
+    labelled = saved(labelled.select(*COUNTS, "good", F.pmod(F.xxhash64("id"), F.lit(TREES)).alias("tree")))
+    found = _count_values(labelled, lambda rows: rows)
+    if found.num_rows == 0:
+        spent(labelled)
         return None
-    rows = rates(np.stack([table[c].to_numpy() for c in COUNTS], axis=1))
-    good = table["good"].to_numpy() > 0
-    forest = IsolationForest.fit(rows, good)
-    forest.calibrate(rows, good)
+    column, value, good, bad = (found[c].to_numpy() for c in ("column", "value", "good", "bad"))
+    parts = [(value[column == i], good[column == i], bad[column == i]) for i in range(STATISTICS)]
+    low = np.array([-upper_end(-v[::-1], g[::-1], b[::-1]) for v, g, b in parts])
+    high = np.array([upper_end(*part) for part in parts])
+    rows = int(parts[0][1].sum() + parts[0][2].sum())
+    trees = min(TREES, -(-TREES * TREE_ROWS // rows))
+    forest, rng = IsolationForest.bare(low, high, rows * trees / TREES), np.random.default_rng(seed)
+    for level in range(DEPTH + 1):
+        if not forest.grow(level, _nodes(labelled, forest, level, trees), rng):
+            break
+    scored = _count_values(labelled, lambda rows: forest.score(rows)[:, None])
+    forest.calibrate(*(scored[c].to_numpy() for c in ("value", "good", "bad")))
+    spent(labelled)
     return forest
 
 
