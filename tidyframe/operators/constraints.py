@@ -47,17 +47,23 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], out: str = "copies") -> Da
 
 
 def with_reference_flag(
-    child: DataFrame, fk: str, parent: DataFrame, pk: str, out: str, row_id: str | None = None
+    child: DataFrame,
+    fk: str,
+    parent: DataFrame,
+    pk: str,
+    out: str,
+    row_id: str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add boolean ``out``: true when a non-null ``fk`` matches no parent key.
 
     Null foreign keys pass; parent rows with a null key are never parents.
     The lookup goes through :func:`skew_safe_join`, so a parent key that
-    many child rows point at does not overload one task.
+    many child rows point at does not overload one task; ``counted`` is passed on.
     """
     keys = parent.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
     keys = keys.withColumn("_tf_hit", F.lit(True))
-    joined = skew_safe_join(child, keys, fk, how="left", row_id=row_id)
+    joined = skew_safe_join(child, keys, fk, how="left", row_id=row_id, counted=counted)
     return joined.withColumn(out, F.col(fk).isNotNull() & F.col("_tf_hit").isNull()).drop("_tf_hit")
 
 

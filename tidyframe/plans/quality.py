@@ -35,7 +35,7 @@ from tidyframe.operators.constraints import (
     with_reference_flag,
 )
 from tidyframe.operators.joins import skew_safe_join
-from tidyframe.session import job_dir, remove_folder, run_dir
+from tidyframe.session import job_dir, remove_folder, run_dir, saved, spent
 from tidyframe.sources.sinks import publish_tables, write_tables
 from tidyframe.sources.tables import EMPLOYEES, PRODUCTS, SCHEMAS, SHOP_ORDERS, conform, read_table
 
@@ -317,17 +317,19 @@ def _orders_once(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "shop_orders").dropDuplicates(["order_id"])
 
 
-def flag_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """``orders`` with a boolean column per order rule."""
-    orders = with_reference_flag(orders, "customer_id", customers, "customer_id", "customer_missing", row_id="order_id")
-    orders = with_reference_flag(orders, "product_id", products, "product_id", "product_missing", row_id="order_id")
+def flag_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``orders`` with a boolean column per order rule.  ``stored`` is the table
+    they were read from, if they took more than reading."""
+    for key, parent, out in (("customer_id", customers, "customer_missing"), ("product_id", products, "product_missing")):
+        stored = orders if stored is None else stored
+        orders = with_reference_flag(orders, key, parent, key, out, row_id="order_id", counted=stored)
     return orders.withColumn("quantity_negative", F.coalesce(F.col("quantity") < 0, F.lit(False)))
 
 
 def order_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, one per id, with a boolean column per order rule."""
     customers, products = read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "products")
-    return flag_orders(_orders_once(spark, data_dir), customers, products)
+    return flag_orders(_orders_once(spark, data_dir), customers, products, read_table(spark, data_dir, "shop_orders"))
 
 
 def order_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -336,14 +338,11 @@ def order_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     outputs are replaced on a rerun.  Returns the passing rows as written."""
     out_dir = out_dir or run_dir(spark, "order_load")
     cols = [f.name for f in SHOP_ORDERS.fields]
-    flagged = order_rule_flags(spark, data_dir).withColumn(
-        "broken_rules", broken_rules({r: F.col(r) for r in ORDER_RULES})
-    )
+    flagged = order_rule_flags(spark, data_dir).select(*cols, broken_rules({r: F.col(r) for r in ORDER_RULES}).alias("broken_rules"))
+    flagged = saved(flagged)
     ok = F.size("broken_rules") == 0
-    paths = write_tables(
-        {"orders": flagged.where(ok).select(*cols), "quarantine": flagged.where(~ok).select(*cols, "broken_rules")},
-        out_dir,
-    )
+    paths = write_tables({"orders": flagged.where(ok).select(*cols), "quarantine": flagged.where(~ok)}, out_dir)
+    spent(flagged)
     return spark.read.schema(SHOP_ORDERS).parquet(paths["orders"])
 
 
