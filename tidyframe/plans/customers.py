@@ -10,7 +10,7 @@ from tidyframe.functions.dates import with_parsed_dates
 from tidyframe.functions.ids import coerce_id
 from tidyframe.operators.joins import skew_safe_join
 from tidyframe.plans.insights import repeated_customers
-from tidyframe.session import job_dir
+from tidyframe.session import job_dir, saved, spent
 from tidyframe.sources.sinks import publish_tables
 from tidyframe.sources.tables import CUSTOMERS, read_table
 
@@ -91,11 +91,13 @@ def customer_erasure(
     people = groups.join(asked, "customer_id", "left_semi").select("canonical_id").distinct()
     others = groups.join(people, "canonical_id", "left_semi").select("customer_id")
     erased = customers.join(asked.union(others), "customer_id", "left_semi").select("customer_id").distinct()
+    erased = saved(erased)
 
     named = orders.select("order_id", "customer_id").union(feed.select("order_id", coerce_id("customer_id")))
     # Each order and name once, so nobody's many rows weigh on the join.
     named = skew_safe_join(named.where("customer_id IS NOT NULL").distinct(), erased, "customer_id", "inner", "order_id")
-    gone = named.select("order_id").distinct()
+    named = saved(named)
+    gone = saved(named.select("order_id").distinct())
     records = feed.join(gone, "order_id", "left_semi").groupBy("order_id").agg(F.count_distinct("feed_id").alias("records"))
     counts = named.join(records, "order_id", "left").groupBy("customer_id").agg(
         F.count("*").alias("orders"), F.coalesce(F.sum("records"), F.lit(0)).alias("feed_records")
@@ -110,4 +112,5 @@ def customer_erasure(
         "report": report,
     }
     paths = publish_tables(spark, tables, out_dir or job_dir(spark, "customer_erasure"))
+    spent(erased, named, gone)
     return spark.read.parquet(paths["report"])
