@@ -24,16 +24,20 @@ def duplicate_groups(
     keys: Sequence[str],
     first_out: str = "first_id",
     size_out: str = "group_size",
+    unique_ids: bool = False,
 ) -> DataFrame:
     """Rows in groups of two or more equal ``keys`` (nulls equal to nulls),
     with the group's smallest id and its number of distinct ids.
 
     Group totals are aggregated once (partially on each mapper) and joined
     back on the null-safe key, so a very large group never sits in one task.
+    With ``unique_ids``, no id comes twice, and ids are counted without keeping
+    each in memory.
     """
+    ids = F.count(id_col) if unique_ids else F.count_distinct(id_col)
     groups = (
         df.groupBy(*keys)
-        .agg(F.min(id_col).alias(first_out), F.count_distinct(id_col).alias(size_out))
+        .agg(F.min(id_col).alias(first_out), ids.alias(size_out))
         .where(F.col(size_out) > 1)
     )
     renamed = groups.select(*[F.col(k).alias(f"_tf_k{i}") for i, k in enumerate(keys)], first_out, size_out)
