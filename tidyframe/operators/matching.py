@@ -4,7 +4,7 @@ Exact duplicates on a key are a count per key joined back.  Chains of
 matches (a links to b, b links to c) are connected components, found by
 repeatedly passing the smallest id through shared match keys, with pointer
 jumping, until nothing changes; each round is two aggregations and three
-joins, with lineage cut by a reliable checkpoint.
+joins, whose result is saved.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyframe.operators.joins import skew_safe_join
-from tidyframe.session import ensure_checkpoint_dir
+from tidyframe.session import saved, spent
 
 
 def duplicate_groups(
@@ -62,30 +62,25 @@ def connected_components(
     chains shrink geometrically instead of by one link per round.  The jump
     is a self-join keyed by label, and a large component shares one label,
     so it goes through :func:`skew_safe_join`.  Rounds stop when no label
-    changes; each round's labels are checkpointed to cut the lineage.
+    changes; each round's labels are saved to cut the lineage.
     """
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct().checkpoint(eager=True)
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n"))
+    pairs = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
+    # From here on a group goes by its smallest node, and those of one node are done.
+    firsts = pairs.groupBy("g").agg(F.min("n").alias("first"), F.count("n").alias("size")).where("size > 1")
+    links = saved(pairs.where("n IS NOT NULL").join(firsts, "g").select("n", F.col("first").alias("g")).distinct())
+    labels = saved(links.groupBy("n").agg(F.min("g").alias("label")))
     while True:
-        group_min = pairs.join(labels, "n").groupBy("g").agg(F.min("label").alias("glabel"))
-        proposed = pairs.join(group_min, "g").groupBy("n").agg(F.min("glabel").alias("proposed"))
-        stepped = labels.join(proposed, "n", "left").select(
-            "n",
-            F.col("label").alias("_tf_old"),
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-        )
-        targets = stepped.select(F.col("n").alias("label"), F.col("label").alias("_tf_jump"))
+        group_min = links.join(labels, "n").groupBy("g").agg(F.min("label").alias("label"))
+        # A node is in a group at least, whose smallest label is no larger than its own.
+        stepped = saved(links.join(group_min, "g").groupBy("n").agg(F.min("label").alias("label")))
+        targets = stepped.select(F.col("n").alias("label"), F.col("label").alias("jump"))
         jumped = skew_safe_join(stepped, targets, "label", how="left", row_id="n")
-        nxt = jumped.select(
-            "n",
-            F.least(F.col("label"), F.coalesce(F.col("_tf_jump"), F.col("label"))).alias("label"),
-            "_tf_old",
-        )
-        nxt = nxt.withColumn("_tf_changed", F.col("label") < F.col("_tf_old")).drop("_tf_old").checkpoint(eager=True)
-        changed = nxt.where("_tf_changed").limit(1).count()
-        labels = nxt.drop("_tf_changed")
+        following = saved(jumped.select("n", F.least("label", "jump").alias("label")))
+        changed = following.join(labels, ["n", "label"], "left_anti").limit(1).count()
+        spent(labels, stepped)
+        labels = following
         if changed == 0:
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    spent(links)
+    alone = pairs.select("n").distinct().join(labels, "n", "left_anti").withColumn("label", F.col("n"))
+    return labels.union(alone).select(F.col("n").alias(node), F.col("label").alias("component"))
