@@ -85,9 +85,9 @@ def change_records(feed: DataFrame) -> DataFrame:
     return with_quantity_amount(feed).select(*cols)
 
 
-def base_records(table: DataFrame) -> DataFrame:
+def base_records(table: DataFrame, *more: str) -> DataFrame:
     """Rows of the starting table as the earliest change of their key; every
-    field counts as given, even when it is null."""
+    field counts as given, even when it is null.  Columns ``more`` stay."""
     seq = [F.lit(BASE_CHANGED_AT).cast("timestamp_ntz").alias("changed_at"), F.lit(BASE_FEED_ID).cast("bigint").alias("feed_id")]
     cols = [
         F.col("order_id"),
@@ -96,7 +96,7 @@ def base_records(table: DataFrame) -> DataFrame:
     ]
     for f in FIELDS:
         cols.append(F.struct(*seq, F.col(f).cast(FIELD_TYPES[f]).alias("value")).alias(f"{f}_change"))
-    return table.select(*cols)
+    return table.select(*more, *cols)
 
 
 STATE_COLUMNS = ["last_change", "last_delete", *[f"{f}_change" for f in FIELDS]]
@@ -109,13 +109,13 @@ STATE_SCHEMA = ", ".join([
 ])
 
 
-def merge_changes(records: DataFrame) -> DataFrame:
-    """Combine change records (or earlier merged states) per key.
+def merge_changes(records: DataFrame, *keys: str) -> DataFrame:
+    """Combine change records (or earlier merged states) per order, or per ``keys``.
 
     One aggregation of maxima, so a key with very many changes is combined
     on every mapper before the shuffle.
     """
-    return records.groupBy("order_id").agg(*[F.max(c).alias(c) for c in STATE_COLUMNS])
+    return records.groupBy(*(keys or ["order_id"])).agg(*[F.max(c).alias(c) for c in STATE_COLUMNS])
 
 
 def current_rows(state: DataFrame, keep_deleted: bool = False, keys: Sequence[str] = ("order_id",)) -> DataFrame:
@@ -150,9 +150,10 @@ def forward_fill_ordered(
     each ``by`` key; leading nulls stay.
 
     Rows are range-partitioned on (key, order), so a key with very many rows
-    spans several tasks.  Each task fills its own range, then the last value
-    of each earlier range of the same key (a table of at most partitions plus
-    keys rows) fills what remains.  Rows must be unique on (key, order).
+    spans several tasks.  Each task fills its own range.  Only a key that goes
+    on in the next range needs more: the last value of its earlier ranges, a
+    table of at most two rows per range, fills what remains.  Rows must be unique
+    on (key, order), and those without a key drop out.
     ``following`` names a new column for the first ``order`` value of the key's
     next row, null in its last one.
     """
@@ -165,8 +166,10 @@ def forward_fill_ordered(
     filled = ranged.withColumns({c: F.last(c, ignorenulls=True).over(local) for c in cols})
     if following:
         filled = filled.withColumn(following, F.lead(order[0]).over(W.partitionBy(_PID, by).orderBy(*order)))
+    ends = ranged.groupBy(_PID).agg(F.array_distinct(F.array(F.min(by), F.max(by))).alias("_tf_ends"))
+    crossing = ends.select(F.explode("_tf_ends").alias(by)).groupBy(by).count().where("count > 1").select(by)
     # Per range and key: the value at the last row where each column is given.
-    tails = ranged.groupBy(_PID, by).agg(
+    tails = ranged.join(F.broadcast(crossing), by, "left_semi").groupBy(_PID, by).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_tf_t_{c}") for c in cols],
         F.min(order[0]).alias("_tf_head"),
     )
@@ -176,7 +179,7 @@ def forward_fill_ordered(
         *[F.last(F.col(f"_tf_t_{c}"), ignorenulls=True).over(earlier).alias(f"_tf_c_{c}") for c in cols],
         F.lead("_tf_head").over(W.partitionBy(by).orderBy(_PID)).alias("_tf_next"),
     )
-    out = filled.join(carry, [_PID, by], "inner")
+    out = filled.where(F.col(by).isNotNull()).join(F.broadcast(carry), [_PID, by], "left")
     if following:
         out = out.withColumn(following, F.coalesce(following, "_tf_next"))
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_tf_c_{c}")) for c in cols}).drop(
