@@ -121,11 +121,16 @@ def _read_state(spark: SparkSession, table_dir: str, versions: dict[int, str]) -
     return spark.read.schema(STATE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], STATE_SCHEMA)
 
 
-def _write_version(state: DataFrame, table_dir: str, version: str, buckets: int, tasks: int) -> None:
-    """Write ``state`` as a new version that no reader sees yet, one file per bucket."""
-    state.withColumn("bucket", _bucket(buckets)).repartition(tasks, "bucket").write.partitionBy("bucket").parquet(
-        f"{table_dir}/{version}"
-    )
+def _dealt(rows: DataFrame, buckets: int, tasks: int) -> DataFrame:
+    """``rows`` with their bucket, each bucket in one task.  Grouping by bucket
+    and order then moves no row again."""
+    return rows.withColumn("bucket", _bucket(buckets)).repartition(tasks, "bucket")
+
+
+def _write_version(state: DataFrame, table_dir: str, version: str) -> None:
+    """Write ``state``, as :func:`_dealt` left it, as a new version that no reader
+    sees yet, one file per bucket."""
+    state.write.partitionBy("bucket").parquet(f"{table_dir}/{version}")
 
 
 def _publish(spark: SparkSession, table_dir: str, version: str, touched: list[int | None], buckets: int) -> None:
@@ -145,7 +150,8 @@ def seed_order_table(base: DataFrame, table_dir: str) -> None:
     spark = base.sparkSession
     buckets, version = base.count() // ORDERS_PER_BUCKET + 1, _version(0)
     # Starting rows need no merging: one row per order (copies are identical).
-    _write_version(base_records(base.dropDuplicates(["order_id"])), table_dir, version, buckets, buckets)
+    once = _dealt(base, buckets, buckets).dropDuplicates(["bucket", "order_id"])
+    _write_version(base_records(once, "bucket"), table_dir, version)
     filled = spark.read.schema(f"{STATE_SCHEMA}, bucket int").parquet(f"{table_dir}/{version}").select("bucket").distinct()
     # The row without a bucket records the number of buckets even for an empty table.
     _publish(spark, table_dir, version, [None, *(r[0] for r in filled.collect())], buckets)
@@ -169,9 +175,12 @@ def merge_batch_into(table_dir: str):
         if not touched:
             return
         old = {b: versions[b] for b in touched if b in versions}
-        merged = merge_changes(_read_state(spark, table_dir, old).unionByName(change_records(batch)))
+        # Merged among themselves first, so a busy order weighs on no task.
+        changes = merge_changes(change_records(batch))
+        states = _dealt(_read_state(spark, table_dir, old).unionByName(changes), buckets, len(touched))
+        merged = merge_changes(states, "bucket", "order_id")
         version = _version(1 + max((int(v[1:13]) for v in versions.values()), default=0))
-        _write_version(merged, table_dir, version, buckets, len(touched))
+        _write_version(merged, table_dir, version)
         _publish(spark, table_dir, version, touched, buckets)
         for folder in replaced:
             remove_folder(spark, folder)
