@@ -31,6 +31,11 @@ def test_order_joins_run_once(spark, small_dir, plan):
     assert joins(plan(quality.order_rule_flags(spark, small_dir))) == 6
 
 
+@pytest.mark.parametrize("job", [retail.fill_dates], ids=lambda j: j.__name__)
+def test_filled_rows_come_from_the_orders_joined_for_the_statistics(spark, small_dir, plan, job):
+    assert joins(plan(job(spark, small_dir))) == 0
+
+
 def test_only_keys_that_cross_ranges_are_joined_by_broadcast(spark, small_dir, plan):
     tables = (read_table(spark, small_dir, name) for name in ("shop_orders", "order_feed"))
     assert "SortMergeJoin" not in plan(state_history(*tables))
