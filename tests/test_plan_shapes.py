@@ -31,7 +31,7 @@ def test_order_joins_run_once(spark, small_dir, plan):
     assert joins(plan(quality.order_rule_flags(spark, small_dir))) == 6
 
 
-@pytest.mark.parametrize("job", [retail.fill_dates, retail.fill_median], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [retail.fill_dates, retail.fill_median, retail.fill_mode], ids=lambda j: j.__name__)
 def test_filled_rows_come_from_the_orders_joined_for_the_statistics(spark, small_dir, plan, job):
     assert joins(plan(job(spark, small_dir))) == 0
 
