@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -408,6 +410,17 @@ def test_short_secrets_are_judged_by_held_out_findings(spark):
     assert len(judged) == 200 and sum(r.is_secret == true[r.doc_id][2] for r in judged) >= 190
 
 
+def test_languages_are_learned_in_little_memory():
+    rng = random.Random(4)
+    column = [" ".join(sentence(rng, 400)) for _ in range(50)] * 60
+    batch = pa.RecordBatch.from_arrays([pa.array(["xx"] * len(column)), pa.array(column)], names=["lang", "text"])
+    tracemalloc.start()
+    assert sum(part.num_rows for part in language_id._count(iter([batch]))) > 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_held_out_rows_follow_the_checksum(docs):
     for r in docs.where("doc_id is not null").select("doc_id", language_id.held_out().alias("h"), backoff_lm.held_out().alias("k")).collect():
         code = zlib.crc32(str(r.doc_id).encode())
