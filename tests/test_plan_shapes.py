@@ -36,6 +36,15 @@ def test_filled_rows_come_from_the_orders_joined_for_the_statistics(spark, small
     assert joins(plan(job(spark, small_dir))) == 0
 
 
+@pytest.mark.parametrize("job", [retail.fill_median], ids=lambda j: j.__name__)
+def test_orders_are_not_dealt_anew_before_they_are_joined(spark, small_dir, plan, monkeypatch, job):
+    joined, store = [], retail.saved
+    monkeypatch.setattr(retail, "saved", lambda df: joined.append(df) or store(df))
+    job(spark, small_dir)
+    # Customers and products are, as parsing them is slow.
+    assert plan(joined[0]).count("RoundRobinPartitioning") == 2
+
+
 def test_only_keys_that_cross_ranges_are_joined_by_broadcast(spark, small_dir, plan):
     tables = (read_table(spark, small_dir, name) for name in ("shop_orders", "order_feed"))
     assert "SortMergeJoin" not in plan(state_history(*tables))
