@@ -36,7 +36,7 @@ def test_filled_rows_come_from_the_orders_joined_for_the_statistics(spark, small
     assert joins(plan(job(spark, small_dir))) == 0
 
 
-@pytest.mark.parametrize("job", [retail.fill_median], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [retail.fill_median, retail.fill_mode], ids=lambda j: j.__name__)
 def test_orders_are_not_dealt_anew_before_they_are_joined(spark, small_dir, plan, monkeypatch, job):
     joined, store = [], retail.saved
     monkeypatch.setattr(retail, "saved", lambda df: joined.append(df) or store(df))
