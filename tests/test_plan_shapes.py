@@ -1,5 +1,6 @@
 """How often large tables are moved or joined, read from Spark's plans."""
 
+import random
 import re
 
 import pytest
@@ -45,6 +46,22 @@ def test_orders_are_not_dealt_anew_before_they_are_joined(spark, small_dir, plan
     assert plan(joined[0]).count("RoundRobinPartitioning") == 2
 
 
+def test_signatures_that_were_compared_leave_without_a_join(spark, plan, monkeypatch):
+    pytest.importorskip("tidyframe.llm")
+    from tidyframe.llm import ngram_join
+
+    rng, plans, store = random.Random(5), [], ngram_join.saved
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(60):
+        changed = set(rng.sample(range(150), 4))
+        texts.append((i, " ".join(f"x{i}y{j}" if j in changed else w for j, w in enumerate(base))))
+    monkeypatch.setattr(ngram_join, "saved", lambda df: plans.append(plan(df)) or store(df))
+    ngram_join.link_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sum("row_number() windowspecdefinition(sig" in p for p in plans) > 1
+    assert not any(re.search(r"Join \[sig#\w+, set#\w+\].*LeftAnti", p) for p in plans)
+
+
 def test_only_keys_that_cross_ranges_are_joined_by_broadcast(spark, small_dir, plan):
     tables = (read_table(spark, small_dir, name) for name in ("shop_orders", "order_feed"))
     assert "SortMergeJoin" not in plan(state_history(*tables))

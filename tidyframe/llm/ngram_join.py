@@ -272,25 +272,23 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     # that are not in their component, and leave; sixteen times as many each time.
     links, labels, compared, tops = None, None, None, 0
     while not members.isEmpty():
-        before = members
         # Sets with many shared signatures come first: others gather around them.
         weight = members.groupBy("set").agg(F.count("*").alias("weight"))
         order = Window.partitionBy("sig").orderBy(F.desc("weight"), "set")
-        firsts = saved(
-            members.join(weight, "set")
-            .withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= max(tops, 1))
-            .select("sig", F.col("set").alias("top"), F.col("label").alias("top_label"), F.col("n").alias("top_n"), F.col("held").alias("top_held"))
+        ranked = saved(members.join(weight, "set").withColumn("place", F.row_number().over(order)).drop("weight"))
+        spent(members)
+        first = F.col("place") <= max(tops, 1)
+        firsts = ranked.where(first).select(
+            "sig", F.col("set").alias("top"), F.col("label").alias("top_label"), F.col("n").alias("top_n"), F.col("held").alias("top_held")
         )
         fits = F.expr(
             f"label <> top_label AND 100 * least(n, top_n) >= {percent} * greatest(n, top_n)"
             f" AND {100 + percent} * least(held, top_held) >= {percent} * (n + top_n)"
         )
-        met = members.join(firsts, "sig").where(fits).groupBy("set", "top").agg(F.count("*").alias("common"))
+        met = ranked.join(firsts, "sig").where(fits).groupBy("set", "top").agg(F.count("*").alias("common"))
         if tops == 0:
             met = met.groupBy("set").agg(F.max(F.struct("common", "top")).alias("best")).select("set", "best.top")
-        else:
-            members = members.join(firsts.select("sig", F.col("top").alias("set")), ["sig", "set"], "left_anti")
+        members = (ranked if tops == 0 else ranked.where(~first)).drop("place")
         pairs = met.select(F.least("set", "top").alias("a"), F.greatest("set", "top").alias("b")).distinct()
         # Two sets meet again wherever another signature of theirs has them first.
         pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
@@ -306,7 +304,7 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
                 .select("sig", "set", "need", "n", "held", F.coalesce("component", "set").alias("label"))
             )
         members = saved(_promising(members))
-        spent(before, firsts)
+        spent(ranked)
         tops = max(1, tops * 16)
     return labels
 
