@@ -46,6 +46,18 @@ def test_orders_are_not_dealt_anew_before_they_are_joined(spark, small_dir, plan
     assert plan(joined[0]).count("RoundRobinPartitioning") == 2
 
 
+def test_orders_carry_days_and_no_flags_through_their_joins(spark, small_dir, monkeypatch):
+    moved, join = set(), retail.skew_safe_join
+
+    def watched(fact, dim, *args, **options):
+        moved.update(kind for df in (fact, dim) for _, kind in df.dtypes)
+        return join(fact, dim, *args, **options)
+
+    monkeypatch.setattr(retail, "skew_safe_join", watched)
+    retail.fill_mode(spark, small_dir)
+    assert "date" in moved and not moved & {"timestamp_ntz", "boolean"}
+
+
 def test_signatures_that_were_compared_leave_without_a_join(spark, plan, monkeypatch):
     pytest.importorskip("tidyframe.llm")
     from tidyframe.llm import ngram_join
