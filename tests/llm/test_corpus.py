@@ -9,6 +9,7 @@ import tracemalloc
 import zlib
 from collections import Counter
 from functools import lru_cache
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -99,6 +100,27 @@ def test_common_passage_does_not_link(spark):
     assert all(r.component_id == r.doc_id for r in found.collect())
 
 
+def test_texts_made_from_one_are_not_all_compared(spark, monkeypatch):
+    rng, compared, linked = random.Random(3), [], ngram_join._linked
+    places, edits = range(4, 148, 6), [{}]
+    for i in range(1, 181):  # most change up to three words; thirty change six, two of them as others do
+        some = rng.sample(places, rng.choice([1, 2, 3]) if i <= 150 else 6)
+        edits.append({j: "v" if i > 150 and k < 2 else f"v{i}" for k, j in enumerate(some)})
+    edits += [{**edits[i], 0: f"v{i}"} for i in (160, 170)]  # alike, but far from the first
+    texts = [[f"{e[j]}w{j}" if j in e else f"w{j}" for j in range(150)] for e in edits]
+    sets = [{tuple(t[i : i + 5]) for i in range(146)} for t in texts]
+    low = list(range(len(sets)))
+    for i, j in combinations(range(len(sets)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            a, b = sorted((low[i], low[j]))
+            low = [a if x == b else x for x in low]
+    monkeypatch.setattr(ngram_join, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.link_near_duplicates(docs).collect()}
+    assert found == dict(enumerate(low)) and low[181:] == [160, 170]
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_shards_hold_every_row_once(docs, rows, empty, scratch):
     placed = sharding.write_shuffled(docs, f"{scratch}/a", shards=7).collect()
     assert Counter(r.text for r in placed) == Counter(r[1] for r in rows)

@@ -14,6 +14,10 @@ signatures are left out where rarer ones suffice, and a set that has too few
 shingles in common with all others together is settled at once.  Only the rest
 is compared, shingle by shingle.
 
+Of many texts made from one, any two share a lot, similar or not.  They are told
+apart by where they differ from a common neighbour, their hub: two of them that
+are not linked by way of it can only be similar if they differ from it alike.
+
 Sizes fall into bands that double.  A set signs for its own band, and also
 for the next one when a similar set could lie there.
 """
@@ -205,10 +209,12 @@ def _able(shared: DataFrame) -> DataFrame:
 
 
 def _promising(members: DataFrame) -> DataFrame:
-    """``members`` without signatures that only one component has, and without
-    sets that share too few of the others to have a similar set among them."""
-    ends = members.groupBy("sig").agg(F.min("label").alias("x"), F.max("label").alias("y"))
-    return _able(members.join(ends.where("x <> y").select("sig"), "sig"))
+    """``members`` without signatures that only one component has, or sets of only
+    one hub, and without sets that share too few of the others to have a similar
+    set among them."""
+    sides = [c for c in ("label", "hub") if c in members.columns]
+    several = members.groupBy("sig").agg(*[(F.min(c) < F.max(c)).alias(c) for c in sides])
+    return _able(members.join(several.where(" AND ".join(sides)).select("sig"), "sig"))
 
 
 def _rarest(members: DataFrame) -> DataFrame:
@@ -243,6 +249,59 @@ def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return saved(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
 
 
+def _relabelled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with the components that ``labels`` puts their sets in."""
+    known = labels.withColumnRenamed("node", "set")
+    label = F.coalesce("component", "set").alias("label")
+    return members.join(known, "set", "left").select(*[label if c == "label" else c for c in members.columns])
+
+
+def _apart(members: DataFrame, best: DataFrame, labels: DataFrame | None, shingles: DataFrame) -> DataFrame:
+    """``(set, hub, n, label, hub_n, outside, apart)`` for sets that have much in
+    common with their hub, the ``top`` they were compared with in ``best``.
+
+    ``apart`` holds the shingles that only one of the two has, and ``outside``
+    tells whether the set is in another component than its hub.  A set that is
+    a hub is its own.
+    """
+    tops = best.select(F.col("top").alias("set"), F.col("top").alias("own")).distinct()
+    sets = members.select("set", "n", "label").distinct().join(best, "set", "left").join(tops, "set", "left")
+    sets = sets.select("set", "n", "label", F.coalesce("own", "top").alias("hub")).where("hub is not null")
+    hubs = best.select(F.col("top").alias("set"), F.col("top").alias("label")).distinct()
+    hubs = (hubs if labels is None else _relabelled(hubs, labels)).join(shingles, "set")
+    hubs = hubs.select(F.col("set").alias("hub"), F.col("label").alias("hub_label"), F.col("shingles").alias("centre"))
+    apart = F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))
+    both = sets.join(shingles, "set").join(hubs, "hub").select(
+        "set", "hub", "n", "label", F.size("centre").alias("hub_n"), (F.col("label") != F.col("hub_label")).alias("outside"), apart.alias("apart")
+    )
+    return both.where(2 * F.size("apart") <= F.col("n") + F.col("hub_n"))
+
+
+def _alike(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets with one hub, but in different components, that may
+    be similar; no similar pair is missing.
+
+    Sets that differ from their hub in d and e shingles differ from each other in
+    d + e, less two for each difference they share.  As one of them is not similar
+    to the hub, a similar pair must share some, and how many follows from the sizes.
+    """
+    more, less = 100 + percent, 100 - percent
+    d = F.size("apart")
+    own = F.when(F.col("outside"), more * d - less * (F.col("n") + F.col("hub_n"))).otherwise(more * d + less * (F.col("hub_n") - F.col("n")))
+    need = F.greatest(F.lit(1), F.ceil(own / (2 * more)).cast("int"))
+    rows = apart.select("set", "hub", need.alias("need"), "n", "label", F.explode("apart").alias("shingle"))
+    shared = saved(_promising(rows.select(F.xxhash64("hub", "shingle").alias("sig"), "set", "need", "n", "label")))
+    facts = shared.groupBy("set").agg(F.count("*").alias("shared")).join(apart.select("set", d.alias("d")), "set")
+    rare = saved(_promising(_rarest(shared)).join(facts, "set"))
+    other = rare.select("sig", *[F.col(c).alias(f"other_{c}") for c in rare.columns if c != "sig"])
+    fits = F.expr(
+        f"set < other_set AND label <> other_label AND"
+        f" {more} * (d + other_d - 2 * least(shared, other_shared)) <= {less} * (n + other_n)"
+    )
+    met = rare.join(other, "sig").where(fits).groupBy(F.col("set").alias("a"), F.col("other_set").alias("b"))
+    return met.agg(F.count("*").alias("common"), F.max(F.greatest("need", "other_need")).alias("least")).where("common >= least").select("a", "b")
+
+
 def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame | None:
     """Components ``(node, component)`` of linked shingle sets, or None without links."""
     signed = docs.select("text").mapInArrow(_sign(width, percent), "sig long, set long, need int, n int")
@@ -263,11 +322,13 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
     # Most of what a text shares with no other rules out its similar sets, or all
     # but smaller ones, whatever else it has in common with very many.
     before = members
-    members = saved(_promising(members.join(_held(shingles), "set").where(F.col("held") * 100 >= F.col("n") * percent)))
+    members = members.join(_held(shingles), "set").where(F.col("held") * 100 >= F.col("n") * percent)
+    members = saved(_promising(members.withColumn("hub", F.col("set"))))
     spent(before)
 
     # First each set meets only the one it seems to share most with, out of the
     # sets that come first in its signatures.  This links most of what is similar.
+    # That one is its hub, and sets with the same hub are told apart by it.
     # From then on the first sets of each signature are compared with all others
     # that are not in their component, and leave; sixteen times as many each time.
     links, labels, compared, tops = None, None, None, 0
@@ -279,15 +340,15 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
         spent(members)
         first = F.col("place") <= max(tops, 1)
         firsts = ranked.where(first).select(
-            "sig", F.col("set").alias("top"), F.col("label").alias("top_label"), F.col("n").alias("top_n"), F.col("held").alias("top_held")
+            "sig", F.col("set").alias("top"), *[F.col(c).alias(f"top_{c}") for c in ("label", "hub", "n", "held")]
         )
         fits = F.expr(
-            f"label <> top_label AND 100 * least(n, top_n) >= {percent} * greatest(n, top_n)"
+            f"label <> top_label AND hub <> top_hub AND 100 * least(n, top_n) >= {percent} * greatest(n, top_n)"
             f" AND {100 + percent} * least(held, top_held) >= {percent} * (n + top_n)"
         )
         met = ranked.join(firsts, "sig").where(fits).groupBy("set", "top").agg(F.count("*").alias("common"))
         if tops == 0:
-            met = met.groupBy("set").agg(F.max(F.struct("common", "top")).alias("best")).select("set", "best.top")
+            met = saved(met.groupBy("set").agg(F.max(F.struct("common", "top")).alias("best")).select("set", "best.top"))
         members = (ranked if tops == 0 else ranked.where(~first)).drop("place")
         pairs = met.select(F.least("set", "top").alias("a"), F.greatest("set", "top").alias("b")).distinct()
         # Two sets meet again wherever another signature of theirs has them first.
@@ -298,11 +359,17 @@ def similar_sets(described: DataFrame, docs: DataFrame, width: int, percent: int
             links = found if links is None else links.union(found)
             labels = saved(components(links))
         if labels is not None:
-            members = (
-                members.drop("label")
-                .join(labels.withColumnRenamed("node", "set"), "set", "left")
-                .select("sig", "set", "need", "n", "held", F.coalesce("component", "set").alias("label"))
-            )
+            members = _relabelled(members, labels)
+        if tops == 0:
+            left = saved(_promising(members))
+            apart = saved(_apart(left, met, labels, shingles))
+            found = _linked(_alike(apart, percent), shingles, percent)
+            if not found.isEmpty():
+                links = found if links is None else links.union(found)
+                labels = saved(components(links))
+                left = _relabelled(left, labels)
+            hubs = apart.select("set", F.col("hub").alias("of"))
+            members = left.join(hubs, "set", "left").withColumn("hub", F.coalesce("of", "hub")).drop("of")
         members = saved(_promising(members))
         spent(ranked)
         tops = max(1, tops * 16)
